@@ -1,0 +1,30 @@
+"""Join helpers that keep a broadcast behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a dimension may have to be broadcast.  The product
+# catalogue is fixed in size (tens of thousands of rows) and always fits;
+# the customer table grows with the data and falls back to a shuffle join
+# beyond this bound.
+DEFAULT_BROADCAST_ROWS = 500_000
+BROADCAST_ROWS_SETTING = "orderlake.broadcast.maxRows"
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get(BROADCAST_ROWS_SETTING, None)
+    return int(value) if value else DEFAULT_BROADCAST_ROWS
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+
+    The count stops after ``max_rows + 1`` rows, so checking a large table is
+    cheap.  Beyond the bound the frame is returned unmarked and Spark plans a
+    shuffle join (with adaptive skew splitting) instead.
+    """
+    limit = broadcast_limit(df) if max_rows is None else max_rows
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
