@@ -48,7 +48,8 @@ def sales_by(
     ``order_keys`` may be expressions over the order columns; to group by
     product, put ``product_id`` among them.
     """
-    okeys = _keys(order_keys)
+    by_product = "product_id" in [k for k in order_keys if isinstance(k, str)]
+    okeys = _keys([k for k in order_keys if not (isinstance(k, str) and k == "product_id")])
     pre = (
         orders.where(F.col("product_id").isNotNull())
         .groupBy(*okeys, F.col("product_id"))
@@ -58,6 +59,8 @@ def sales_by(
         )
     )
     order_cols = [c for c in pre.columns if c not in ("product_id", "_lines", "_units")]
+    if by_product:
+        order_cols.append("product_id")
     cat = catalogue.select(F.col("id").cast("bigint").alias("product_id"), "price", *product_keys)
     if broadcast:
         cat = bounded_broadcast(cat)
