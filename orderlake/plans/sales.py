@@ -19,8 +19,12 @@ from orderlake.operators.lines import sales_by
 from orderlake.plans import inputs
 from orderlake.plans.inputs import CATALOGUE_SQL, CURRENT_ORDERS_SQL, LINE_CTES, MDY_SQL
 
-YEAR = F.year("order_date").alias("year")
-MONTH = F.month("order_date").alias("month")
+def _year():
+    return F.year("order_date").alias("year")
+
+
+def _month():
+    return F.month("order_date").alias("month")
 
 
 def _with_customer(per_customer: DataFrame, customers: DataFrame, *cols: str) -> DataFrame:
@@ -39,7 +43,7 @@ def _total(*cols: str) -> list:
 
 
 def sales_by_country_year(orders: DataFrame, catalogue: DataFrame, customers: DataFrame) -> DataFrame:
-    per_customer = sales_by(orders, catalogue, [YEAR, "customer_id"])
+    per_customer = sales_by(orders, catalogue, [_year(), "customer_id"])
     return (
         _with_customer(per_customer, customers, "country")
         .groupBy("year", "country")
@@ -49,7 +53,7 @@ def sales_by_country_year(orders: DataFrame, catalogue: DataFrame, customers: Da
 
 
 def monthly_sales_by_category(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
-    return sales_by(orders, catalogue, [YEAR, MONTH], ["category"]).select(
+    return sales_by(orders, catalogue, [_year(), _month()], ["category"]).select(
         "year", "month", "category", "orders", "units", "sales"
     )
 
@@ -57,7 +61,7 @@ def monthly_sales_by_category(orders: DataFrame, catalogue: DataFrame) -> DataFr
 def top_products_by_sales_per_year(orders: DataFrame, catalogue: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` products by sales in every order year (NULL year is its
     own year); ties by product id."""
-    per_product = sales_by(orders, catalogue, [YEAR, "product_id"])
+    per_product = sales_by(orders, catalogue, [_year(), "product_id"])
     w = Window.partitionBy("year").orderBy(F.desc_nulls_last("sales"), F.asc("product_id"))
     ranked = per_product.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
     names = catalogue.groupBy(F.col("id").cast("bigint").alias("product_id")).agg(
@@ -103,7 +107,7 @@ def customer_order_summary(orders: DataFrame, catalogue: DataFrame) -> DataFrame
 
 
 def category_share_of_year_sales(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
-    groups = sales_by(orders, catalogue, [YEAR], ["category"])
+    groups = sales_by(orders, catalogue, [_year()], ["category"])
     year_sales = F.sum("sales").over(Window.partitionBy("year")).cast(SALES_TYPE)
     out = groups.select("year", "category", "sales", year_sales.alias("year_sales"))
     share = F.when(
@@ -114,7 +118,7 @@ def category_share_of_year_sales(orders: DataFrame, catalogue: DataFrame) -> Dat
 
 
 def yoy_category_sales_growth(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
-    cur = sales_by(orders.where(F.col("order_date").isNotNull()), catalogue, [YEAR], ["category"]).select(
+    cur = sales_by(orders.where(F.col("order_date").isNotNull()), catalogue, [_year()], ["category"]).select(
         "year", "category", "sales"
     )
     prev = cur.select((F.col("year") + 1).alias("year"), "category", F.col("sales").alias("prev_sales"))
@@ -132,7 +136,7 @@ def yoy_category_sales_growth(orders: DataFrame, catalogue: DataFrame) -> DataFr
 def cumulative_monthly_sales(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Monthly sales and their running total in time order.  The window runs
     over the (at most a few hundred) monthly rows, not over orders."""
-    monthly = sales_by(orders.where(F.col("order_date").isNotNull()), catalogue, [YEAR, MONTH]).select(
+    monthly = sales_by(orders.where(F.col("order_date").isNotNull()), catalogue, [_year(), _month()]).select(
         "year", "month", "orders", F.coalesce("sales", F.lit(0).cast(SALES_TYPE)).alias("sales")
     )
     w = Window.orderBy("year", "month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -143,7 +147,7 @@ def sales_rollup_year_category(orders: DataFrame, catalogue: DataFrame) -> DataF
     """Sales per (year, category) with year subtotals and a grand total;
     ``level`` tells them apart, so a NULL year or category at level 0 stays
     a real value."""
-    groups = sales_by(orders, catalogue, [YEAR], ["category"])
+    groups = sales_by(orders, catalogue, [_year()], ["category"])
     rolled = groups.rollup("year", "category").agg(
         F.grouping_id().alias("_gid"), *_total("orders", "sales")
     )
@@ -207,7 +211,7 @@ def customer_age_band_sales(orders: DataFrame, catalogue: DataFrame, customers:
 
 
 def sales_by_gender_year(orders: DataFrame, catalogue: DataFrame, customers: DataFrame) -> DataFrame:
-    per_customer = sales_by(orders, catalogue, [YEAR, "customer_id"])
+    per_customer = sales_by(orders, catalogue, [_year(), "customer_id"])
     return (
         _with_customer(per_customer, customers, "gender")
         .groupBy("year", "gender")
@@ -216,7 +220,7 @@ def sales_by_gender_year(orders: DataFrame, catalogue: DataFrame, customers: Dat
 
 
 def company_vs_individual_sales(orders: DataFrame, catalogue: DataFrame, customers: DataFrame) -> DataFrame:
-    per_customer = sales_by(orders, catalogue, [YEAR, "customer_id"])
+    per_customer = sales_by(orders, catalogue, [_year(), "customer_id"])
     people = customers.select("id", "company", F.lit(True).alias("known"))
     joined = _with_customer(per_customer, people, "company", "known")
     buyer = (
