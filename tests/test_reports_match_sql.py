@@ -3,7 +3,7 @@ SQL over the same files, on the small tables and on the odd-rows copy."""
 
 import pytest
 
-from orderlake.plans import kpis, sales
+from orderlake.plans import customers, kpis, sales
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
@@ -32,6 +32,17 @@ UNORDERED = [
     (sales.line_value_quantiles_by_category_job, sales.LINE_VALUE_QUANTILES_BY_CATEGORY_SQL),
     (sales.delivery_lead_time_by_category_job, sales.DELIVERY_LEAD_TIME_BY_CATEGORY_SQL),
     (sales.monthly_sales_trend_forecast_job, sales.MONTHLY_SALES_TREND_FORECAST_SQL),
+    (customers.payment_mix_by_country_job, customers.PAYMENT_MIX_BY_COUNTRY_SQL),
+    (customers.repeat_purchase_rate_by_year_job, customers.REPEAT_PURCHASE_RATE_BY_YEAR_SQL),
+    (customers.cohort_retention_job, customers.COHORT_RETENTION_SQL),
+    (customers.rfm_scores_job, customers.RFM_SCORES_SQL),
+    (customers.days_between_orders_job, customers.DAYS_BETWEEN_ORDERS_SQL),
+    (customers.customer_concentration_job, customers.CUSTOMER_CONCENTRATION_SQL),
+    (customers.card_shared_by_customers_job, customers.CARD_SHARED_BY_CUSTOMERS_SQL),
+    (customers.customer_contact_keys_job, customers.CUSTOMER_CONTACT_KEYS_SQL),
+    (customers.customer_identity_clusters_job, customers.CUSTOMER_IDENTITY_CLUSTERS_SQL),
+    (customers.customer_distribution_by_country_job, customers.CUSTOMER_DISTRIBUTION_BY_COUNTRY_SQL),
+    (customers.approx_top_products_job, customers.APPROX_TOP_PRODUCTS_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
