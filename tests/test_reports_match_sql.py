@@ -3,7 +3,7 @@ SQL over the same files, on the small tables and on the odd-rows copy."""
 
 import pytest
 
-from orderlake.plans import customers, kpis, sales
+from orderlake.plans import customers, kpis, quality, sales
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
