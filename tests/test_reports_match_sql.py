@@ -43,6 +43,16 @@ UNORDERED = [
     (customers.customer_identity_clusters_job, customers.CUSTOMER_IDENTITY_CLUSTERS_SQL),
     (customers.customer_distribution_by_country_job, customers.CUSTOMER_DISTRIBUTION_BY_COUNTRY_SQL),
     (customers.approx_top_products_job, customers.APPROX_TOP_PRODUCTS_SQL),
+    (quality.date_parse_audit_job, quality.DATE_PARSE_AUDIT_SQL),
+    (quality.customer_birthday_check_job, quality.CUSTOMER_BIRTHDAY_CHECK_SQL),
+    (quality.column_null_profile_job, quality.COLUMN_NULL_PROFILE_SQL),
+    (quality.landing_file_audit_job, quality.LANDING_FILE_AUDIT_SQL),
+    (quality.duplicate_order_versions_job, quality.DUPLICATE_ORDER_VERSIONS_SQL),
+    (quality.orphan_orders_job, quality.ORPHAN_ORDERS_SQL),
+    (quality.late_arrival_report_job, quality.LATE_ARRIVAL_REPORT_SQL),
+    (quality.orders_contract_violations_job, quality.ORDERS_CONTRACT_VIOLATIONS_SQL),
+    (quality.customers_contract_violations_job, quality.CUSTOMERS_CONTRACT_VIOLATIONS_SQL),
+    (quality.products_contract_violations_job, quality.PRODUCTS_CONTRACT_VIOLATIONS_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
