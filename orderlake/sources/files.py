@@ -44,8 +44,9 @@ def read_order_documents(
 
 
 def read_staged(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read every part file of a staged Parquet folder; a folder without data
-    files is an error, not an empty table."""
+    """Read every part file of a staged Parquet folder; a folder without
+    data rows (no files, or only empty part files) is an error, not an empty
+    table.  The check reads at most one row."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -55,7 +56,7 @@ def read_staged(spark: SparkSession, path: str, schema: StructType | None = None
         if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
             raise EmptyInputError(f"no staged data under {path}") from None
         raise
-    if not df.inputFiles():
+    if not df.inputFiles() or df.limit(1).count() == 0:
         raise EmptyInputError(f"no staged data under {path}")
     return df
 

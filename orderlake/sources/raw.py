@@ -44,3 +44,18 @@ class RawTables:
 
     def orders_path(self) -> str:
         return table_path(self.folder, "raw_orders")
+
+
+class HeaderMismatch(RuntimeError):
+    """A source's columns differ from its declared schema."""
+
+
+def read_checked(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read Parquet with a declared schema after checking the file's own
+    column names against it, so a renamed or missing column fails instead of
+    reading as NULL."""
+    found = spark.read.parquet(path).columns
+    missing = [f.name for f in schema.fields if f.name not in found]
+    if missing:
+        raise HeaderMismatch(f"{path}: missing columns {missing}")
+    return spark.read.schema(schema).parquet(path)
