@@ -3,7 +3,7 @@ SQL over the same files, on the small tables and on the odd-rows copy."""
 
 import pytest
 
-from orderlake.plans import customers, kpis, quality, sales
+from orderlake.plans import customers, kpis, orders, quality, sales
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
@@ -53,6 +53,13 @@ UNORDERED = [
     (quality.orders_contract_violations_job, quality.ORDERS_CONTRACT_VIOLATIONS_SQL),
     (quality.customers_contract_violations_job, quality.CUSTOMERS_CONTRACT_VIOLATIONS_SQL),
     (quality.products_contract_violations_job, quality.PRODUCTS_CONTRACT_VIOLATIONS_SQL),
+    (orders.orders_latest_version_job, orders.ORDERS_LATEST_VERSION_SQL),
+    (orders.orders_exact_dedup_job, orders.ORDERS_EXACT_DEDUP_SQL),
+    (orders.orders_card_masked_job, orders.ORDERS_CARD_MASKED_SQL),
+    (orders.orders_partitioned_by_month_job, orders.ORDERS_PARTITIONED_BY_MONTH_SQL),
+    (orders.order_facts_wide_job, orders.ORDER_FACTS_WIDE_SQL),
+    (orders.orders_version_history_job, orders.ORDERS_VERSION_HISTORY_SQL),
+    (orders.orders_merge_upsert_job, orders.ORDERS_MERGE_UPSERT_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
