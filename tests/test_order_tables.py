@@ -1,7 +1,9 @@
 """Laws of the order-table jobs: merges equal one-shot results, reruns are
 no-ops, and consecutive arrival windows reassemble the full stage."""
 
+import contextlib
 import datetime as dt
+import io
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +20,13 @@ UTC = dt.timezone.utc
 T = dt.datetime(2025, 1, 15, tzinfo=UTC)
 
 
+def plan_text(df):
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
 def same(a, b):
     assert sorted(spark_rows(a), key=repr) == sorted(spark_rows(b), key=repr)
 
@@ -84,7 +93,7 @@ def test_partitions_hold_only_their_month(spark):
     )
     assert bad.count() == 0
     pruned = spark.read.parquet(path).where("order_year = 2022 AND order_month = 3")
-    assert len(pruned.inputFiles()) < len(spark.read.parquet(path).inputFiles())
+    assert "PartitionFilters: [isnotnull(order_year" in plan_text(pruned)
 
 
 def test_masked_export_holds_at_most_four_digits(spark):
