@@ -348,6 +348,16 @@ def monthly_sales_trend_forecast(orders: DataFrame, catalogue: DataFrame) -> Dat
     )
 
 
+def delivery_rate_by_month(orders: DataFrame) -> DataFrame:
+    """Current orders per order month and the share with a delivery date
+    given (even an unreadable one); unreadable order dates form one row."""
+    return (
+        orders.groupBy(_year(), _month())
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("is_delivered").cast("bigint").alias("delivered"))
+        .withColumn("delivered_rate", F.col("delivered") / F.col("orders"))
+    )
+
+
 # -- jobs over a folder of raw tables ---------------------------------------
 
 
@@ -427,6 +437,10 @@ def delivery_lead_time_by_category_job(spark: SparkSession, source_dir: str) ->
     return delivery_lead_time_by_category(*_oc(spark, source_dir))
 
 
+def delivery_rate_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery_rate_by_month(inputs.current(spark, source_dir))
+
+
 def monthly_sales_trend_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return monthly_sales_trend_forecast(*_oc(spark, source_dir))
 
@@ -582,3 +596,8 @@ fit AS (SELECT category, count(*) AS n, coalesce(regr_slope(y, t), 0) AS slope,
           CASE WHEN count(*) = 1 THEN max(y) ELSE regr_intercept(y, t) END AS intercept
         FROM f GROUP BY 1)
 SELECT category, n::INTEGER AS months, slope, intercept, intercept + slope * n AS forecast FROM fit"""
+
+DELIVERY_RATE_BY_MONTH_SQL = f"""WITH {CURRENT_ORDERS_SQL}
+SELECT year(order_date)::INTEGER AS year, month(order_date)::INTEGER AS month, count(*) AS orders,
+  sum(is_delivered) AS delivered, sum(is_delivered)::DOUBLE / count(*) AS delivered_rate
+FROM current_orders GROUP BY 1, 2"""

@@ -32,6 +32,7 @@ UNORDERED = [
     (sales.line_value_quantiles_by_category_job, sales.LINE_VALUE_QUANTILES_BY_CATEGORY_SQL),
     (sales.delivery_lead_time_by_category_job, sales.DELIVERY_LEAD_TIME_BY_CATEGORY_SQL),
     (sales.monthly_sales_trend_forecast_job, sales.MONTHLY_SALES_TREND_FORECAST_SQL),
+    (sales.delivery_rate_by_month_job, sales.DELIVERY_RATE_BY_MONTH_SQL),
     (customers.payment_mix_by_country_job, customers.PAYMENT_MIX_BY_COUNTRY_SQL),
     (customers.repeat_purchase_rate_by_year_job, customers.REPEAT_PURCHASE_RATE_BY_YEAR_SQL),
     (customers.cohort_retention_job, customers.COHORT_RETENTION_SQL),
