@@ -143,29 +143,32 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 # -- merging arrivals into a stored current-state table ------------------------------
 
-MERGE_BUCKETS = 64
+# Ids per bucket of a stored current-state table.  Order ids grow over time,
+# so a batch of new orders and recent status updates falls into the newest
+# buckets; a merge rewrites only the buckets it touches.  A table keeps the
+# width it was first written with.
+BUCKET_WIDTH = 1_000_000
 
 
-def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+def _bucketed(df: DataFrame, width: int) -> DataFrame:
+    return df.withColumn("bucket", F.floor(F.col("id") / F.lit(width)).cast("bigint"))
 
 
-def write_current_table(orders: DataFrame, path: str, buckets: int = MERGE_BUCKETS) -> None:
-    """Store current orders partitioned by a hash bucket of the id, so a
-    merge rewrites only the buckets its batch touches."""
-    write_parquet(_bucketed(orders.select(*CURRENT_COLUMNS), buckets), path, partition_by=("bucket",))
+def write_current_table(orders: DataFrame, path: str, width: int = BUCKET_WIDTH) -> None:
+    """Store current orders partitioned by id range bucket."""
+    write_parquet(_bucketed(orders.select(*CURRENT_COLUMNS), width), path, partition_by=("bucket",))
 
 
-def merge_orders(spark: SparkSession, raw_batch: DataFrame, path: str, buckets: int = MERGE_BUCKETS) -> DataFrame:
+def merge_orders(spark: SparkSession, raw_batch: DataFrame, path: str, width: int = BUCKET_WIDTH) -> DataFrame:
     """Upsert a batch of landed records into the stored current-state table.
 
     New ids are inserted from their latest batch row; a stored id is
     replaced only by a batch row with a later ``received_at``, so a late
     older record never overwrites a newer one and merging the same batch
-    again changes nothing.  Only the touched buckets are read (partition
-    pruning) and rewritten (dynamic partition overwrite).
+    again changes nothing.  Only the touched id-range buckets are read
+    (partition pruning) and rewritten (dynamic partition overwrite).
     """
-    batch = _bucketed(current_orders(raw_batch).select(*CURRENT_COLUMNS), buckets)
+    batch = _bucketed(current_orders(raw_batch).select(*CURRENT_COLUMNS), width)
     stored = _read_or_none(spark, path)
     if stored is None:
         merged = batch

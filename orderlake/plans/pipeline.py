@@ -178,6 +178,18 @@ def run_load(sources: LoadSources, lake: Lake, run_ts: dt.datetime) -> DataFrame
     )
 
 
+def quarantine_summary(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Rows a load set aside, per serving table and broken rule (a row
+    breaking two rules counts under both)."""
+    parts = [
+        spark.read.parquet(lake.quarantine(table)).select(
+            F.lit(table).alias("table_name"), F.explode("rules").alias("rule")
+        )
+        for table in ("products", "orders")
+    ]
+    return parts[0].unionByName(parts[1]).groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def sources_from(spark: SparkSession, source_dir: str) -> LoadSources:
     return LoadSources(
         orders=read_checked(spark, table_path(source_dir, "raw_orders"), schemas.RAW_ORDERS),
@@ -287,6 +299,13 @@ def etl_end_to_end_job(spark: SparkSession, source_dir: str, run_ts: dt.datetime
     return run_load(sources_from(spark, source_dir), Lake.fresh(spark, "etl"), run_timestamp(run_ts))
 
 
+def quarantine_summary_job(spark: SparkSession, source_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Run the load, then summarise what its contract checks set aside."""
+    lake = Lake.fresh(spark, "quarantine_summary")
+    run_load(sources_from(spark, source_dir), lake, run_timestamp(run_ts))
+    return quarantine_summary(spark, lake)
+
+
 def products_ddl_shape_job(spark: SparkSession, source_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
     return products_ddl_shape(RawTables(spark, source_dir).products(), run_timestamp(run_ts))
 
@@ -356,3 +375,19 @@ FROM raw_products"""
 
 # The per-table counts do not depend on the run time.
 ETL_END_TO_END_COUNTS_SQL = ETL_END_TO_END_SQL.replace(":run_ts", "current_timestamp")
+
+QUARANTINE_SUMMARY_SQL = f"""WITH {_STAGED_PRODUCTS.replace("checked AS", "pchecked AS")},
+{_CURRENT_STAGED.replace("checked AS", "ochecked AS")},
+p AS (SELECT 'products' AS table_name, unnest(list_filter([
+    CASE WHEN id IS NULL THEN 'id_null' END, CASE WHEN n > 1 THEN 'id_repeated' END,
+    CASE WHEN product IS NULL THEN 'product_null' END, CASE WHEN price IS NULL THEN 'price_null' END,
+    CASE WHEN length(category) > 100 THEN 'category_too_long' END,
+    CASE WHEN length(product) > 255 THEN 'product_too_long' END], lambda x: x IS NOT NULL)) AS rule FROM pchecked),
+o AS (SELECT 'orders' AS table_name, unnest(list_filter([
+    CASE WHEN customer_id IS NULL THEN 'customer_id_null' END, CASE WHEN order_date IS NULL THEN 'order_date_null' END,
+    CASE WHEN product_id IS NULL THEN 'product_id_null' END, CASE WHEN quantity_product IS NULL THEN 'quantity_null' END,
+    CASE WHEN id < -2147483648 OR id > 2147483647 THEN 'id_out_of_range' END,
+    CASE WHEN length(credit_card) > 20 THEN 'credit_card_too_long' END], lambda x: x IS NOT NULL)) AS rule FROM ochecked)
+SELECT table_name, rule, count(*) AS rows FROM (SELECT * FROM p UNION ALL SELECT * FROM o) GROUP BY 1, 2""".replace(
+    ":run_ts", "current_timestamp"
+)

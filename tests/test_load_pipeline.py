@@ -29,6 +29,7 @@ JOBS = [
     (pipeline.publish_orders_job, pipeline.PUBLISH_ORDERS_SQL),
     (pipeline.etl_end_to_end_job, pipeline.ETL_END_TO_END_SQL),
     (pipeline.products_ddl_shape_job, pipeline.PRODUCTS_DDL_SHAPE_SQL),
+    (pipeline.quarantine_summary_job, pipeline.QUARANTINE_SUMMARY_SQL),
 ]
 
 

@@ -40,12 +40,12 @@ def raw(spark):
                                  dt.datetime(2030, 1, 1, tzinfo=UTC)])
 def test_merge_equals_latest_version_for_any_cut(spark, raw, cut):
     path = f"{new_run_dir(spark, 'test_merge')}/orders"
-    orders.write_current_table(current_orders(raw.where(F.col("received_at") < F.lit(cut))), path)
+    orders.write_current_table(current_orders(raw.where(F.col("received_at") < F.lit(cut))), path, width=2000)
     batch = raw.where(F.col("received_at") >= F.lit(cut))
-    merged = orders.merge_orders(spark, batch, path)
+    merged = orders.merge_orders(spark, batch, path, width=2000)
     expected = current_orders(raw).select(*orders.CURRENT_COLUMNS)
     same(merged, expected)
-    again = orders.merge_orders(spark, batch, path)
+    again = orders.merge_orders(spark, batch, path, width=2000)
     same(again, expected)
 
 
