@@ -126,24 +126,27 @@ def days_between_orders(orders: DataFrame) -> DataFrame:
 
 def customer_concentration(orders: DataFrame, tops=(1, 10, 100, 1000)) -> DataFrame:
     """Share of all current orders placed by the top 1, 10, 100 and 1000
-    customers (by order count, ties by id); a distributed top-k."""
+    customers (by order count, ties by id).  A distributed top-k keeps the
+    best ``max(tops)`` customers; running totals over those rows are read at
+    each level's rank by an equi-join."""
     spark = orders.sparkSession
     per = orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
     totals = orders.agg(F.count(F.lit(1)).alias("all"), F.count_distinct("customer_id").alias("buyers")).first()
     best = per.orderBy(F.desc("n"), F.asc("customer_id")).limit(max(tops))
     w = Window.orderBy(F.desc("n"), F.asc("customer_id"))
-    ranked = best.select(F.row_number().over(w).alias("rank"), "n")
-    levels = spark.createDataFrame([(t,) for t in tops], "top_n int")
-    out = levels.join(ranked, ranked["rank"] <= levels["top_n"], "left").groupBy("top_n").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orders")
+    running = best.select(
+        F.row_number().over(w).alias("customers"),
+        F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("orders"),
     )
-    total = totals["all"]
-    return out.select(
+    buyers, total = totals["buyers"], totals["all"]
+    levels = spark.createDataFrame([(t, min(t, buyers)) for t in tops], "top_n int, customers int")
+    out = levels.join(running, "customers", "left").select(
         "top_n",
-        F.least(F.col("top_n").cast("bigint"), F.lit(totals["buyers"]).cast("bigint")).alias("customers"),
-        "orders",
-        (F.col("orders") / F.lit(total) if total else F.lit(None).cast("double")).alias("share"),
+        F.col("customers").cast("bigint").alias("customers"),
+        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
     )
+    share = F.col("orders") / F.lit(total) if total else F.lit(None).cast("double")
+    return out.select("top_n", "customers", "orders", share.alias("share"))
 
 
 def card_shared_by_customers(orders: DataFrame) -> DataFrame:
