@@ -18,13 +18,19 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 3
 
 
 def ordinal_positions(
-    df: DataFrame, order_by: Sequence["Column | str"], name: str = "position", partitions: int | None = None
+    df: DataFrame,
+    order_by: Sequence["Column | str"],
+    name: str = "position",
+    partitions: int | None = None,
+    stable_input: bool = False,
 ) -> DataFrame:
     """Add ``name``: the 0-based position of each row when sorted by
     ``order_by``, which must be a total order (add a unique tie-breaker).
 
-    The numbered rows are checkpointed (to the cluster's checkpoint folder)
-    so both uses below see the same partitioning even after a lost executor.
+    The numbered rows feed two branches (partition sizes and the rows
+    themselves), which must agree on the range partitioning.  Unless the
+    input is already stable (read from files or a checkpoint), the numbered
+    rows are checkpointed to the cluster's checkpoint folder first.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -33,8 +39,9 @@ def ordinal_positions(
         df.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint()
     )
+    if not stable_input:
+        numbered = numbered.checkpoint()
     numbered = numbered.select(
         *cols,
         F.shiftright("_mid", _LOCAL_BITS).alias("_part"),

@@ -87,6 +87,7 @@ def rfm_scores(summary: DataFrame, as_of: dt.date = dt.date(2024, 12, 31)) -> Da
         F.col("orders").alias("frequency"),
         F.coalesce("sales", F.lit(0).cast(SALES_TYPE)).alias("monetary"),
     )
+    base = base.checkpoint()
     n = base.count()
     if n == 0:
         return base.select(
@@ -94,9 +95,9 @@ def rfm_scores(summary: DataFrame, as_of: dt.date = dt.date(2024, 12, 31)) -> Da
             F.lit(None).cast("string").alias("rfm"),
         )
     cid = F.asc("customer_id")
-    r = ordinal_positions(base, [F.desc("recency_days"), cid], "r_pos").select("customer_id", _quintile("r_pos", n).alias("r_score"))
-    f = ordinal_positions(base, [F.asc("frequency"), cid], "f_pos").select("customer_id", _quintile("f_pos", n).alias("f_score"))
-    m = ordinal_positions(base, [F.asc("monetary"), cid], "m_pos").select("customer_id", _quintile("m_pos", n).alias("m_score"))
+    r = ordinal_positions(base, [F.desc("recency_days"), cid], "r_pos", stable_input=True).select("customer_id", _quintile("r_pos", n).alias("r_score"))
+    f = ordinal_positions(base, [F.asc("frequency"), cid], "f_pos", stable_input=True).select("customer_id", _quintile("f_pos", n).alias("f_score"))
+    m = ordinal_positions(base, [F.asc("monetary"), cid], "m_pos", stable_input=True).select("customer_id", _quintile("m_pos", n).alias("m_score"))
     return (
         base.join(r, "customer_id")
         .join(f, "customer_id")

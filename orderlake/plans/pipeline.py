@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -109,12 +110,32 @@ def repair_appended_customers(spark: SparkSession, path: str) -> DataFrame:
 # -- publishing ---------------------------------------------------------------------
 
 
-def product_split(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _write_split(tagged: DataFrame, serving_cols: list[str], quarantine_cols: list[str], lake: Lake, table: str) -> None:
+    """Write quarantined, then serving rows from one tagged frame.  It is
+    persisted (memory, spilling to disk) so rule tagging and the shuffles
+    before it run once for both writes; a lost block is recomputed."""
+    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        broken = F.size("rules") > 0
+        write_parquet(tagged.where(broken).select(*quarantine_cols), lake.quarantine(table))
+        write_parquet(tagged.where(~broken).select(*serving_cols), lake.serving(table))
+    finally:
+        tagged.unpersist()
+
+
+def tag_products(staged: DataFrame) -> DataFrame:
+    """Staged products, identical rows once, with the names of the contract
+    rules each row breaks in ``rules``."""
     rows = staged.distinct()
     rows = rows.withColumn("_rows_per_id", F.count(F.lit(1)).over(Window.partitionBy("id")))
     rows = rows.withColumn("_rows_per_id", F.when(F.col("id").isNotNull(), F.col("_rows_per_id")))
-    passing, failing = contracts.split_by_rules(rows, contracts.staged_product_rules())
-    return passing.drop("_rows_per_id"), failing.drop("_rows_per_id")
+    return rows.withColumn("rules", contracts.broken_rules(contracts.staged_product_rules())).drop("_rows_per_id")
+
+
+def product_split(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    tagged = tag_products(staged)
+    broken = F.size("rules") > 0
+    return tagged.where(~broken).select(*schemas.PRODUCT_COLUMNS), tagged.where(broken)
 
 
 def publish_products(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFrame]:
@@ -122,18 +143,27 @@ def publish_products(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFr
     replace the serving table with the passing rows; the rest go to the
     quarantine with their rule names."""
     staged = read_staged(spark, lake.staged("products"))
-    passing, failing = product_split(staged)
-    write_parquet(failing, lake.quarantine("products"))
-    write_parquet(passing.select(*schemas.PRODUCT_COLUMNS), lake.serving("products"))
+    quarantine_cols = [*schemas.PRODUCT_COLUMNS, "rules"]
+    _write_split(tag_products(staged), schemas.PRODUCT_COLUMNS, quarantine_cols, lake, "products")
     return spark.read.parquet(lake.serving("products")), spark.read.parquet(lake.quarantine("products"))
 
 
-def order_split(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+ORDER_QUARANTINE_COLUMNS = ["id", "rules", "load_date"]
+
+
+def tag_orders(staged: DataFrame) -> DataFrame:
+    """Each staged order's latest version with the names of the contract
+    rules it breaks in ``rules``."""
     current = latest_per_key(staged, ["id"], "received_at")
-    passing, failing = contracts.split_by_rules(current, contracts.order_rules())
+    return current.withColumn("rules", contracts.broken_rules(contracts.order_rules()))
+
+
+def order_split(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    tagged = tag_orders(staged)
+    broken = F.size("rules") > 0
     return (
-        passing.select(*schemas.SERVING_ORDER_COLUMNS),
-        failing.select("id", "rules", "load_date"),
+        tagged.where(~broken).select(*schemas.SERVING_ORDER_COLUMNS),
+        tagged.where(broken).select(*ORDER_QUARANTINE_COLUMNS),
     )
 
 
@@ -142,9 +172,7 @@ def publish_orders(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFram
     contract and replace the serving table; breaking rows are quarantined
     by id and rule names only, never with the card number."""
     staged = read_staged(spark, lake.staged("orders"))
-    passing, failing = order_split(staged)
-    write_parquet(failing, lake.quarantine("orders"))
-    write_parquet(passing, lake.serving("orders"))
+    _write_split(tag_orders(staged), schemas.SERVING_ORDER_COLUMNS, ORDER_QUARANTINE_COLUMNS, lake, "orders")
     return spark.read.parquet(lake.serving("orders")), spark.read.parquet(lake.quarantine("orders"))
 
 

@@ -134,7 +134,10 @@ def orphan_orders(orders: DataFrame, customers: DataFrame, catalogue: DataFrame)
 
     The referenced ids are collapsed first (so a hot customer id costs one
     row) and checked against the dimension tables; only the (usually few)
-    unknown ids are joined back to the orders.
+    unknown ids are joined back to the orders.  Their size is only known at
+    run time, so the joins back are left to adaptive execution, which
+    broadcasts a side whose measured shuffle output is small and otherwise
+    keeps the shuffle join with skew splitting.
     """
     used_customers = orders.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     unknown_customers = used_customers.join(
@@ -147,8 +150,8 @@ def orphan_orders(orders: DataFrame, customers: DataFrame, catalogue: DataFrame)
     )
     tagged = (
         orders.select("id", "customer_id", "product_id")
-        .join(bounded_broadcast(unknown_customers), "customer_id", "left")
-        .join(bounded_broadcast(unknown_products), "product_id", "left")
+        .join(unknown_customers, "customer_id", "left")
+        .join(unknown_products, "product_id", "left")
     )
     rules = {
         "customer_missing": F.col("customer_id").isNull(),
