@@ -17,13 +17,23 @@ class EmptyInputError(RuntimeError):
 def read_product_export(spark: SparkSession, path: str) -> DataFrame:
     """Read the catalogue export: CSV with a header, every field text.
 
-    Quotes are escaped by doubling them, as CSV writers do; the header is
-    checked against the declared column names, so a reordered export fails
-    instead of binding columns by position.
+    Quotes are escaped by doubling them, as CSV writers do; blanks around
+    fields are kept; the header is checked against the declared column
+    names, so a reordered export fails instead of binding columns by
+    position.
     """
     return (
         spark.read.schema(schemas.RAW_PRODUCTS)
-        .options(header=True, sep=",", quote='"', escape='"', enforceSchema=False, mode="FAILFAST")
+        .options(
+            header=True,
+            sep=",",
+            quote='"',
+            escape='"',
+            enforceSchema=False,
+            mode="FAILFAST",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
         .csv(path)
     )
 
