@@ -54,3 +54,52 @@ def ordinal_positions(
     return numbered.join(F.broadcast(offsets), "_part").select(
         *cols, (F.col("_offset") + F.col("_local")).alias(name)
     )
+
+
+def positions_within(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence["Column | str"],
+    name: str = "position",
+    partitions: int | None = None,
+    stable_input: bool = False,
+) -> DataFrame:
+    """Add ``name``: the 0-based position of each row inside its ``keys``
+    group when sorted by ``order_by`` (a total order within the group).
+
+    A window partitioned by the keys would send a hot group to one task.
+    Instead rows are range-partitioned on (keys, order), so a large group
+    spans several partitions; each row's local position is offset by the
+    number of rows of its group in earlier partitions, a prefix sum over
+    one row per (partition, group).  NULL keys form one group.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = df.columns
+    sort_cols = [*[F.col(k).asc_nulls_first() for k in keys], *order_by]
+    numbered = (
+        df.repartitionByRange(n, *sort_cols)
+        .sortWithinPartitions(*sort_cols)
+        .withColumn("_mid", F.monotonically_increasing_id())
+    )
+    if not stable_input:
+        numbered = numbered.checkpoint()
+    numbered = numbered.select(
+        *cols,
+        F.shiftright("_mid", _LOCAL_BITS).alias("_part"),
+        F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1).alias("_local"),
+    )
+    firsts = numbered.groupBy("_part", *keys).agg(
+        F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_cnt")
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = firsts.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys],
+        F.col("_part").alias("_p"),
+        "_first",
+        F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_before"),
+    )
+    cond = [F.col("_part") == F.col("_p")] + [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
+    return numbered.join(firsts, cond).select(
+        *cols, (F.col("_before") + F.col("_local") - F.col("_first")).alias(name)
+    )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import SALES_TYPE, card_digits, card_fingerprint, country_key, email_key, phone_key
 from orderlake.operators.graph import connected_components
 from orderlake.operators.joins import bounded_broadcast
-from orderlake.operators.ranking import ordinal_positions
+from orderlake.operators.ranking import ordinal_positions, positions_within
 from orderlake.plans import inputs
 from orderlake.plans.inputs import CURRENT_ORDERS_SQL, LINE_CTES
 from orderlake.plans.sales import customer_order_summary
@@ -235,7 +235,9 @@ def sample_orders_by_year(orders: DataFrame, fraction: float = 0.01, seed: int =
     Each order gets a seeded hash in [0, 1); a stratum's sample is its k
     smallest.  Only rows under a per-year cut a few standard deviations
     above k/n reach the per-year ranking; a year short of k candidates is
-    ranked over all of its rows, so the sample is always exact.
+    ranked over all of its rows, so the sample is always exact.  The
+    ranking is distributed within each year, so a year holding most orders
+    does not land in one task.
     """
     u = (F.xxhash64(F.lit(seed), "id").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2**63))).alias("_u")
     keyed = orders.select(F.year("order_date").alias("year"), "*", u)
@@ -260,10 +262,8 @@ def sample_orders_by_year(orders: DataFrame, fraction: float = 0.01, seed: int =
         if None in years:
             widen = widen | F.col("year").isNull()
         cand = cand.withColumn("_cut", F.when(widen, F.lit(1.01)).otherwise(F.col("_cut")))
-    w = Window.partitionBy("year").orderBy("_u", "id")
-    picked = cand.where(F.col("_u") < F.col("_cut")).withColumn("_r", F.row_number().over(w)).where(
-        F.col("_r") <= F.col("_k")
-    )
+    ranked = positions_within(cand.where(F.col("_u") < F.col("_cut")), ["year"], ["_u", "id"], "_r")
+    picked = ranked.where(F.col("_r") < F.col("_k"))
     return picked.select(
         "year", "id", "customer_id", "order_date", "cash_or_card", "is_delivered", "product_id", "quantity_product"
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import SALES_TYPE, card_digits, card_last4
 from orderlake.operators.cleaning import clean_orders, stage_orders_frame
 from orderlake.operators.joins import bounded_broadcast
+from orderlake.operators.ranking import positions_within
 from orderlake.operators.versions import current_orders, distinct_arrivals, latest_per_key
 from orderlake.plans import inputs
 from orderlake.plans.inputs import CATALOGUE_SQL, CURRENT_ORDERS_SQL, MDY_SQL
@@ -90,15 +91,21 @@ HISTORY_COLUMNS = [
 def version_history(versions: DataFrame) -> DataFrame:
     """Validity intervals of each order's versions: a version is valid from
     its arrival until the id's next arrival; the latest is open and current.
-    Works on cleaned rows with one row per (id, received_at)."""
-    w = Window.partitionBy("id").orderBy("received_at")
-    valid_to = F.lead("received_at").over(w)
-    return versions.select(
+    Works on cleaned rows with one row per (id, received_at).
+
+    Versions are numbered with a distributed in-group ranking (an id with
+    very many versions spans several tasks), and each version finds its
+    successor by an equi-join on (id, version + 1).
+    """
+    numbered = positions_within(versions, ["id"], [F.asc("received_at")], "_pos")
+    successor = numbered.select("id", (F.col("_pos") - 1).alias("_pos"), F.col("received_at").alias("valid_to"))
+    linked = numbered.join(successor, ["id", "_pos"], "left")
+    return linked.select(
         "id",
-        F.row_number().over(w).cast("int").alias("version"),
+        (F.col("_pos") + 1).cast("int").alias("version"),
         F.col("received_at").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
         "customer_id", "order_date", "delivery_date", "is_delivered", "product_id", "quantity_product",
         "cash_or_card",
     )
