@@ -11,14 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions import (
-    SALES_TYPE,
     delivery_flag,
     line_amount,
     parse_id,
     parse_id_or_fail,
     parse_mdy,
     parse_mdy_or_fail,
-    parse_price,
     parse_price_or_fail,
     payment_method,
 )

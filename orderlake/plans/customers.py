@@ -11,7 +11,6 @@ then sees at most one row per day or month of that customer.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

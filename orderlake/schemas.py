@@ -5,9 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
-    DateType,
-    DecimalType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -172,9 +169,6 @@ __all__ = [
     "CUSTOMERS_CONTRACT",
     "CUSTOMER_COLUMNS",
     "Column",
-    "DateType",
-    "DecimalType",
-    "IntegerType",
     "ORDERS_CONTRACT",
     "ORDER_DOCUMENT",
     "PRODUCTS_CONTRACT",
