@@ -64,14 +64,29 @@ def stage_orders(raw_orders: DataFrame, lake: Lake, run_ts: dt.datetime) -> Data
 # -- customers --------------------------------------------------------------------
 
 
-def new_customers(raw_customers: DataFrame, lake: Lake, run_ts: dt.datetime) -> DataFrame:
-    """Customer rows of this run that the serving table does not hold yet."""
+class KeyConflict(RuntimeError):
+    """Rows of a batch carry keys the serving table already holds."""
+
+
+def new_customers(raw_customers: DataFrame, lake: Lake, run_ts: dt.datetime, on_conflict: str = "skip") -> DataFrame:
+    """Customer rows of this run to append.
+
+    ``on_conflict`` says what happens to ids the serving table already
+    holds: ``"skip"`` leaves them out (reruns append nothing), ``"error"``
+    fails the run, ``"append"`` appends them again (no key).
+    """
     spark = raw_customers.sparkSession
     rows = clean_customers(raw_customers, run_ts, strict=True)
     stored = stored_ids(spark, lake.serving("customers"))
-    if stored is not None:
-        rows = rows.join(stored, "id", "left_anti")
-    return rows
+    if stored is None or on_conflict == "append":
+        return rows
+    if on_conflict == "error":
+        if rows.join(stored, "id", "left_semi").limit(1).count():
+            raise KeyConflict("customer ids already stored in the serving table")
+        return rows
+    if on_conflict != "skip":
+        raise ValueError(f"unknown on_conflict: {on_conflict}")
+    return rows.join(stored, "id", "left_anti")
 
 
 def check_birthdays(raw_customers: DataFrame) -> None:
@@ -82,12 +97,14 @@ def check_birthdays(raw_customers: DataFrame) -> None:
         raise ValueError("customer extract holds birthdays that are not month/day/year dates")
 
 
-def load_customers(raw_customers: DataFrame, lake: Lake, run_ts: dt.datetime) -> DataFrame:
-    """Append this run's customers to the serving table, skipping ids it
-    already holds; returns the rows appended."""
+def load_customers(
+    raw_customers: DataFrame, lake: Lake, run_ts: dt.datetime, on_conflict: str = "skip"
+) -> DataFrame:
+    """Append this run's customers to the serving table, by default skipping
+    ids it already holds; returns the rows appended."""
     spark = raw_customers.sparkSession
     check_birthdays(raw_customers)
-    batch = new_customers(raw_customers, lake, run_ts)
+    batch = new_customers(raw_customers, lake, run_ts, on_conflict)
     batch_dir = f"{lake.state('customer_batches')}/{run_ts.strftime('%Y%m%dT%H%M%S')}"
     write_parquet(batch, batch_dir)
     appended = spark.read.parquet(batch_dir)

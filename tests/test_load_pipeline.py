@@ -133,3 +133,14 @@ def test_serving_tables_are_created_empty(spark):
     assert rows[("orders", "id")].is_key and not rows[("orders", "id")].nullable
     assert rows[("orders", "load_date")].default_value == "current_timestamp"
     assert rows[("products", "description")].nullable and rows[("products", "description")].default_value is None
+
+
+def test_append_conflict_modes(spark):
+    raw = pipeline.sources_from(spark, data_dir("sf0.001")).customers
+    lake = Lake.fresh(spark, "test_conflicts")
+    n = pipeline.load_customers(raw, lake, T).count()
+    with pytest.raises(pipeline.KeyConflict):
+        pipeline.load_customers(raw, lake, T, on_conflict="error")
+    assert spark.read.parquet(lake.serving("customers")).count() == n
+    pipeline.load_customers(raw, lake, T, on_conflict="append")
+    assert spark.read.parquet(lake.serving("customers")).count() == 2 * n
