@@ -166,6 +166,24 @@ def write_current_table(orders: DataFrame, path: str, width: int = BUCKET_WIDTH)
     write_parquet(_bucketed(orders.select(*CURRENT_COLUMNS), width), path, partition_by=("bucket",))
 
 
+def _touched(bucketed: DataFrame) -> list[int]:
+    """Id-range buckets a batch falls into (a short list: a batch of new
+    orders and recent updates touches the newest buckets)."""
+    return [r["bucket"] for r in bucketed.select("bucket").distinct().collect()]
+
+
+def stored_rows_for(spark: SparkSession, path: str, ids: DataFrame, width: int = BUCKET_WIDTH) -> DataFrame | None:
+    """Stored current-state rows of the given ids, reading only the buckets
+    those ids fall into; None when nothing is stored yet."""
+    stored = _read_or_none(spark, path)
+    if stored is None:
+        return None
+    buckets = _touched(_bucketed(ids.select("id"), width))
+    return stored.where(F.col("bucket").isin(buckets)).join(ids.select("id").distinct(), "id", "left_semi").select(
+        *CURRENT_COLUMNS
+    )
+
+
 def merge_orders(spark: SparkSession, raw_batch: DataFrame, path: str, width: int = BUCKET_WIDTH) -> DataFrame:
     """Upsert a batch of landed records into the stored current-state table.
 
@@ -180,8 +198,7 @@ def merge_orders(spark: SparkSession, raw_batch: DataFrame, path: str, width: in
     if stored is None:
         merged = batch
     else:
-        touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
-        affected = stored.where(F.col("bucket").isin(touched)).select(*CURRENT_COLUMNS, "bucket")
+        affected = stored.where(F.col("bucket").isin(_touched(batch))).select(*CURRENT_COLUMNS, "bucket")
         merged = latest_per_key(affected.unionByName(batch), ["id"], "received_at")
     merged = merged.checkpoint()
     (

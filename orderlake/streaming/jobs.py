@@ -14,7 +14,12 @@ from orderlake.functions import SALES_TYPE, parse_mdy, utc_date
 from orderlake.operators.cleaning import order_fields
 from orderlake.operators.joins import bounded_broadcast
 from orderlake.operators.lines import product_catalogue
-from orderlake.plans import kpis
+from orderlake.streaming.incremental import (
+    AdditiveReport,
+    IncrementalReport,
+    category_sales_report,
+    orders_by_country_report,
+)
 from orderlake.plans.orders import CURRENT_COLUMNS, merge_orders
 from orderlake.sources.files import write_parquet
 from orderlake.sources.raw import RawTables
@@ -247,27 +252,29 @@ def stream_latest_order_state(spark: SparkSession, source_dir: str) -> DataFrame
     return spark.read.parquet(paths.output).select(*CURRENT_COLUMNS)
 
 
+def incremental_report_stream(
+    records: DataFrame, report: AdditiveReport, paths: StreamPaths, available_now: bool = True
+) -> StreamingQuery:
+    """Keep an additive running report up to date at the cost of each batch
+    (see :mod:`orderlake.streaming.incremental`); the result is
+    ``paths.output``."""
+    update = IncrementalReport(records.sparkSession, report, paths.root)
+    return _start(records.writeStream.foreachBatch(update), paths, available_now)
+
+
 def stream_orders_by_country_running(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawTables(spark, source_dir)
-    customers = raw.customers()
     paths = _fresh(spark, "stream_orders_by_country")
-
-    def report(current: DataFrame) -> DataFrame:
-        return kpis.orders_by_country(current, customers)
-
-    _run(running_report_stream(order_stream(spark, raw.orders_path()), report, paths))
+    report = orders_by_country_report(raw.customers())
+    _run(incremental_report_stream(order_stream(spark, raw.orders_path()), report, paths))
     return spark.read.parquet(paths.output)
 
 
 def stream_category_sales_running(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawTables(spark, source_dir)
-    catalogue = product_catalogue(raw.products())
     paths = _fresh(spark, "stream_category_sales")
-
-    def report(current: DataFrame) -> DataFrame:
-        return kpis.category_sales_by_year(current, catalogue)
-
-    _run(running_report_stream(order_stream(spark, raw.orders_path()), report, paths))
+    report = category_sales_report(product_catalogue(raw.products()))
+    _run(incremental_report_stream(order_stream(spark, raw.orders_path()), report, paths))
     return spark.read.parquet(paths.output)
 
 

@@ -124,3 +124,34 @@ def test_restart_neither_loses_nor_doubles(spark, raw, landing):
     assert 0 < partial < got.count()
     want = stage_orders_frame(raw.orders(), None).drop("load_date")
     same(got.select(*want.columns), want)
+
+
+def test_incremental_reports_equal_batch_reports(spark, raw, landing):
+    from orderlake.streaming import incremental
+
+    customers = raw.customers()
+    cat = product_catalogue(raw.products())
+    cur = current_orders(raw.orders())
+    for report, want in [
+        (incremental.orders_by_country_report(customers), kpis.orders_by_country(cur, customers)),
+        (incremental.category_sales_report(cat), kpis.category_sales_by_year(cur, cat)),
+    ]:
+        def start(q, p, report=report):
+            return jobs.incremental_report_stream(q, report, p)
+
+        same(spark.read.parquet(_consume(spark, start, landing).output), want)
+
+
+def test_incremental_update_replayed_batch_changes_nothing(spark, raw, landing):
+    from orderlake.streaming import incremental
+
+    cat = product_catalogue(raw.products())
+    root = new_run_dir(spark, "test_replay")
+    update = incremental.IncrementalReport(spark, incremental.category_sales_report(cat), root)
+    parts = [spark.read.parquet(f"{landing}/part={i}") for i in range(FILES)]
+    for i, part in enumerate(parts):
+        update(part, i)
+        if i == 2:
+            update(part, i)  # the same batch again, as after a restart
+    want = kpis.category_sales_by_year(current_orders(raw.orders()), cat)
+    same(spark.read.parquet(f"{root}/output"), want)
