@@ -155,3 +155,36 @@ def test_incremental_update_replayed_batch_changes_nothing(spark, raw, landing):
             update(part, i)  # the same batch again, as after a restart
     want = kpis.category_sales_by_year(current_orders(raw.orders()), cat)
     same(spark.read.parquet(f"{root}/output"), want)
+
+
+def test_watermarked_daily_sales_close_days_and_drop_late_records(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from orderlake import schemas
+
+    # made-up order records and catalogue rows for the test
+    def rec(i, day, qty):
+        landed = dt.datetime(2024, 1, 20, tzinfo=dt.timezone.utc)
+        return (i, 1, None, f"1/{day}/2024", None, (5, qty), landed, "f.json")
+
+    root = new_run_dir(spark, "test_watermark")
+    batches = [
+        [rec(1, 1, 1), rec(2, 2, 2), rec(2, 2, 2)],   # days 1 and 2; an exact repeat
+        [rec(3, 5, 1)],                                # day 5 moves the watermark past days 1 and 2
+        [rec(4, 1, 7)],                                # a day-1 record after day 1 closed: dropped
+        [rec(5, 9, 1)],                                # day 9 closes day 5
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schemas.RAW_ORDERS).coalesce(1).write.parquet(f"{root}/land/b={i}")
+    cat = spark.createDataFrame([(5, "Toys", "Cars", "Car", Decimal("2.50"))], "id int, category string, sub_category string, product string, price decimal(10,2)")
+    paths = jobs.StreamPaths(f"{root}/out")
+    q = jobs.daily_sales_watermarked_stream(
+        jobs.order_stream(spark, f"{root}/land/*", max_files_per_trigger=1), cat, paths, lateness="1 day"
+    )
+    q.awaitTermination()
+    got = {str(r.day): (r.orders, r.sales) for r in spark.read.parquet(paths.output).collect()}
+    assert got["2024-01-01"] == (1, Decimal("2.50"))
+    assert got["2024-01-02"] == (1, Decimal("5.00"))
+    assert got.get("2024-01-05") == (1, Decimal("2.50"))
+    assert "2024-01-09" not in got
