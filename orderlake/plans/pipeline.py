@@ -351,6 +351,21 @@ def quarantine_summary_job(spark: SparkSession, source_dir: str, run_ts: dt.date
     return quarantine_summary(spark, lake)
 
 
+def serving_category_sales_by_year_job(
+    spark: SparkSession, source_dir: str, run_ts: dt.datetime | None = None
+) -> DataFrame:
+    """Run the load, then report orders and sales per year and category over
+    the published serving tables, as the serving database's report does:
+    only orders and products that passed their contracts count."""
+    from orderlake.plans.kpis import category_sales_by_year
+
+    lake = Lake.fresh(spark, "serving_report")
+    run_load(sources_from(spark, source_dir), lake, run_timestamp(run_ts))
+    orders = spark.read.parquet(lake.serving("orders"))
+    products = spark.read.parquet(lake.serving("products"))
+    return category_sales_by_year(orders, products)
+
+
 def products_ddl_shape_job(spark: SparkSession, source_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
     return products_ddl_shape(RawTables(spark, source_dir).products(), run_timestamp(run_ts))
 
@@ -436,3 +451,10 @@ o AS (SELECT 'orders' AS table_name, unnest(list_filter([
 SELECT table_name, rule, count(*) AS rows FROM (SELECT * FROM p UNION ALL SELECT * FROM o) GROUP BY 1, 2""".replace(
     ":run_ts", "current_timestamp"
 )
+
+SERVING_CATEGORY_SALES_BY_YEAR_SQL = f"""WITH o AS ({PUBLISH_ORDERS_SQL}),
+p AS ({PUBLISH_PRODUCTS_SQL}),
+l AS (SELECT o.order_date, p.category, p.price * o.quantity_product AS amount FROM o JOIN p ON o.product_id = p.id)
+SELECT year(order_date)::INTEGER AS year, category, count(*) AS quantity, sum(amount)::DECIMAL(38,2) AS sales
+FROM l GROUP BY 1, 2
+ORDER BY year ASC NULLS LAST, sales DESC NULLS FIRST, category""".replace(":run_ts", "current_timestamp")

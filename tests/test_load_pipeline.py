@@ -30,6 +30,7 @@ JOBS = [
     (pipeline.etl_end_to_end_job, pipeline.ETL_END_TO_END_SQL),
     (pipeline.products_ddl_shape_job, pipeline.PRODUCTS_DDL_SHAPE_SQL),
     (pipeline.quarantine_summary_job, pipeline.QUARANTINE_SUMMARY_SQL),
+    (pipeline.serving_category_sales_by_year_job, pipeline.SERVING_CATEGORY_SALES_BY_YEAR_SQL),
 ]
 
 
