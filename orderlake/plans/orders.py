@@ -17,7 +17,7 @@ from orderlake.operators.ranking import positions_within
 from orderlake.operators.versions import current_orders, distinct_arrivals, latest_per_key
 from orderlake.plans import inputs
 from orderlake.plans.inputs import CATALOGUE_SQL, CURRENT_ORDERS_SQL, MDY_SQL
-from orderlake.sources.files import write_parquet
+from orderlake.sources.files import is_missing_path, read_parquet_or_none, write_parquet
 from orderlake.sources.raw import RawTables
 from orderlake.workspace import Lake, new_run_dir, run_timestamp
 
@@ -120,7 +120,7 @@ def merge_history(spark: SparkSession, raw_batch: DataFrame, path: str) -> DataF
     checkpointed before it replaces the old one in place.
     """
     fresh = clean_orders(distinct_arrivals(raw_batch), keep=("received_at",))
-    stored = _read_or_none(spark, path)
+    stored = read_parquet_or_none(spark, path)
     if stored is None:
         merged = version_history(fresh)
     else:
@@ -137,17 +137,6 @@ def merge_history(spark: SparkSession, raw_batch: DataFrame, path: str) -> DataF
     return spark.read.parquet(path).select(*HISTORY_COLUMNS)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return None
-        raise
-
-
 # -- merging arrivals into a stored current-state table ------------------------------
 
 # Ids per bucket of a stored current-state table.  Order ids grow over time,
@@ -175,7 +164,7 @@ def _touched(bucketed: DataFrame) -> list[int]:
 def stored_rows_for(spark: SparkSession, path: str, ids: DataFrame, width: int = BUCKET_WIDTH) -> DataFrame | None:
     """Stored current-state rows of the given ids, reading only the buckets
     those ids fall into; None when nothing is stored yet."""
-    stored = _read_or_none(spark, path)
+    stored = read_parquet_or_none(spark, path)
     if stored is None:
         return None
     buckets = _touched(_bucketed(ids.select("id"), width))
@@ -194,7 +183,7 @@ def merge_orders(spark: SparkSession, raw_batch: DataFrame, path: str, width: in
     (partition pruning) and rewritten (dynamic partition overwrite).
     """
     batch = _bucketed(current_orders(raw_batch).select(*CURRENT_COLUMNS), width)
-    stored = _read_or_none(spark, path)
+    stored = read_parquet_or_none(spark, path)
     if stored is None:
         merged = batch
     else:
@@ -237,7 +226,7 @@ def next_window_start(spark: SparkSession, lake: Lake) -> dt.datetime | None:
     try:
         row = spark.read.schema("next_start timestamp").json(lake.state("next_start")).first()
     except Exception as e:
-        if "PATH_NOT_FOUND" in str(e):
+        if is_missing_path(e):
             return None
         raise
     return row["next_start"] if row else None

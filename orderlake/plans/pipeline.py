@@ -27,7 +27,7 @@ from orderlake.operators import contracts
 from orderlake.operators.cleaning import clean_customers, stage_orders_frame, stage_products_frame
 from orderlake.operators.versions import latest_per_key
 from orderlake.schemas import SERVING_CONTRACTS, TableContract
-from orderlake.sources.files import read_staged, write_parquet
+from orderlake.sources.files import read_parquet_or_none, read_staged, write_parquet
 from orderlake.sources.raw import RawTables, read_checked, table_path
 from orderlake.workspace import Lake, new_run_dir, run_timestamp
 from orderlake.plans.inputs import MDY_SQL, PRODUCT_ID_SQL
@@ -35,12 +35,8 @@ from orderlake.plans.inputs import MDY_SQL, PRODUCT_ID_SQL
 
 def stored_ids(spark: SparkSession, path: str) -> DataFrame | None:
     """Ids already in a serving folder, or None when it holds no table yet."""
-    try:
-        return spark.read.parquet(path).select("id")
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return None
-        raise
+    stored = read_parquet_or_none(spark, path)
+    return None if stored is None else stored.select("id")
 
 
 # -- staging --------------------------------------------------------------------

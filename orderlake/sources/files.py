@@ -53,6 +53,23 @@ def read_order_documents(
     return spark.read.schema(schema).options(multiLine=multi_line, mode="FAILFAST").json(path)
 
 
+def is_missing_path(error: Exception) -> bool:
+    """Whether a read failed because the location holds no table yet."""
+    text = str(error)
+    return "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text
+
+
+def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there
+    yet."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as e:
+        if is_missing_path(e):
+            return None
+        raise
+
+
 def read_staged(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read every part file of a staged Parquet folder; a folder without
     data rows (no files, or only empty part files) is an error, not an empty
@@ -63,7 +80,7 @@ def read_staged(spark: SparkSession, path: str, schema: StructType | None = None
     try:
         df = reader.parquet(path)
     except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+        if is_missing_path(e):
             raise EmptyInputError(f"no staged data under {path}") from None
         raise
     if not df.inputFiles() or df.limit(1).count() == 0:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import SALES_TYPE
 from orderlake.operators.joins import bounded_broadcast
 from orderlake.operators.versions import current_orders
+from orderlake.sources.files import is_missing_path
 from orderlake.plans.orders import CURRENT_COLUMNS, merge_orders, stored_rows_for
 
 
@@ -109,7 +110,7 @@ class IncrementalReport:
         try:
             row = self.spark.read.schema("batch_id long").json(self._marker(kind, batch_id)).first()
         except Exception as e:
-            if "PATH_NOT_FOUND" in str(e):
+            if is_missing_path(e):
                 return False
             raise
         return row is not None and row["batch_id"] == batch_id
