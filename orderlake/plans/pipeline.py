@@ -19,7 +19,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake import schemas
@@ -27,7 +27,7 @@ from orderlake.operators import contracts
 from orderlake.operators.cleaning import clean_customers, stage_orders_frame, stage_products_frame
 from orderlake.operators.versions import latest_per_key
 from orderlake.schemas import SERVING_CONTRACTS, TableContract
-from orderlake.sources.files import read_parquet_or_none, read_staged, write_parquet
+from orderlake.sources.files import read_parquet_or_none, read_staged, write_counted, write_parquet
 from orderlake.sources.raw import RawTables, read_checked, table_path
 from orderlake.workspace import Lake, new_run_dir, run_timestamp
 from orderlake.plans.inputs import MDY_SQL, PRODUCT_ID_SQL
@@ -42,19 +42,35 @@ def stored_ids(spark: SparkSession, path: str) -> DataFrame | None:
 # -- staging --------------------------------------------------------------------
 
 
+@dataclass(frozen=True)
+class Staged:
+    """A staged folder read back, and the rows the staging wrote."""
+
+    rows: DataFrame
+    written: int
+
+
+def stage_products_counted(raw_products: DataFrame, lake: Lake, run_ts: dt.datetime) -> Staged:
+    written = write_counted(stage_products_frame(raw_products, run_ts), lake.staged("products"))
+    return Staged(read_staged(raw_products.sparkSession, lake.staged("products")), written)
+
+
+def stage_orders_counted(raw_orders: DataFrame, lake: Lake, run_ts: dt.datetime) -> Staged:
+    written = write_counted(stage_orders_frame(raw_orders, run_ts), lake.staged("orders"))
+    return Staged(read_staged(raw_orders.sparkSession, lake.staged("orders")), written)
+
+
 def stage_products(raw_products: DataFrame, lake: Lake, run_ts: dt.datetime) -> DataFrame:
     """Type the catalogue export (integer id, decimal(10,2) price), stamp
     it and replace the staged products folder.  An unparsable id or price
     fails the write, which then commits nothing."""
-    write_parquet(stage_products_frame(raw_products, run_ts), lake.staged("products"))
-    return read_staged(raw_products.sparkSession, lake.staged("products"))
+    return stage_products_counted(raw_products, lake, run_ts).rows
 
 
 def stage_orders(raw_orders: DataFrame, lake: Lake, run_ts: dt.datetime) -> DataFrame:
     """Flatten, flag and date-parse every landed order row (repeats kept),
     stamp it and replace the staged orders folder."""
-    write_parquet(stage_orders_frame(raw_orders, run_ts), lake.staged("orders"))
-    return read_staged(raw_orders.sparkSession, lake.staged("orders"))
+    return stage_orders_counted(raw_orders, lake, run_ts).rows
 
 
 # -- customers --------------------------------------------------------------------
@@ -64,20 +80,30 @@ class KeyConflict(RuntimeError):
     """Rows of a batch carry keys the serving table already holds."""
 
 
-def new_customers(raw_customers: DataFrame, lake: Lake, run_ts: dt.datetime, on_conflict: str = "skip") -> DataFrame:
+def new_customers(
+    raw_customers: DataFrame,
+    lake: Lake,
+    run_ts: dt.datetime,
+    on_conflict: str = "skip",
+    observation: Observation | None = None,
+) -> DataFrame:
     """Customer rows of this run to append.
 
     ``on_conflict`` says what happens to ids the serving table already
     holds: ``"skip"`` leaves them out (reruns append nothing), ``"error"``
-    fails the run, ``"append"`` appends them again (no key).
+    fails the run, ``"append"`` appends them again (no key).  An
+    ``observation`` counts the extracted rows (``rows``) while the batch is
+    written.
     """
     spark = raw_customers.sparkSession
     rows = clean_customers(raw_customers, run_ts, strict=True)
+    if observation is not None:
+        rows = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
     stored = stored_ids(spark, lake.serving("customers"))
     if stored is None or on_conflict == "append":
         return rows
     if on_conflict == "error":
-        if rows.join(stored, "id", "left_semi").limit(1).count():
+        if clean_customers(raw_customers, run_ts, strict=False).join(stored, "id", "left_semi").limit(1).count():
             raise KeyConflict("customer ids already stored in the serving table")
         return rows
     if on_conflict != "skip":
@@ -93,19 +119,37 @@ def check_birthdays(raw_customers: DataFrame) -> None:
         raise ValueError("customer extract holds birthdays that are not month/day/year dates")
 
 
-def load_customers(
+@dataclass(frozen=True)
+class Appended:
+    """Rows a customer load appended, and how many rows it extracted."""
+
+    rows: DataFrame
+    read: int
+    appended: int
+
+
+def load_customers_counted(
     raw_customers: DataFrame, lake: Lake, run_ts: dt.datetime, on_conflict: str = "skip"
-) -> DataFrame:
-    """Append this run's customers to the serving table, by default skipping
-    ids it already holds; returns the rows appended."""
+) -> Appended:
     spark = raw_customers.sparkSession
     check_birthdays(raw_customers)
-    batch = new_customers(raw_customers, lake, run_ts, on_conflict)
+    extracted = Observation()
+    batch = new_customers(raw_customers, lake, run_ts, on_conflict, extracted)
     batch_dir = f"{lake.state('customer_batches')}/{run_ts.strftime('%Y%m%dT%H%M%S')}"
-    write_parquet(batch, batch_dir)
-    appended = spark.read.parquet(batch_dir)
-    write_parquet(appended, lake.serving("customers"), mode="append")
-    return appended
+    appended = write_counted(batch, batch_dir)
+    rows = spark.read.parquet(batch_dir)
+    write_parquet(rows, lake.serving("customers"), mode="append")
+    return Appended(rows, int(extracted.get["rows"]), appended)
+
+
+def load_customers(
+    raw_customers: DataFrame, lake: Lake, run_ts: dt.datetime, on_conflict: str = "skip"
+) -> DataFrame:
+    """Append this run's customers to the serving table, by default skipping
+    ids it already holds; returns the rows appended.  The batch is written
+    once to the run's state folder first, so the append copies exactly the
+    rows that were checked."""
+    return load_customers_counted(raw_customers, lake, run_ts, on_conflict).rows
 
 
 def repair_appended_customers(spark: SparkSession, path: str) -> DataFrame:
@@ -123,17 +167,32 @@ def repair_appended_customers(spark: SparkSession, path: str) -> DataFrame:
 # -- publishing ---------------------------------------------------------------------
 
 
-def _write_split(tagged: DataFrame, serving_cols: list[str], quarantine_cols: list[str], lake: Lake, table: str) -> None:
-    """Write quarantined, then serving rows from one tagged frame.  It is
-    persisted (memory, spilling to disk) so rule tagging and the shuffles
-    before it run once for both writes; a lost block is recomputed."""
+@dataclass(frozen=True)
+class Published:
+    """A serving table and its quarantine after publishing, with the rows
+    written to each (observed during the writes)."""
+
+    serving: DataFrame
+    quarantine: DataFrame
+    published: int
+    quarantined: int
+
+
+def _write_split(
+    tagged: DataFrame, serving_cols: list[str], quarantine_cols: list[str], lake: Lake, table: str
+) -> tuple[int, int]:
+    """Write quarantined, then serving rows from one tagged frame and return
+    (serving rows, quarantined rows).  The frame is persisted (memory,
+    spilling to disk) so rule tagging and the shuffles before it run once
+    for both writes; a lost block is recomputed."""
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         broken = F.size("rules") > 0
-        write_parquet(tagged.where(broken).select(*quarantine_cols), lake.quarantine(table))
-        write_parquet(tagged.where(~broken).select(*serving_cols), lake.serving(table))
+        quarantined = write_counted(tagged.where(broken).select(*quarantine_cols), lake.quarantine(table))
+        published = write_counted(tagged.where(~broken).select(*serving_cols), lake.serving(table))
     finally:
         tagged.unpersist()
+    return published, quarantined
 
 
 def tag_products(staged: DataFrame) -> DataFrame:
@@ -151,14 +210,21 @@ def product_split(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.where(~broken).select(*schemas.PRODUCT_COLUMNS), tagged.where(broken)
 
 
-def publish_products(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFrame]:
+def publish_products(spark: SparkSession, lake: Lake) -> Published:
     """Check every staged product row against the products contract and
     replace the serving table with the passing rows; the rest go to the
     quarantine with their rule names."""
     staged = read_staged(spark, lake.staged("products"))
     quarantine_cols = [*schemas.PRODUCT_COLUMNS, "rules"]
-    _write_split(tag_products(staged), schemas.PRODUCT_COLUMNS, quarantine_cols, lake, "products")
-    return spark.read.parquet(lake.serving("products")), spark.read.parquet(lake.quarantine("products"))
+    published, quarantined = _write_split(
+        tag_products(staged), schemas.PRODUCT_COLUMNS, quarantine_cols, lake, "products"
+    )
+    return Published(
+        spark.read.parquet(lake.serving("products")),
+        spark.read.parquet(lake.quarantine("products")),
+        published,
+        quarantined,
+    )
 
 
 ORDER_QUARANTINE_COLUMNS = ["id", "rules", "load_date"]
@@ -180,13 +246,20 @@ def order_split(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def publish_orders(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFrame]:
+def publish_orders(spark: SparkSession, lake: Lake) -> Published:
     """Keep each staged order's latest version, check it against the orders
     contract and replace the serving table; breaking rows are quarantined
     by id and rule names only, never with the card number."""
     staged = read_staged(spark, lake.staged("orders"))
-    _write_split(tag_orders(staged), schemas.SERVING_ORDER_COLUMNS, ORDER_QUARANTINE_COLUMNS, lake, "orders")
-    return spark.read.parquet(lake.serving("orders")), spark.read.parquet(lake.quarantine("orders"))
+    published, quarantined = _write_split(
+        tag_orders(staged), schemas.SERVING_ORDER_COLUMNS, ORDER_QUARANTINE_COLUMNS, lake, "orders"
+    )
+    return Published(
+        spark.read.parquet(lake.serving("orders")),
+        spark.read.parquet(lake.quarantine("orders")),
+        published,
+        quarantined,
+    )
 
 
 # -- the whole load -------------------------------------------------------------------
@@ -201,18 +274,19 @@ class LoadSources:
 
 def run_load(sources: LoadSources, lake: Lake, run_ts: dt.datetime) -> DataFrame:
     """Run the whole load with one timestamp; returns rows read, published
-    and quarantined per serving table."""
+    and quarantined per serving table.  Counts are observed while the
+    stages and tables are written, not by extra passes."""
     spark = sources.orders.sparkSession
     check_birthdays(sources.customers)
-    stage_products(sources.products, lake, run_ts)
-    stage_orders(sources.orders, lake, run_ts)
-    products, products_q = publish_products(spark, lake)
-    orders, orders_q = publish_orders(spark, lake)
-    customers = load_customers(sources.customers, lake, run_ts)
+    staged_products = stage_products_counted(sources.products, lake, run_ts)
+    staged_orders = stage_orders_counted(sources.orders, lake, run_ts)
+    products = publish_products(spark, lake)
+    orders = publish_orders(spark, lake)
+    customers = load_customers_counted(sources.customers, lake, run_ts)
     counts = [
-        ("customers", sources.customers.count(), customers.count(), 0),
-        ("products", sources.products.count(), products.count(), products_q.count()),
-        ("orders", sources.orders.count(), orders.count(), orders_q.count()),
+        ("customers", customers.read, customers.appended, 0),
+        ("products", staged_products.written, products.published, products.quarantined),
+        ("orders", staged_orders.written, orders.published, orders.quarantined),
     ]
     return spark.createDataFrame(
         counts, "table_name string, rows_read bigint, rows_published bigint, rows_quarantined bigint"
@@ -327,13 +401,13 @@ def load_customers_job(spark: SparkSession, source_dir: str, run_ts: dt.datetime
 def publish_products_job(spark: SparkSession, source_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
     lake = Lake.fresh(spark, "publish_products")
     stage_products(RawTables(spark, source_dir).products(), lake, run_timestamp(run_ts))
-    return publish_products(spark, lake)[0]
+    return publish_products(spark, lake).serving
 
 
 def publish_orders_job(spark: SparkSession, source_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
     lake = Lake.fresh(spark, "publish_orders")
     stage_orders(RawTables(spark, source_dir).orders(), lake, run_timestamp(run_ts))
-    return publish_orders(spark, lake)[0]
+    return publish_orders(spark, lake).serving
 
 
 def etl_end_to_end_job(spark: SparkSession, source_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake import schemas
@@ -88,6 +89,14 @@ def read_staged(spark: SparkSession, path: str, schema: StructType | None = None
     return df
 
 
+def write_counted(df: DataFrame, path: str, mode: str = "overwrite", compression: str = "snappy") -> int:
+    """Write ``df`` as Parquet and return how many rows were written,
+    counted by an observation during the write (no second pass)."""
+    observation = Observation()
+    write_parquet(df.observe(observation, F.count(F.lit(1)).alias("rows")), path, mode, compression=compression)
+    return int(observation.get["rows"])
+
+
 def write_parquet(
     df: DataFrame,
     path: str,

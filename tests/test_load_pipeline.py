@@ -109,7 +109,7 @@ def test_published_orders_keep_dates_as_dates(spark):
 def test_quarantine_never_holds_card_numbers(spark):
     lake = Lake.fresh(spark, "test_quarantine")
     pipeline.stage_orders(pipeline.sources_from(spark, data_dir("odd")).orders, lake, T)
-    _, quarantined = pipeline.publish_orders(spark, lake)
+    quarantined = pipeline.publish_orders(spark, lake).quarantine
     assert "credit_card" not in quarantined.columns
     assert quarantined.where(F.array_contains("rules", "credit_card_too_long")).count() > 0
 
