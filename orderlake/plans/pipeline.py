@@ -129,10 +129,15 @@ class Appended:
 
 
 def load_customers_counted(
-    raw_customers: DataFrame, lake: Lake, run_ts: dt.datetime, on_conflict: str = "skip"
+    raw_customers: DataFrame,
+    lake: Lake,
+    run_ts: dt.datetime,
+    on_conflict: str = "skip",
+    birthdays_checked: bool = False,
 ) -> Appended:
     spark = raw_customers.sparkSession
-    check_birthdays(raw_customers)
+    if not birthdays_checked:
+        check_birthdays(raw_customers)
     extracted = Observation()
     batch = new_customers(raw_customers, lake, run_ts, on_conflict, extracted)
     batch_dir = f"{lake.state('customer_batches')}/{run_ts.strftime('%Y%m%dT%H%M%S')}"
@@ -282,7 +287,7 @@ def run_load(sources: LoadSources, lake: Lake, run_ts: dt.datetime) -> DataFrame
     staged_orders = stage_orders_counted(sources.orders, lake, run_ts)
     products = publish_products(spark, lake)
     orders = publish_orders(spark, lake)
-    customers = load_customers_counted(sources.customers, lake, run_ts)
+    customers = load_customers_counted(sources.customers, lake, run_ts, birthdays_checked=True)
     counts = [
         ("customers", customers.read, customers.appended, 0),
         ("products", staged_products.written, products.published, products.quarantined),
