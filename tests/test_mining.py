@@ -42,11 +42,15 @@ def test_segments_cover_every_customer_once(spark):
 def test_propensity_beats_chance_on_held_out_customers(spark):
     path = data_dir("sf0.01")
     cur, cat, cust = inputs.current(spark, path), inputs.catalogue(spark, path), inputs.customers(spark, path)
-    data = mining.propensity_training_set(cur, cat, cust, dt.date(2024, 9, 30))
-    train, test = data.randomSplit([0.75, 0.25], seed=11)
-    model = mining.propensity_model(train)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
-    assert auc > 0.6
+    data = mining.propensity_training_set(cur, cat, cust, dt.date(2024, 9, 30)).cache()
+    aucs = []
+    for fold in range(4):
+        # deterministic folds by customer id, each held out once
+        held_out = F.pmod(F.xxhash64("customer_id"), F.lit(4)) == fold
+        model = mining.propensity_model(data.where(~held_out))
+        aucs.append(BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(data.where(held_out))))
+    data.unpersist()
+    assert sum(aucs) / len(aucs) > 0.6
 
 
 def test_recommendations_exclude_bought_products(spark):
