@@ -333,3 +333,26 @@ UNION SELECT 'orders', id::VARCHAR, 'product_id_null' FROM current_orders WHERE
 UNION SELECT 'orders', id::VARCHAR, 'quantity_null' FROM current_orders WHERE quantity_product IS NULL
 UNION SELECT 'products', id, 'product_null' FROM raw_products WHERE product IS NULL
 UNION SELECT 'products', id, 'price_null' FROM raw_products WHERE price IS NULL"""
+
+_CUSTOMER_LENGTHS = [
+    ("first_name", 255), ("last_name", 255), ("email", 255), ("gender", 50), ("phone", 50),
+    ("country", 100), ("city", 100), ("company", 100), ("department_comp", 100), ("job", 100),
+]
+
+CHECK_TYPES_SQL = f"WITH {CURRENT_ORDERS_SQL}\n" + "\nUNION\n".join(
+    [f"SELECT 'customers' AS table_name, id::VARCHAR AS key, '{c}_too_long' AS rule FROM raw_customers WHERE length({c}) > {n}"
+     for c, n in _CUSTOMER_LENGTHS]
+    + [
+        f"SELECT 'customers', id::VARCHAR, 'birthday_invalid' FROM raw_customers "
+        f"WHERE birthday IS NOT NULL AND {MDY_SQL.format(c='birthday')} IS NULL",
+        f"SELECT 'products', id, 'id_invalid' FROM raw_products WHERE {PRODUCT_ID_SQL} IS NULL",
+        "SELECT 'products', id, 'price_invalid' FROM raw_products "
+        "WHERE price IS NOT NULL AND try_cast(price AS DECIMAL(10,2)) IS NULL",
+        "SELECT 'products', id, 'product_too_long' FROM raw_products WHERE length(product) > 255",
+        "SELECT 'products', id, 'category_too_long' FROM raw_products WHERE length(category) > 100",
+        "SELECT 'orders', id::VARCHAR, 'id_out_of_range' FROM current_orders "
+        "WHERE id < -2147483648 OR id > 2147483647",
+        "SELECT 'orders', id::VARCHAR, 'credit_card_too_long' FROM current_orders "
+        "WHERE length(credit_card) > 20",
+    ]
+)

@@ -37,6 +37,7 @@ PAIRS = [
     (blocks.cast_int, blocks.CAST_INT_SQL),
     (blocks.cast_decimal, blocks.CAST_DECIMAL_SQL),
     (blocks.line_amount_job, blocks.LINE_AMOUNT_SQL),
+    (blocks.check_types, blocks.CHECK_TYPES_SQL),
     (blocks.check_not_null, blocks.CHECK_NOT_NULL_SQL),
     (blocks.check_primary_key, blocks.CHECK_PRIMARY_KEY_SQL),
 ]
