@@ -22,16 +22,28 @@ SCALE_SETTINGS = {
 }
 
 
+# Streaming state (exact dedup keeps every seen key) in RocksDB on local
+# disk instead of the JVM heap, for streams with large state.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "orderlake",
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
+    large_state: bool = False,
 ) -> SparkSession:
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = dict(SCALE_SETTINGS)
+    if large_state:
+        settings.update(LARGE_STATE_SETTINGS)
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(extra or {})
