@@ -37,3 +37,22 @@ def test_counts_add_up_across_reports(spark):
     k2 = kpis.category_sales_by_year(cur, cat).groupBy("year").agg(F.sum("sales").alias("s"))
     k3 = kpis.payment_sales_by_year(cur, cat).groupBy("year").agg(F.sum("sales").alias("s"))
     same(k2, k3)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from orderlake.plans import quality
+    from orderlake.streaming import jobs
+
+    path = data_dir("odd")
+    base = {}
+    for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            late = spark_rows(quality.late_arrival_report_job(spark, path))
+            hours = spark_rows(jobs.stream_arrivals_per_hour(spark, path).select(
+                F.unix_seconds("window_start").alias("s"), "records", "orders", "files"))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        got = (sorted(late, key=repr), sorted(hours, key=repr))
+        base.setdefault("first", got)
+        assert got == base["first"], zone
