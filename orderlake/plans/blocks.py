@@ -72,24 +72,26 @@ def sink_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _table_name(spark: SparkSession, stem: str) -> str:
-    return f"{stem}_{new_run_dir(spark, stem).rsplit('-', 1)[-1]}"
+def _table(spark: SparkSession, stem: str) -> tuple[str, str]:
+    """A fresh catalog table name and its location under the run folder."""
+    run_dir = new_run_dir(spark, stem)
+    return f"{stem}_{run_dir.rsplit('-', 1)[-1]}", f"{run_dir}/{stem}"
 
 
 def sink_table_replace(spark: SparkSession, source_dir: str) -> DataFrame:
     """A catalog table replaced twice with the products; holds them once."""
-    name = _table_name(spark, "products_replaced")
+    name, location = _table(spark, "products_replaced")
     products = _raw(spark, source_dir).products()
-    replace_table(products, name)
-    replace_table(products, name)
+    replace_table(products, name, location)
+    replace_table(products, name, location)
     return spark.table(name)
 
 
 def sink_table_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers appended by column name to a table that does not exist yet
     (it is created by the first append)."""
-    name = _table_name(spark, "customers_appended")
-    append_table(_raw(spark, source_dir).customers(), name)
+    name, location = _table(spark, "customers_appended")
+    append_table(_raw(spark, source_dir).customers(), name, location)
     return spark.table(name)
 
 

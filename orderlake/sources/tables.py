@@ -22,20 +22,29 @@ def create_table(
     spark.sql(f"{verb} {name} ({contract.ddl()}) USING parquet{loc}")
 
 
-def append_table(df: DataFrame, name: str) -> None:
-    """Append by column name to a catalog table."""
+def append_table(df: DataFrame, name: str, location: str | None = None) -> None:
+    """Append by column name to a catalog table, creating it (at
+    ``location`` when given) if it does not exist."""
     if _exists(df, name):
         df.write.mode("append").insertInto(name)
     else:
-        df.write.saveAsTable(name)
+        _create(df, name, location)
 
 
-def replace_table(df: DataFrame, name: str) -> None:
-    """Replace a catalog table's contents (schema kept when it exists)."""
+def replace_table(df: DataFrame, name: str, location: str | None = None) -> None:
+    """Replace a catalog table's contents (schema kept when it exists),
+    creating it (at ``location`` when given) if it does not exist."""
     if _exists(df, name):
         df.write.insertInto(name, overwrite=True)
     else:
-        df.write.saveAsTable(name)
+        _create(df, name, location)
+
+
+def _create(df: DataFrame, name: str, location: str | None) -> None:
+    writer = df.write.format("parquet")
+    if location:
+        writer = writer.option("path", location)
+    writer.saveAsTable(name)
 
 
 def _exists(df: DataFrame, name: str) -> bool:
