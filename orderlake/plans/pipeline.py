@@ -19,7 +19,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake import schemas
@@ -85,20 +85,15 @@ def new_customers(
     lake: Lake,
     run_ts: dt.datetime,
     on_conflict: str = "skip",
-    observation: Observation | None = None,
 ) -> DataFrame:
     """Customer rows of this run to append.
 
     ``on_conflict`` says what happens to ids the serving table already
     holds: ``"skip"`` leaves them out (reruns append nothing), ``"error"``
-    fails the run, ``"append"`` appends them again (no key).  An
-    ``observation`` counts the extracted rows (``rows``) while the batch is
-    written.
+    fails the run, ``"append"`` appends them again (no key).
     """
     spark = raw_customers.sparkSession
     rows = clean_customers(raw_customers, run_ts, strict=True)
-    if observation is not None:
-        rows = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
     stored = stored_ids(spark, lake.serving("customers"))
     if stored is None or on_conflict == "append":
         return rows
@@ -138,13 +133,12 @@ def load_customers_counted(
     spark = raw_customers.sparkSession
     if not birthdays_checked:
         check_birthdays(raw_customers)
-    extracted = Observation()
-    batch = new_customers(raw_customers, lake, run_ts, on_conflict, extracted)
+    batch = new_customers(raw_customers, lake, run_ts, on_conflict)
     batch_dir = f"{lake.state('customer_batches')}/{run_ts.strftime('%Y%m%dT%H%M%S')}"
     appended = write_counted(batch, batch_dir)
     rows = spark.read.parquet(batch_dir)
     write_parquet(rows, lake.serving("customers"), mode="append")
-    return Appended(rows, int(extracted.get["rows"]), appended)
+    return Appended(rows, raw_customers.count(), appended)
 
 
 def load_customers(
@@ -175,7 +169,7 @@ def repair_appended_customers(spark: SparkSession, path: str) -> DataFrame:
 @dataclass(frozen=True)
 class Published:
     """A serving table and its quarantine after publishing, with the rows
-    written to each (observed during the writes)."""
+    written to each."""
 
     serving: DataFrame
     quarantine: DataFrame
@@ -279,8 +273,8 @@ class LoadSources:
 
 def run_load(sources: LoadSources, lake: Lake, run_ts: dt.datetime) -> DataFrame:
     """Run the whole load with one timestamp; returns rows read, published
-    and quarantined per serving table.  Counts are observed while the
-    stages and tables are written, not by extra passes."""
+    and quarantined per serving table.  Counts come from the written files'
+    metadata, not from extra passes over the data."""
     spark = sources.orders.sparkSession
     check_birthdays(sources.customers)
     staged_products = stage_products_counted(sources.products, lake, run_ts)

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderlake import schemas
@@ -89,12 +88,14 @@ def read_staged(spark: SparkSession, path: str, schema: StructType | None = None
     return df
 
 
-def write_counted(df: DataFrame, path: str, mode: str = "overwrite", compression: str = "snappy") -> int:
-    """Write ``df`` as Parquet and return how many rows were written,
-    counted by an observation during the write (no second pass)."""
-    observation = Observation()
-    write_parquet(df.observe(observation, F.count(F.lit(1)).alias("rows")), path, mode, compression=compression)
-    return int(observation.get["rows"])
+def write_counted(df: DataFrame, path: str, compression: str = "snappy") -> int:
+    """Replace ``path`` with ``df`` as Parquet and return how many rows were
+    written.  The count comes from the written files, where Parquet keeps
+    row counts in its metadata, so the data is not computed twice.
+    (``DataFrame.observe`` would avoid even that, but on Spark 4.1 an
+    observation left on the session can break later MLlib jobs.)"""
+    write_parquet(df, path, "overwrite", compression=compression)
+    return df.sparkSession.read.parquet(path).count()
 
 
 def write_parquet(
