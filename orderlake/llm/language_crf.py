@@ -22,10 +22,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from orderlake.llm.words import LOWER, U64, Words, mix, slices, words_of
+from orderlake.llm.words import U64, Words, distinct_words, mix, slices, words_of
 
 TABLE_BITS = 16
+LONGEST_GRAM = 4
 SAMPLE_PER_LANGUAGE = 600
 UNKNOWN = "und"
 
@@ -37,46 +39,33 @@ class Model:
     moves: np.ndarray  # language x language, log scale
 
 
-def _features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed features, where each word's begin, each word's number of letters,
-    and which words have any; characters beyond ASCII count as letters."""
-    data = LOWER[words.data]
-    letter = (data >= 97) & (data <= 122) | (data >= 128)
-    n = len(data)
-    # Only letters take part: they are moved together, word by word.
-    kept = np.flatnonzero(letter)
-    word = np.searchsorted(words.end, kept, side="right")
+def _features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(feature, word)`` pairs, and each word's number of letters; characters
+    beyond ASCII count as letters."""
+    letter = np.flatnonzero((words.data >= 97) & (words.data <= 122) | (words.data >= 128))
+    word = np.searchsorted(words.end, letter, side="right")
     letters = np.bincount(word, minlength=len(words.row))
-    value = data[kept].astype(U64) + U64(1)
-    found, owner = [], []
-    first = np.r_[True, word[1:] != word[:-1]] if len(word) else np.zeros(0, bool)
-    final = np.r_[word[1:] != word[:-1], True] if len(word) else np.zeros(0, bool)
-    gram, begin = value.copy(), first.copy()
-    whole = value * U64(pow(257, 3, 2**64))
-    for width in (1, 2, 3, 4):
-        if width > 1:
-            # the n-gram that ends at each letter, with a mark where it starts or ends the word
-            gram = np.r_[U64(0), gram[:-1]] * U64(257) + value
-            begin = np.r_[False, begin[:-1]]
-        inside = np.arange(len(word)) - np.maximum.accumulate(np.where(first, np.arange(len(word)), 0)) >= width - 1 if len(word) else first
-        key = mix(gram + (U64(width) << U64(50)) + (begin.astype(U64) << U64(54)) + (final.astype(U64) << U64(55)))
-        found.append((key >> U64(64 - TABLE_BITS))[inside])
-        owner.append(word[inside])
-        gram = np.where(inside, gram, value)
-    sums = np.r_[U64(0), np.cumsum(mix(whole + (np.arange(len(word)) - np.maximum.accumulate(np.where(first, np.arange(len(word)), 0))).astype(U64)), dtype=U64)] if len(word) else np.zeros(1, U64)
-    ends = np.cumsum(letters)
-    lexicon = mix(sums[ends] - sums[ends - letters]) >> U64(64 - TABLE_BITS)
-    has = letters > 0
-    found.append(lexicon[has])
-    owner.append(np.flatnonzero(has))
-    return np.concatenate(found).astype(np.int64), np.concatenate(owner), letters, has
-
-
-def _emissions(model_weights: np.ndarray, feature: np.ndarray, owner: np.ndarray, words: int) -> np.ndarray:
-    counts = np.maximum(np.bincount(owner, minlength=words), 1)
-    return np.column_stack(
-        [np.bincount(owner, weights=column[feature], minlength=words) / np.sqrt(counts) for column in model_weights.T]
-    ) if words else np.zeros((0, model_weights.shape[1]))
+    first = np.cumsum(letters) - letters
+    place = np.arange(len(word)) - first[word]
+    last = (place == letters[word] - 1).astype(U64) << U64(55)
+    value = words.data[letter].astype(U64) + U64(1)
+    keys, owners, gram = [], [], np.zeros(len(word), U64)
+    for width in range(1, LONGEST_GRAM + 1):
+        gram = np.r_[U64(0), gram[:-1]][: len(word)] * U64(257) + value
+        inside = place >= width - 1
+        opening = (place == width - 1).astype(U64) << U64(54)
+        keys.append((gram + (U64(width) << U64(50)) + opening + last)[inside])
+        owners.append(word[inside])
+    spelt = np.flatnonzero(letters)
+    if len(spelt):
+        keys.append(np.add.reduceat(mix(value + (place.astype(U64) << U64(9))), first[spelt]))
+        owners.append(spelt)
+    return (mix(np.concatenate(keys)) >> U64(64 - TABLE_BITS)).astype(np.int64), np.concatenate(owners), letters
+
+
+def _emissions(weights: np.ndarray, feature: np.ndarray, owner: np.ndarray, words: int) -> np.ndarray:
+    scale = np.sqrt(np.maximum(np.bincount(owner, minlength=words), 1))
+    return np.column_stack([np.bincount(owner, weights=w[feature], minlength=words) / scale for w in weights.T])
 
 
 def posteriors(emit: np.ndarray, moves: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -146,18 +135,19 @@ def fit(texts: list[str], labels: list[str], passes: int = 4, rate: float = 0.3)
     seen_w, seen_m = np.full_like(weights, 1e-3), np.full_like(moves, 1e-3)
     for _ in range(passes):
         for at in range(0, len(runs), 400):
-            words = words_of(runs[at : at + 400])
-            feature, owner, _, _ = _features(words)
+            words = words_of(runs[at : at + 400], lower=True)
             n = len(words.row)
             if not n:
                 continue
+            kinds, kind = distinct_words(words)
+            feature, owner, _ = _features(kinds)
             truth = label[at : at + 400][words.row]
             begins = np.arange(n) % 200 == 0
-            emit = _emissions(weights, feature, owner, n)
-            chance = posteriors(emit, moves, begins)
+            chance = posteriors(_emissions(weights, feature, owner, kinds.rows)[kind], moves, begins)
             error = chance - np.eye(k)[truth]
-            counts = np.sqrt(np.maximum(np.bincount(owner, minlength=n), 1))
-            slope = np.column_stack([np.bincount(feature, weights=(c / counts)[owner], minlength=len(weights)) for c in error.T])
+            scale = np.sqrt(np.maximum(np.bincount(owner, minlength=kinds.rows), 1))
+            error = [np.bincount(kind, weights=e, minlength=kinds.rows) / scale for e in error.T]
+            slope = np.column_stack([np.bincount(feature, weights=e[owner], minlength=len(weights)) for e in error])
             seen_w += slope**2
             weights -= rate * slope / np.sqrt(seen_w)
             # Expected less true transitions, from neighbouring posteriors under the present moves.
@@ -189,11 +179,12 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
 
 def predict(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray]:
     """The language (-1: none) and its share of each text's letters."""
-    words = words_of(texts)
-    feature, owner, letters, has = _features(words)
-    begins = np.r_[True, words.row[1:] != words.row[:-1]] if len(words.row) else np.zeros(0, bool)
-    chance = posteriors(_emissions(model.weights, feature, owner, len(words.row)), model.moves, begins)
-    share = np.column_stack([np.bincount(words.row, weights=c * letters, minlength=len(texts)) for c in chance.T])
+    words = words_of(texts, lower=True)
+    kinds, kind = distinct_words(words)
+    feature, owner, letters = _features(kinds)
+    begins = np.r_[True, words.row[1:] != words.row[:-1]][: len(words.row)]
+    chance = posteriors(_emissions(model.weights, feature, owner, kinds.rows)[kind], model.moves, begins)
+    share = np.column_stack([np.bincount(words.row, weights=c * letters[kind], minlength=len(texts)) for c in chance.T])
     total = share.sum(axis=1)
     best = np.where(total > 0, share.argmax(axis=1), -1)
     return best, np.where(total > 0, share.max(axis=1) / np.maximum(total, 1e-300), 0.0).clip(0, 1)
@@ -218,8 +209,8 @@ def label_languages(docs: DataFrame, model: Model) -> DataFrame:
                     [*part.columns, pa.array(names[best], pa.string()), pa.array(score)], [*part.schema.names, "lang_pred", "score"]
                 )
 
-    schema = docs.schema.add("lang_pred", "string").add("score", "double")
-    return docs.mapInArrow(label, schema)
+    added = [StructField("lang_pred", StringType()), StructField("score", DoubleType())]
+    return docs.mapInArrow(label, StructType(docs.schema.fields + added))
 
 
 def held_out(docs: DataFrame, folds: int, fold: int):

@@ -131,3 +131,13 @@ def distinct_pairs(row: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.n
     new = np.ones(len(row), bool)
     new[1:] = (row[1:] != row[:-1]) | (value[1:] != value[:-1])
     return row[new], value[new]
+
+
+def distinct_words(words: Words) -> tuple[Words, np.ndarray]:
+    """One word of each hash, with its bytes alone, and each word's index in them."""
+    _, first, index = np.unique(words.hash, return_index=True, return_inverse=True)
+    length = words.end[first] - words.start[first]
+    end = np.cumsum(length)
+    start = end - length
+    taken = np.repeat(words.start[first] - start, length) + np.arange(end[-1] if len(end) else 0)
+    return Words(words.data[taken], words.row[first], start, end, words.hash[first], start, len(first)), index
