@@ -29,6 +29,7 @@ from orderlake.llm.words import U64, Words, distinct_words, mix, slices, words_o
 TABLE_BITS = 16
 LONGEST_GRAM = 4
 SAMPLE_PER_LANGUAGE = 600
+SAMPLE_CHARS = 8_000
 UNKNOWN = "und"
 
 
@@ -112,7 +113,7 @@ def _passages(texts: list[str], labels: np.ndarray, rng: np.random.Generator) ->
     """Runs of 5 to 60 words of the texts in random order, and their labels."""
     runs, owner = [], []
     for text, label in zip(texts, labels):
-        words = text.split()[:2000]
+        words = text.split()
         at = 0
         while at < len(words):
             size = int(rng.integers(5, 60))
@@ -165,12 +166,12 @@ def fit(texts: list[str], labels: list[str], passes: int = 4, rate: float = 0.3)
 def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
     """A model from ``docs(text, lang)``.  It is fitted on at most
     ``per_language`` labelled texts of each language, those with the smallest
-    hashes, and on at most 2,000 words of each."""
+    hashes, and on the first ``SAMPLE_CHARS`` characters of each."""
     labelled = docs.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("order"))
     languages = [r.lang for r in labelled.select("lang").distinct().collect()]
     texts, labels = [], []
     for lang in sorted(languages):
-        first = labelled.where(F.col("lang") == lang).select(F.substring("text", 1, 40_000).alias("text"), "order")
+        first = labelled.where(F.col("lang") == lang).select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), "order")
         rows = first.orderBy("order", "text").limit(per_language).collect()
         texts += [r.text for r in rows]
         labels += [lang] * len(rows)

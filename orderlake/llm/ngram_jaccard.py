@@ -31,6 +31,7 @@ from orderlake.llm.words import U64, distinct_pairs, mix, shingles, slices, word
 from orderlake.operators.graph import connected_components
 
 BAND = 4  # sizes in [4^i, 4^(i+1)) share one partitioning of the hash domain
+SKETCH = 64  # bytes of a set's sketch: one of the smallest hash in each 64th of the hash domain
 PROFILE = "doc_id long, n_shingles long, node long, signatures array<long>"
 
 
@@ -112,23 +113,35 @@ def _set_reader(width: int):
         for batch in batches:
             for a, b in slices(batch.column(1)):
                 row, shingle, size, node = _sets(batch.column(1)[a:b], width)
+                bin_of = (shingle >> U64(58)).astype(np.int64)
+                least = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (bin_of[1:] != bin_of[:-1])][: len(row)])
+                sketch = np.zeros((b - a, SKETCH), np.int8)
+                sketch[row[least], bin_of[least]] = shingle[least].astype(np.uint8).view(np.int8)
+                sketches = pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1, dtype=np.int32) * SKETCH), pa.array(sketch.ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(node.view(np.int64)), _lists(row, shingle, b - a)], ["node", "shingles"]
+                    [pa.array(node.view(np.int64)), _lists(row, shingle, b - a), sketches], ["node", "shingles", "sketch"]
                 )
 
     return read
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets are similar enough."""
-    common = F.size(F.array_intersect("left_set", "right_set"))
-    union = F.size("left_set") + F.size("right_set") - common
-    return (
-        pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left_set")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right_set")), "b")
-        .where(100 * common >= percent * union)
-        .select("a", "b")
-    )
+    """The pairs ``(a, b)`` whose full sets are similar enough.
+
+    Sketches of similar sets agree in about ``percent`` of their bytes.  Pairs
+    that agree in less than half as many are dropped first: at 75 percent, a
+    similar pair falls that low less than once in a billion."""
+
+    def side(name: str, column: str) -> DataFrame:
+        return sets.select(F.col("node").alias(name), F.col(column).alias(f"{name}_{column}"))
+
+    agree = F.size(F.filter(F.zip_with("a_sketch", "b_sketch", lambda x, y: x == y), lambda same: same))
+    likely = pairs.join(side("a", "sketch"), "a").join(side("b", "sketch"), "b").where(200 * agree >= percent * SKETCH)
+    likely = stored(likely.select("a", "b"), "shingle-pairs")
+    common = F.size(F.array_intersect("a_shingles", "b_shingles"))
+    union = F.size("a_shingles") + F.size("b_shingles") - common
+    both = likely.join(side("a", "shingles"), "a").join(likely.join(side("b", "shingles"), "b"), ["a", "b"])
+    return both.where(100 * common >= percent * union).select("a", "b")
 
 
 def _relabel(labels: DataFrame | None, links: DataFrame) -> DataFrame:
@@ -163,12 +176,14 @@ def similar_documents(docs: DataFrame, percent: int = 75, width: int = 5, pivot_
     open_groups = stored(shared.withColumn("component", F.col("node")), "shingle-groups")
 
     needed = stored(open_groups.select("node").distinct().join(nodes, "node").select("doc_id"), "shingle-candidates")
-    sets = stored(docs.join(needed, "doc_id", "left_semi").mapInArrow(_set_reader(width), "node long, shingles array<long>").dropDuplicates(["node"]), "shingle-sets")
+    sets = stored(docs.join(needed, "doc_id", "left_semi").mapInArrow(_set_reader(width), "node long, shingles array<long>, sketch array<tinyint>").dropDuplicates(["node"]), "shingle-sets")
 
     labels = None
     for turn in range(pivot_rounds + 1):
         if turn < pivot_rounds:
-            pivot = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "size", "component")).over(group)
+            # First the same pivots for all groups, which gives few pairs; then others for each group.
+            order = F.xxhash64("node", "signature") if turn else F.xxhash64("node")
+            pivot = F.min(F.struct(order.alias("order"), "node", "size", "component")).over(group)
             pairs = open_groups.withColumn("pivot", pivot).select(
                 F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("a_component"),
                 F.col("pivot.node").alias("b"), F.col("pivot.size").alias("b_size"), F.col("pivot.component").alias("b_component"),
