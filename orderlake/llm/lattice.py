@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from orderlake.llm.words import _BYTE_VALUES, U64, _powers, mix
+from orderlake.llm.words import U64, mix, range_hashes, running_sums
 
 SPACE = np.frombuffer("▁".encode(), np.uint8)  # stands for the space before a word
 FILTER_BITS = 20
@@ -53,7 +53,7 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
     weights = -np.log(10 - scores) if scores.max() - scores.min() > 1000 else scores
     data = np.frombuffer(b"".join(texts), np.uint8)
     stop = np.cumsum([len(t) for t in texts])
-    keys = _hashes(data, np.r_[0, stop[:-1]], stop)
+    keys = range_hashes(data, np.r_[0, stop[:-1]], stop)
     # A one-byte character has a piece of its own and one as a byte; the first is used.
     order = np.lexsort((-weights, keys))
     order = order[np.r_[True, keys[order][1:] != keys[order][:-1]]]
@@ -65,10 +65,13 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
     return Vocabulary(keys[order], np.array(ids)[order], weights, end, max(map(len, texts)), known)
 
 
-def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    powers, inverse = _powers(len(data) + 1)
-    sums = np.r_[U64(0), np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], dtype=U64)]
-    return mix((sums[end] - sums[start]) * inverse[start])
+def piece_bytes(path: str | None = None) -> list[bytes]:
+    """The bytes that each id stands for; control ids stand for none."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=path or default_vocabulary())
+    pieces = ((i, model.id_to_piece(i)) for i in range(model.get_piece_size()))
+    return [bytes([int(p[1:-1], 16)]) if model.is_byte(i) else b"" if model.is_control(i) or model.is_unknown(i) else p.encode() for i, p in pieces]
 
 
 @dataclass(frozen=True)
@@ -87,15 +90,14 @@ def lattice(data: np.ndarray, start: np.ndarray, end: np.ndarray, words: Vocabul
     n = len(data)
     number = np.repeat(np.arange(len(start)), end - start)
     left = end[number] - np.arange(n)
-    powers, inverse = _powers(n + 1)
-    sums = np.r_[U64(0), np.cumsum(_BYTE_VALUES[data] * powers[:n], dtype=U64)]
+    sums, factors = running_sums(data)
     found = []
     at = np.arange(n)
     for size in range(1, words.longest + 1):
         at = at[left[at] >= size]
         if not len(at):
             break
-        key = mix((sums[at + size] - sums[at]) * inverse[at])
+        key = mix((sums[at + size] - sums[at]) * factors[at])
         likely = np.flatnonzero(words.filter[(key >> U64(64 - FILTER_BITS)).astype(np.int64)])
         piece = np.minimum(np.searchsorted(words.keys, key[likely]), len(words.keys) - 1)
         right = words.keys[piece] == key[likely]

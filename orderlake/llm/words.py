@@ -44,6 +44,20 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS["base"][:n], _POWERS["inverse"][:n]
 
 
+def running_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums before each byte, and factors that free a range from its place:
+    ``mix((sums[end] - sums[start]) * factors[start])`` depends on its bytes alone."""
+    powers, inverse = _powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, U64)
+    np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], dtype=U64, out=sums[1:])
+    return sums, inverse
+
+
+def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    sums, factors = running_sums(data)
+    return mix((sums[end] - sums[start]) * factors[start])
+
+
 @dataclass
 class Words:
     """Words of one slice of documents, in text order."""
@@ -94,10 +108,7 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
     stops[1:] = inside
     stops[1:n] &= ~inside[1:] | first[1:n]
     start, end = np.flatnonzero(begins), np.flatnonzero(stops)
-    powers, inverse = _powers(n + 1)
-    sums = np.zeros(n + 1, U64)
-    np.cumsum(_BYTE_VALUES[data] * powers[:n], dtype=U64, out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * inverse[start])
+    hashes = range_hashes(data, start, end)
     row = np.searchsorted(offsets[1:], start, side="right")
     return Words(data, row, start, end, hashes, offsets[:-1], len(texts))
 
