@@ -279,9 +279,12 @@ def secret_report(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame
     def written(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
+    def number(kind):
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
     return find_secrets(docs, rules).select(
         "doc_id",
-        *(F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in base),
+        *map(number, base),
         F.sha2(written(F.filter("spans", lambda s: s.kind.isin(base))), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"),
     )

@@ -119,8 +119,8 @@ def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     counts = words.counts()
     firsts = np.cumsum(counts) - counts
     total = np.zeros(len(words.hash), U64)
-    for k in range(width):
-        total[: len(total) - k or None] += words.hash[k:] * U64(pow(_BASE, k + 1, 2**64))
+    for k in range(min(width, len(total))):
+        total[: len(total) - k] += words.hash[k:] * U64(pow(_BASE, k + 1, 2**64))
     left = (firsts + counts)[words.row] - np.arange(len(words.row))
     full = left >= width
     short = np.flatnonzero((counts > 0) & (counts < width))
