@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(items: DataFrame, links: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(items: DataFrame, links: DataFrame) -> DataFrame:
     """``items(id)`` and ``links(id, key)`` -> ``(id, component)`` where the
     component is the smallest id in the item's connected group."""
     links = links.where(F.col("key").isNotNull()).select("id", "key").distinct().checkpoint()
     labels = items.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         key_label = links.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
         via_keys = links.join(key_label, "key").groupBy("id").agg(F.min("key_label").alias("via"))
         stepped = labels.join(via_keys, "id", "left").select(
@@ -34,8 +34,5 @@ def connected_components(items: DataFrame, links: DataFrame, max_rounds: int = 1
             F.col("label") != F.col("old")
         )
         labels = jumped
-        if changed.limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.withColumnRenamed("label", "component")
+        if changed.isEmpty():
+            return labels.withColumnRenamed("label", "component")

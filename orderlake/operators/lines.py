@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import SALES_TYPE
 from orderlake.operators.cleaning import type_products
-from orderlake.operators.joins import bounded_broadcast
 
 
 def product_catalogue(raw_products: DataFrame) -> DataFrame:
@@ -63,7 +62,7 @@ def sales_by(
         order_cols.append("product_id")
     cat = catalogue.select(F.col("id").cast("bigint").alias("product_id"), "price", *product_keys)
     if broadcast:
-        cat = bounded_broadcast(cat)
+        cat = cat
     joined = pre.join(cat, "product_id")
     out_keys = order_cols + [k for k in product_keys if k not in order_cols]
     return joined.groupBy(*out_keys).agg(

@@ -22,15 +22,13 @@ def ordinal_positions(
     order_by: Sequence["Column | str"],
     name: str = "position",
     partitions: int | None = None,
-    stable_input: bool = False,
 ) -> DataFrame:
     """Add ``name``: the 0-based position of each row when sorted by
     ``order_by``, which must be a total order (add a unique tie-breaker).
 
     The numbered rows feed two branches (partition sizes and the rows
-    themselves), which must agree on the range partitioning.  Unless the
-    input is already stable (read from files or a checkpoint), the numbered
-    rows are checkpointed to the cluster's checkpoint folder first.
+    themselves), which must agree on the range partitioning, so they are
+    checkpointed to the cluster's checkpoint folder first.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -40,9 +38,7 @@ def ordinal_positions(
         .sortWithinPartitions(*order_by)
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    if not stable_input:
-        numbered = numbered.checkpoint()
-    numbered = numbered.select(
+    numbered = numbered.checkpoint().select(
         *cols,
         F.shiftright("_mid", _LOCAL_BITS).alias("_part"),
         F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1).alias("_local"),
@@ -62,7 +58,6 @@ def positions_within(
     order_by: Sequence["Column | str"],
     name: str = "position",
     partitions: int | None = None,
-    stable_input: bool = False,
 ) -> DataFrame:
     """Add ``name``: the 0-based position of each row inside its ``keys``
     group when sorted by ``order_by`` (a total order within the group).
@@ -82,9 +77,7 @@ def positions_within(
         .sortWithinPartitions(*sort_cols)
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    if not stable_input:
-        numbered = numbered.checkpoint()
-    numbered = numbered.select(
+    numbered = numbered.checkpoint().select(
         *cols,
         F.shiftright("_mid", _LOCAL_BITS).alias("_part"),
         F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1).alias("_local"),

@@ -22,7 +22,6 @@ from orderlake.functions import (
 )
 from orderlake.operators import contracts
 from orderlake.operators.cleaning import clean_customers, stage_orders_frame, stage_products_frame
-from orderlake.operators.joins import bounded_broadcast
 from orderlake.plans import inputs
 from orderlake.plans.inputs import CATALOGUE_SQL, CURRENT_ORDERS_SQL, LINE_CTES, MDY_SQL, PRODUCT_ID_SQL
 from orderlake.sources.files import read_staged, write_parquet
@@ -130,7 +129,7 @@ def load_timestamp(spark: SparkSession, source_dir: str, run_ts: dt.datetime | N
 
 def join_left(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every current order with its customer's country (NULL when none)."""
-    people = bounded_broadcast(inputs.customers(spark, source_dir).select(F.col("id").alias("customer_id"), "country"))
+    people = inputs.customers(spark, source_dir).select(F.col("id").alias("customer_id"), "country")
     return inputs.current(spark, source_dir).select("id", "customer_id").join(people, "customer_id", "left").select(
         "id", "customer_id", "country"
     )
@@ -139,7 +138,7 @@ def join_left(spark: SparkSession, source_dir: str) -> DataFrame:
 def join_inner_cast_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current orders matched to catalogue rows by the integer value of the
     catalogue's text key; unmatched orders drop out."""
-    cat = bounded_broadcast(
+    cat = (
         inputs.catalogue(spark, source_dir).select(F.col("id").cast("bigint").alias("product_id"), "category", "price")
     )
     return inputs.current(spark, source_dir).select("id", "product_id").join(cat, "product_id").select(
@@ -194,9 +193,10 @@ def format_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cast_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    """ISO date text (as the serving tables stored it) back to dates."""
+    """ISO date text (as the serving tables stored it) back to dates; text that
+    is not a date fails."""
     iso = F.date_format(parse_mdy("order_date"), "yyyy-MM-dd")
-    return _raw(spark, source_dir).orders().select("id", iso.try_cast("date").alias("order_date"))
+    return _raw(spark, source_dir).orders().select("id", iso.cast("date").alias("order_date"))
 
 
 def extract_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -259,14 +259,14 @@ def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keys held by more than one row: customer ids, integer product ids and
+    """Keys that are NULL or held by more than one row: customer ids, integer product ids and
     landed order ids (before versions are reduced)."""
     raw = _raw(spark, source_dir)
 
     def repeated(df: DataFrame, key, table: str) -> DataFrame:
         return (
             df.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("rows"))
-            .where(F.col("rows") > 1)
+            .where((F.col("rows") > 1) | F.col("key").isNull())
             .select(F.lit(table).alias("table_name"), F.col("key").cast("string").alias("key"), "rows")
         )
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import SALES_TYPE, card_digits, card_last4
 from orderlake.operators.cleaning import clean_orders, stage_orders_frame
-from orderlake.operators.joins import bounded_broadcast
 from orderlake.operators.ranking import positions_within
 from orderlake.operators.versions import current_orders, distinct_arrivals, latest_per_key
 from orderlake.plans import inputs
@@ -64,10 +63,10 @@ def order_facts_wide(orders: DataFrame, catalogue: DataFrame, customers: DataFra
     """Current orders with their product rows (one row per matching row,
     once with NULLs when none matches), customer country and gender, and the
     line's exact sales amount."""
-    cat = bounded_broadcast(
+    cat = (
         catalogue.select(F.col("id").cast("bigint").alias("product_id"), "category", "sub_category", "price")
     )
-    people = bounded_broadcast(customers.select(F.col("id").alias("customer_id"), "country", "gender"))
+    people = customers.select(F.col("id").alias("customer_id"), "country", "gender")
     return (
         orders.join(cat, "product_id", "left")
         .join(people, "customer_id", "left")
@@ -206,15 +205,15 @@ def merge_orders(spark: SparkSession, raw_batch: DataFrame, path: str, width: in
 def stage_arrival_window(
     raw_orders: DataFrame, lake: Lake, start: dt.datetime, end: dt.datetime, run_ts: dt.datetime
 ) -> DataFrame:
-    """Stage the records that landed in [start, end), late rows included, by
-    appending them to the staged orders folder; then record ``end`` as the
+    """Stage the records that landed in [start, end), late rows included, in a
+    partition of the staged orders that a retry of the window replaces; then record ``end`` as the
     next window's start.  Returns the window's staged rows."""
     spark = raw_orders.sparkSession
     window = raw_orders.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
     out_dir = f"{lake.state('arrival_windows')}/{start.strftime('%Y%m%dT%H%M%S')}"
     write_parquet(stage_orders_frame(window, run_ts), out_dir)
     staged = spark.read.parquet(out_dir)
-    write_parquet(staged, lake.staged("orders"), mode="append")
+    write_parquet(staged, f"{lake.staged('orders')}/arrival_window={start.strftime('%Y%m%dT%H%M%S')}")
     spark.createDataFrame([(end,)], "next_start timestamp").write.mode("overwrite").json(lake.state("next_start"))
     return staged.select(
         "id", "customer_id", "credit_card", "order_date", "delivery_date", "cash_or_card", "is_delivered",

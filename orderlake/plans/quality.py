@@ -10,7 +10,6 @@ from pyspark.sql.types import StringType, StructType
 
 from orderlake.functions import mdy_is_valid, parse_mdy, utc_date
 from orderlake.operators import contracts
-from orderlake.operators.joins import bounded_broadcast
 from orderlake.operators.versions import distinct_arrivals
 from orderlake.plans import inputs
 from orderlake.plans.inputs import CATALOGUE_SQL, CURRENT_ORDERS_SQL, MDY_SQL, PRODUCT_ID_SQL
@@ -145,7 +144,7 @@ def orphan_orders(orders: DataFrame, customers: DataFrame, catalogue: DataFrame)
     ).withColumn("customer_unknown", F.lit(True))
     product_ids = catalogue.where(F.col("id").isNotNull()).select(F.col("id").cast("bigint").alias("product_id")).distinct()
     used_products = orders.where(F.col("product_id").isNotNull()).select("product_id").distinct()
-    unknown_products = used_products.join(bounded_broadcast(product_ids), "product_id", "left_anti").withColumn(
+    unknown_products = used_products.join(product_ids, "product_id", "left_anti").withColumn(
         "product_unknown", F.lit(True)
     )
     tagged = (

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import SALES_TYPE, parse_mdy
-from orderlake.operators.joins import bounded_broadcast
 from orderlake.operators.lines import sales_by
 from orderlake.plans import inputs
 from orderlake.plans.inputs import CATALOGUE_SQL, CURRENT_ORDERS_SQL, LINE_CTES, MDY_SQL
@@ -30,7 +29,7 @@ def _month():
 def _with_customer(per_customer: DataFrame, customers: DataFrame, *cols: str) -> DataFrame:
     """Attach customer columns to rows keyed by ``customer_id`` (left join;
     unknown or NULL ids get NULLs)."""
-    people = bounded_broadcast(customers.select(F.col("id").alias("customer_id"), *cols))
+    people = customers.select(F.col("id").alias("customer_id"), *cols)
     return per_customer.join(people, "customer_id", "left")
 
 
@@ -67,7 +66,7 @@ def top_products_by_sales_per_year(orders: DataFrame, catalogue: DataFrame, top:
     names = catalogue.groupBy(F.col("id").cast("bigint").alias("product_id")).agg(
         F.min("product").alias("product"), F.min("category").alias("category")
     )
-    return ranked.join(bounded_broadcast(names), "product_id", "left").select(
+    return ranked.join(names, "product_id", "left").select(
         "year", "rank", "product_id", "product", "category", "orders", "sales"
     )
 
@@ -266,7 +265,7 @@ def line_value_quantiles_by_category(
         .groupBy("product_id", "quantity_product")
         .agg(F.count(F.lit(1)).alias("w"))
     )
-    cat = bounded_broadcast(catalogue.select(F.col("id").cast("bigint").alias("product_id"), "category", "price"))
+    cat = catalogue.select(F.col("id").cast("bigint").alias("product_id"), "category", "price")
     values = (
         pre.join(cat, "product_id")
         .where(F.col("price").isNotNull())
@@ -299,7 +298,7 @@ def delivery_lead_time_by_category(orders: DataFrame, catalogue: DataFrame) -> D
         .groupBy("product_id", lead)
         .agg(F.count(F.lit(1)).alias("w"))
     )
-    cat = bounded_broadcast(catalogue.select(F.col("id").cast("bigint").alias("product_id"), "category"))
+    cat = catalogue.select(F.col("id").cast("bigint").alias("product_id"), "category")
     leads = pre.join(cat, "product_id").groupBy("category", "lead").agg(F.sum("w").alias("w"))
     return leads.groupBy("category").agg(
         F.sum("w").alias("deliveries"),

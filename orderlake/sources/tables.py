@@ -26,22 +26,20 @@ def append_table(df: DataFrame, name: str, location: str | None = None) -> None:
     """Append by column name to a catalog table, creating it (at
     ``location`` when given) if it does not exist."""
     if _exists(df, name):
-        df.write.mode("append").insertInto(name)
+        # insertInto goes by position, so the columns take the table's order first
+        df.select(*df.sparkSession.table(name).columns).write.insertInto(name)
     else:
         _create(df, name, location)
 
 
 def replace_table(df: DataFrame, name: str, location: str | None = None) -> None:
-    """Replace a catalog table's contents (schema kept when it exists),
-    creating it (at ``location`` when given) if it does not exist."""
-    if _exists(df, name):
-        df.write.insertInto(name, overwrite=True)
-    else:
-        _create(df, name, location)
+    """Replace a catalog table and its schema (at ``location`` when given),
+    creating it if it does not exist.  ``df`` must not read the table itself."""
+    _create(df, name, location, "overwrite")
 
 
-def _create(df: DataFrame, name: str, location: str | None) -> None:
-    writer = df.write.format("parquet")
+def _create(df: DataFrame, name: str, location: str | None, mode: str = "errorifexists") -> None:
+    writer = df.write.mode(mode).format("parquet")
     if location:
         writer = writer.option("path", location)
     writer.saveAsTable(name)

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions import SALES_TYPE
-from orderlake.operators.joins import bounded_broadcast
 from orderlake.operators.versions import current_orders
 from orderlake.sources.files import is_missing_path
 from orderlake.plans.orders import CURRENT_COLUMNS, merge_orders, stored_rows_for
@@ -48,7 +47,7 @@ def orders_by_country_report(customers: DataFrame) -> AdditiveReport:
     def contribution(rows: DataFrame) -> DataFrame:
         per_customer = rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
         return (
-            per_customer.join(bounded_broadcast(people), "customer_id", "left")
+            per_customer.join(people, "customer_id", "left")
             .groupBy("country")
             .agg(F.sum("orders").alias("orders"))
         )
@@ -73,7 +72,7 @@ def category_sales_report(catalogue: DataFrame) -> AdditiveReport:
                 F.count("quantity_product").alias("n_q"),
             )
         )
-        lines = per_product.join(bounded_broadcast(cat), "product_id")
+        lines = per_product.join(cat, "product_id")
         return lines.groupBy("year", "category").agg(
             F.sum("n").alias("quantity"),
             F.coalesce(F.sum(F.col("price") * F.col("units")), F.lit(0)).cast(SALES_TYPE).alias("sales_sum"),

@@ -5,14 +5,13 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake import schemas
 from orderlake.functions import SALES_TYPE, parse_mdy, utc_date
 from orderlake.operators.cleaning import order_fields
-from orderlake.operators.joins import bounded_broadcast
 from orderlake.operators.lines import product_catalogue
 from orderlake.streaming.incremental import (
     AdditiveReport,
@@ -98,28 +97,41 @@ def late_order_alerts_stream(
     return _file_sink(alerts, paths, available_now)
 
 
+def _misdated() -> Column:
+    """Whether an order is dated after the day it arrived."""
+    return F.coalesce(parse_mdy("order_date") > utc_date("received_at"), F.lit(False))
+
+
+def misdated_orders_stream(records: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
+    """Keeps the orders that daily sales leave out for their date."""
+    found = records.where(_misdated()).select("id", "received_at", "order_date", "customer_id", "product")
+    return _file_sink(found, paths, available_now)
+
+
 def daily_sales_watermarked_stream(
     records: DataFrame, catalogue: DataFrame, paths: StreamPaths, lateness: str = "3 days", available_now: bool = True
 ) -> StreamingQuery:
     """Daily sales by order day.  A day is closed and emitted once the
     watermark (latest order day seen minus ``lateness``) passes it; records
-    for a closed day are dropped.  Repeats within the watermark count once."""
-    cat = bounded_broadcast(catalogue.select(F.col("id").cast("bigint").alias("product_id"), "price"))
+    for a closed day are dropped.  Each order id counts once.  Orders dated after
+    their own arrival would close days too early: they take no part here and
+    are kept by ``misdated_orders_stream``.  Days are UTC days."""
+    cat = catalogue.select(F.col("id").cast("bigint").alias("product_id"), "price")
     lines = (
         records.select(
-            "id", "received_at", F.to_timestamp(parse_mdy("order_date")).alias("order_ts"),
+            "id", F.timestamp_seconds(F.unix_date(parse_mdy("order_date")) * 86400).alias("order_ts"), _misdated().alias("misdated"),
             F.col("product.product_id").alias("product_id"), F.col("product.quantity").alias("quantity_product"),
         )
-        .where(F.col("order_ts").isNotNull())
+        .where(F.col("order_ts").isNotNull() & ~F.col("misdated"))
         .withWatermark("order_ts", lateness)
-        .dropDuplicatesWithinWatermark(["id", "received_at"])
+        .dropDuplicatesWithinWatermark(["id"])
         .join(cat, "product_id")
     )
     daily = lines.groupBy(F.window("order_ts", "1 day")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum(F.col("price") * F.col("quantity_product")).cast(SALES_TYPE).alias("sales"),
     )
-    out = daily.select(F.to_date(F.col("window.start")).alias("day"), "orders", "sales")
+    out = daily.select(F.date_from_unix_date(F.expr("cast(unix_seconds(window.start) div 86400 as int)")).alias("day"), "orders", "sales")
     return _file_sink(out, paths, available_now)
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.graph import connected_components
-from orderlake.operators.joins import bounded_broadcast
 from orderlake.operators.ranking import ordinal_positions, positions_within
 from orderlake.operators.versions import latest_per_key
 from tests.test_plans import plan_text
@@ -45,16 +44,3 @@ def test_latest_per_key_keeps_latest_of_hot_key(spark):
     df = spark.createDataFrame(rows, "id int, t int, v string").repartition(7)
     got = {r.id: r.v for r in latest_per_key(df, ["id"], "t").collect()}
     assert got == {1: "v4999", 2: "b"}
-
-
-def test_bounded_broadcast_only_below_the_bound(spark):
-    small = spark.range(10)
-    big = spark.range(100)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan_small = plan_text(spark.range(1000).join(bounded_broadcast(small, 50), "id"))
-        plan_big = plan_text(spark.range(1000).join(bounded_broadcast(big, 50), "id"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in plan_small
-    assert "BroadcastHashJoin" not in plan_big
