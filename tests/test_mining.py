@@ -14,20 +14,19 @@ from tests.conftest import data_dir
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("heavy", [(200, 16), (3, 5), (1, 2)])
-def test_pairs_equal_brute_force(spark, folder, heavy):
+@pytest.mark.parametrize("block", [100, 7, 1])
+def test_pairs_equal_brute_force(spark, folder, block):
     path = data_dir(folder)
-    got = mining.co_bought_pairs(inputs.current(spark, path), heavy_degree=heavy[0], max_heavy=heavy[1])
-    assert_same(got, duck(path), mining.PRODUCT_PAIRS_CO_BOUGHT_SQL)
+    assert_same(mining.co_bought_pairs(inputs.current(spark, path), block=block), duck(path), mining.PRODUCT_PAIRS_CO_BOUGHT_SQL)
 
 
-def test_pairs_supported_only_by_heavy_baskets(spark):
-    # made-up orders: three big baskets share products 1-4; light baskets share nothing
-    rows = [(i * 100 + p, c, p) for i, c in enumerate([1, 2, 3]) for p in range(1, 5)]
+def test_pairs_of_large_baskets(spark):
+    # made-up orders: three big baskets share products 1-9; the other baskets share nothing
+    rows = [(i * 100 + p, c, p) for i, c in enumerate([1, 2, 3]) for p in range(1, 10)]
     rows += [(900 + i, 10 + i, 50 + i) for i in range(5)]
     orders = spark.createDataFrame(rows, "id bigint, customer_id bigint, product_id bigint")
-    got = {(r.product_a, r.product_b): r.customers for r in mining.co_bought_pairs(orders, 3, 2, 5).collect()}
-    assert got == {(a, b): 3 for a in range(1, 5) for b in range(a + 1, 5)}
+    got = {(r.product_a, r.product_b): r.customers for r in mining.co_bought_pairs(orders, 3, block=2).collect()}
+    assert got == {(a, b): 3 for a in range(1, 10) for b in range(a + 1, 10)}
 
 
 def test_segments_cover_every_customer_once(spark):
@@ -56,9 +55,19 @@ def test_propensity_beats_chance_on_held_out_customers(spark):
 def test_recommendations_exclude_bought_products(spark):
     path = data_dir("odd")
     cur = inputs.current(spark, path)
-    recs = mining.recommend_products(cur, k=5, light_basket=3)
+    recs = mining.recommend_products(cur, k=5)
     bought = mining.purchases(cur)
     assert recs.join(bought, ["customer_id", "product_id"]).count() == 0
     per = recs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("top"))
     assert per.where("n > 5 OR n != top").count() == 0
     assert recs.select("customer_id", "rank").distinct().count() == recs.count()
+
+
+def test_recommendations_follow_taste_and_keep_long_ids(spark):
+    # made-up orders: two groups of customers, each buying five of its own six products
+    far = 5_000_000_000
+    rows = [(far + c, far + 10 * (c % 2) + p) for c in range(24) for p in range(6) if p != c // 2 % 6]
+    orders = spark.createDataFrame(rows, "customer_id bigint, product_id bigint")
+    top = mining.recommend_products(orders, k=1, rank=4).collect()
+    assert {(r.customer_id, r.product_id) for r in top} == {(far + c, far + 10 * (c % 2) + c // 2 % 6) for c in range(24)}
+    assert mining.recommend_products(orders.limit(0)).count() == 0
