@@ -6,11 +6,11 @@
     raw products  --type id/price, stamp--> staged Parquet --check--replace--> products
     raw orders    --flatten, flags, dates--> staged Parquet --latest, check--replace--> orders
 
-All sources are read and parsed, and both staged folders written, before any
-serving table changes; a failing parse raises inside the Spark job, so a
-failed stage commits no files.  Staged folders are fully replaced on every
-run and customers are appended only for ids not yet stored, so rerunning an
-interrupted load ends with the same tables as one clean run.
+The load writes all three serving tables to new folders and then switches to
+them in one step, so a load that stops anywhere leaves the published tables as
+they were.  Staged folders are fully replaced on every run and customers are
+added only for ids not yet stored, so rerunning an interrupted load ends with
+the same tables as one clean run.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from orderlake.operators.versions import latest_per_key
 from orderlake.schemas import SERVING_CONTRACTS, TableContract
 from orderlake.sources.files import read_parquet_or_none, read_staged, write_counted, write_parquet
 from orderlake.sources.raw import RawTables, read_checked, table_path
-from orderlake.workspace import Lake, new_run_dir, run_timestamp
+from orderlake.workspace import Lake, current_release, new_release, new_run_dir, publish_release, run_timestamp
 from orderlake.plans.inputs import MDY_SQL, PRODUCT_ID_SQL
 
 
@@ -128,11 +128,9 @@ def load_customers_counted(
     lake: Lake,
     run_ts: dt.datetime,
     on_conflict: str = "skip",
-    birthdays_checked: bool = False,
 ) -> Appended:
     spark = raw_customers.sparkSession
-    if not birthdays_checked:
-        check_birthdays(raw_customers)
+    check_birthdays(raw_customers)
     batch = new_customers(raw_customers, lake, run_ts, on_conflict)
     batch_dir = f"{lake.state('customer_batches')}/{run_ts.strftime('%Y%m%dT%H%M%S')}"
     appended = write_counted(batch, batch_dir)
@@ -203,12 +201,6 @@ def tag_products(staged: DataFrame) -> DataFrame:
     return rows.withColumn("rules", contracts.broken_rules(contracts.staged_product_rules())).drop("_rows_per_id")
 
 
-def product_split(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    tagged = tag_products(staged)
-    broken = F.size("rules") > 0
-    return tagged.where(~broken).select(*schemas.PRODUCT_COLUMNS), tagged.where(broken)
-
-
 def publish_products(spark: SparkSession, lake: Lake) -> Published:
     """Check every staged product row against the products contract and
     replace the serving table with the passing rows; the rest go to the
@@ -236,15 +228,6 @@ def tag_orders(staged: DataFrame) -> DataFrame:
     return current.withColumn("rules", contracts.broken_rules(contracts.order_rules()))
 
 
-def order_split(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    tagged = tag_orders(staged)
-    broken = F.size("rules") > 0
-    return (
-        tagged.where(~broken).select(*schemas.SERVING_ORDER_COLUMNS),
-        tagged.where(broken).select(*ORDER_QUARANTINE_COLUMNS),
-    )
-
-
 def publish_orders(spark: SparkSession, lake: Lake) -> Published:
     """Keep each staged order's latest version, check it against the orders
     contract and replace the serving table; breaking rows are quarantined
@@ -274,16 +257,24 @@ class LoadSources:
 def run_load(sources: LoadSources, lake: Lake, run_ts: dt.datetime) -> DataFrame:
     """Run the whole load with one timestamp; returns rows read, published
     and quarantined per serving table.  Counts come from the written files'
-    metadata, not from extra passes over the data."""
+    metadata, not from extra passes over the data.
+
+    The new tables become current together, as the last step; read them
+    through :func:`orderlake.workspace.current_release`."""
     spark = sources.orders.sparkSession
     check_birthdays(sources.customers)
+    before, release = current_release(spark, lake), new_release(lake)
     staged_products = stage_products_counted(sources.products, lake, run_ts)
     staged_orders = stage_orders_counted(sources.orders, lake, run_ts)
-    products = publish_products(spark, lake)
-    orders = publish_orders(spark, lake)
-    customers = load_customers_counted(sources.customers, lake, run_ts, birthdays_checked=True)
+    products = publish_products(spark, release)
+    orders = publish_orders(spark, release)
+    added = write_counted(new_customers(sources.customers, before, run_ts), release.serving("customers"))
+    stored = read_parquet_or_none(spark, before.serving("customers"))
+    if stored is not None:
+        write_parquet(stored, release.serving("customers"), mode="append")
+    publish_release(spark, release)
     counts = [
-        ("customers", customers.read, customers.appended, 0),
+        ("customers", sources.customers.count(), added, 0),
         ("products", staged_products.written, products.published, products.quarantined),
         ("orders", staged_orders.written, orders.published, orders.quarantined),
     ]
@@ -417,7 +408,7 @@ def quarantine_summary_job(spark: SparkSession, source_dir: str, run_ts: dt.date
     """Run the load, then summarise what its contract checks set aside."""
     lake = Lake.fresh(spark, "quarantine_summary")
     run_load(sources_from(spark, source_dir), lake, run_timestamp(run_ts))
-    return quarantine_summary(spark, lake)
+    return quarantine_summary(spark, current_release(spark, lake))
 
 
 def serving_category_sales_by_year_job(
@@ -430,8 +421,9 @@ def serving_category_sales_by_year_job(
 
     lake = Lake.fresh(spark, "serving_report")
     run_load(sources_from(spark, source_dir), lake, run_timestamp(run_ts))
-    orders = spark.read.parquet(lake.serving("orders"))
-    products = spark.read.parquet(lake.serving("products"))
+    published = current_release(spark, lake)
+    orders = spark.read.parquet(published.serving("orders"))
+    products = spark.read.parquet(published.serving("products"))
     return category_sales_by_year(orders, products)
 
 

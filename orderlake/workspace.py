@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from orderlake.sources.files import read_parquet_or_none
 
 
 class WorkspaceError(RuntimeError):
@@ -66,22 +69,53 @@ def run_timestamp(value: datetime | str | None = None) -> datetime:
 @dataclass(frozen=True)
 class Lake:
     """Folder layout of one deployment: staged files, serving tables and
-    quarantined rows, all below one root URI (any Hadoop file system)."""
+    quarantined rows, all below one root URI (any Hadoop file system).
+
+    With a ``release``, serving and quarantined rows are those of one load."""
 
     root: str
+    release: str = ""
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str) -> Lake:
         return cls(new_run_dir(spark, name))
 
+    @property
+    def _published(self) -> str:
+        return f"{self.root}/releases/{self.release}" if self.release else self.root
+
     def staged(self, table: str) -> str:
         return f"{self.root}/transformed_data/{table}"
 
     def serving(self, table: str) -> str:
-        return f"{self.root}/serving/{table}"
+        return f"{self._published}/serving/{table}"
 
     def quarantine(self, table: str) -> str:
-        return f"{self.root}/quarantine/{table}"
+        return f"{self._published}/quarantine/{table}"
 
     def state(self, name: str) -> str:
         return f"{self.root}/_state/{name}"
+
+
+RELEASES = "number long, release string"
+
+
+def current_release(spark: SparkSession, lake: Lake) -> Lake:
+    """The lake with the release that was published last; without one, the
+    tables right below the lake's root."""
+    published = read_parquet_or_none(spark, lake.state("releases"))
+    last = None if published is None else published.orderBy(F.desc("number")).first()
+    return replace(lake, release=last.release if last else "")
+
+
+def new_release(lake: Lake) -> Lake:
+    """Fresh folders for the tables of one load, which no reader sees yet."""
+    return replace(lake, release=uuid.uuid4().hex)
+
+
+def publish_release(spark: SparkSession, lake: Lake) -> None:
+    """Make the lake's release the current one by appending one row, in one
+    file, to the list of releases.  One load at a time may publish."""
+    published = read_parquet_or_none(spark, lake.state("releases"))
+    number = 0 if published is None else published.count()
+    spark.createDataFrame([(number, lake.release)], RELEASES).coalesce(1).write.mode("append").parquet(lake.state("releases"))

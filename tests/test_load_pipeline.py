@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderlake import schemas
 from orderlake.plans import pipeline
 from orderlake.sources.files import EmptyInputError, read_staged
-from orderlake.workspace import Lake
+from orderlake.workspace import Lake, current_release
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
@@ -94,8 +94,9 @@ def test_staged_folder_reads_every_part_and_empty_folder_fails(spark, scratch):
 def test_one_run_stamps_one_time_in_every_table(spark):
     lake = Lake.fresh(spark, "test_stamp")
     pipeline.run_load(pipeline.sources_from(spark, data_dir("sf0.001")), lake, T)
+    published = current_release(spark, lake)
     for table in ("customers", "products", "orders"):
-        stamps = spark.read.parquet(lake.serving(table)).select("load_date").distinct().collect()
+        stamps = spark.read.parquet(published.serving(table)).select("load_date").distinct().collect()
         assert [r.load_date for r in stamps] == [T.replace(tzinfo=None)]
 
 
@@ -145,3 +146,32 @@ def test_append_conflict_modes(spark):
     assert spark.read.parquet(lake.serving("customers")).count() == n
     pipeline.load_customers(raw, lake, T, on_conflict="append")
     assert spark.read.parquet(lake.serving("customers")).count() == 2 * n
+
+
+def _published(spark, lake):
+    now = current_release(spark, lake)
+    return {t: sorted(map(repr, spark.read.parquet(now.serving(t)).collect())) for t in ("customers", "products", "orders")}
+
+
+@pytest.mark.parametrize("step", ["stage_orders_counted", "publish_products", "publish_orders", "new_customers", "publish_release"])
+def test_a_stopped_load_changes_no_published_table(spark, monkeypatch, step):
+    full = pipeline.sources_from(spark, data_dir("sf0.001"))
+    half = pipeline.LoadSources(*(df.where("id % 2 = 0") for df in (full.orders, full.products, full.customers)))
+    lake, later = Lake.fresh(spark, "test_stopped"), T + dt.timedelta(days=1)
+    pipeline.run_load(half, lake, T)
+    before = _published(spark, lake)
+
+    def stop(*args, **kwargs):
+        raise InterruptedError(step)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(pipeline, step, stop)
+        with pytest.raises(InterruptedError):
+            pipeline.run_load(full, lake, later)
+    assert _published(spark, lake) == before
+    pipeline.run_load(full, lake, later)
+
+    clean = Lake.fresh(spark, "test_clean")
+    pipeline.run_load(half, clean, T)
+    pipeline.run_load(full, clean, later)
+    assert _published(spark, lake) == _published(spark, clean)
