@@ -217,9 +217,8 @@ def cast_decimal(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def line_amount_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """price x quantity per order line, exact."""
-    return join_inner_cast_key(spark, source_dir).join(
-        inputs.current(spark, source_dir).select("id", "quantity_product"), "id"
-    ).select("id", "product_id", "price", "quantity_product", line_amount("price", "quantity_product").alias("amount"))
+    cat = inputs.catalogue(spark, source_dir).select(F.col("id").cast("bigint").alias("product_id"), "price")
+    return inputs.current(spark, source_dir).select("id", "product_id", "quantity_product").join(cat, "product_id").select("id", "product_id", "price", "quantity_product", line_amount("price", "quantity_product").alias("amount"))
 
 
 # -- contract checks ---------------------------------------------------------------------------

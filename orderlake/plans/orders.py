@@ -54,7 +54,8 @@ def with_order_month(orders: DataFrame) -> DataFrame:
 def write_orders_by_month(orders: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` with the orders as Parquet partitioned by order year
     and month (NULL dates in one NULL partition); reads prune on both."""
-    write_parquet(with_order_month(orders), path, partition_by=("order_year", "order_month"))
+    by_month = with_order_month(orders).hint("rebalance", "order_year", "order_month")
+    write_parquet(by_month, path, partition_by=("order_year", "order_month"))
     spark = orders.sparkSession
     return spark.read.parquet(path).select(*CURRENT_COLUMNS, F.col("order_year").cast("int"), F.col("order_month").cast("int"))
 
@@ -151,7 +152,8 @@ def _bucketed(df: DataFrame, width: int) -> DataFrame:
 
 def write_current_table(orders: DataFrame, path: str, width: int = BUCKET_WIDTH) -> None:
     """Store current orders partitioned by id range bucket."""
-    write_parquet(_bucketed(orders.select(*CURRENT_COLUMNS), width), path, partition_by=("bucket",))
+    bucketed = _bucketed(orders.select(*CURRENT_COLUMNS), width)
+    write_parquet(bucketed.hint("rebalance", "bucket"), path, partition_by=("bucket",))
 
 
 def _touched(bucketed: DataFrame) -> list[int]:
@@ -190,7 +192,8 @@ def merge_orders(spark: SparkSession, raw_batch: DataFrame, path: str, width: in
         merged = latest_per_key(affected.unionByName(batch), ["id"], "received_at")
     merged = merged.checkpoint()
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", "bucket")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .partitionBy("bucket")

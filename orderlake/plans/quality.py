@@ -55,7 +55,8 @@ def _profile_value(df: DataFrame, name: str):
 def column_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """NULL count, empty-text count and exact distinct count of every
     top-level column.  Each table is unpivoted to (column, value) once and
-    aggregated per distinct value map-side, then per column."""
+    aggregated per distinct value map-side, then per column.  The columns of
+    an empty table count zero rows."""
     parts = []
     for table, df in tables.items():
         cells = F.explode(
@@ -76,6 +77,10 @@ def column_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
             .groupBy("column_name", "value", "is_text")
             .agg(F.count(F.lit(1)).alias("n"))
         )
+        names = [(name, None, isinstance(df.schema[name].dataType, StringType), 0) for name in df.columns]
+        per_value = per_value.unionByName(
+            df.sparkSession.createDataFrame(names, "column_name string, value string, is_text boolean, n bigint")
+        )
         parts.append(
             per_value.groupBy("column_name")
             .agg(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake import schemas
-from orderlake.plans import blocks
+from orderlake.plans import blocks, quality
 from orderlake.plans.pipeline import stage_orders_frame
 from orderlake.sources.files import read_order_documents, read_product_export
 from tests.compare import assert_same, duck
@@ -104,3 +104,9 @@ def test_declared_schema_reads_card_numbers_as_text(spark, scratch):
     assert row.credit_card == "4000000000000001"
     assert [f.name for f in schemas.ORDER_DOCUMENT.fields] == [
         "id", "customer_id", "credit_card", "order_date", "delivery_date", "product"]
+
+
+def test_columns_of_an_empty_table_are_profiled(spark):
+    empty = spark.createDataFrame([], "id bigint, name string")
+    rows = {tuple(r) for r in quality.column_null_profile({"people": empty}).collect()}
+    assert rows == {("people", "id", 0, 0, 0, 0), ("people", "name", 0, 0, 0, 0)}

@@ -49,6 +49,17 @@ def test_merge_equals_latest_version_for_any_cut(spark, raw, cut):
     same(again, expected)
 
 
+def test_partitions_are_not_cut_into_a_file_per_task(spark, raw):
+    path = f"{new_run_dir(spark, 'test_files')}/orders"
+    current = current_orders(raw).repartition(8)
+    orders.write_current_table(current, f"{path}/current", width=2000)
+    orders.merge_orders(spark, raw, f"{path}/current", width=2000)
+    orders.write_orders_by_month(current, f"{path}/months")
+    for table, keys in (("current", ["bucket"]), ("months", ["order_year", "order_month"])):
+        files = spark.read.parquet(f"{path}/{table}").select(*keys, F.input_file_name().alias("file")).distinct()
+        assert files.groupBy(*keys).count().where("count > 1").isEmpty()
+
+
 def test_late_older_record_never_overwrites_newer(spark, raw):
     path = f"{new_run_dir(spark, 'test_merge_late')}/orders"
     orders.write_current_table(current_orders(raw), path)
