@@ -8,11 +8,14 @@ reaches the threshold; linked documents form components.  The join is exact:
    that differ in at most d shingles differ in at most d parts, so when each set
    gives its d + 1 best parts, in an order that depends on the parts' content
    alone, similar sets share at least one signature.
-2. Sets that share a signature form a group.  A group's members are compared
-   with one pivot at a time, which joins large families of copies without
-   listing their pairs.  What still lies in different components of a group is
-   then compared pair by pair.
-3. Every candidate pair is verified on the full shingle sets.
+2. Sets that share a signature form a group, and each group has a pivot.  All
+   members are first compared with their pivots alone, which joins large
+   families of copies at a cost in proportion to their size.
+3. Groups with one pivot form a family.  Members that are not yet joined to the
+   pivot are compared with the whole family, in blocks: a task holds the full
+   sets of two blocks and returns only the links, so pairs are never listed.
+
+Every link rests on the exact similarity of the full shingle sets.
 
 Documents with equal sets are one node throughout.
 """
@@ -31,7 +34,11 @@ from orderlake.llm.words import U64, distinct_pairs, mix, shingles, slices, word
 from orderlake.operators.graph import connected_components
 
 BAND = 4  # sizes in [4^i, 4^(i+1)) share one partitioning of the hash domain
-SKETCH = 64  # bytes of a set's sketch: one of the smallest hash in each 64th of the hash domain
+SKETCH = 256  # bytes of a set's sketch: one of the smallest hash in each 256th of the hash domain, 0 if it has none
+DEVIATIONS = 7  # standard deviations that the sketches of a similar pair may fall short
+BLOCK_SETS = 1_000  # sets in one block of a family, on average
+BLOCK_SHINGLES = 4_000_000  # shingles in one block, on average
+COLUMNS = 4_096  # shingles whose common members are counted at once
 PROFILE = "doc_id long, n_shingles long, node long, signatures array<long>"
 
 
@@ -113,10 +120,10 @@ def _set_reader(width: int):
         for batch in batches:
             for a, b in slices(batch.column(1)):
                 row, shingle, size, node = _sets(batch.column(1)[a:b], width)
-                bin_of = (shingle >> U64(58)).astype(np.int64)
+                bin_of = (shingle >> U64(56)).astype(np.int64)
                 least = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (bin_of[1:] != bin_of[:-1])][: len(row)])
                 sketch = np.zeros((b - a, SKETCH), np.int8)
-                sketch[row[least], bin_of[least]] = shingle[least].astype(np.uint8).view(np.int8)
+                sketch[row[least], bin_of[least]] = np.maximum(shingle[least].astype(np.uint8), 1).view(np.int8)
                 sketches = pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1, dtype=np.int32) * SKETCH), pa.array(sketch.ravel()))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(node.view(np.int64)), _lists(row, shingle, b - a), sketches], ["node", "shingles", "sketch"]
@@ -125,18 +132,27 @@ def _set_reader(width: int):
     return read
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets are similar enough.
+def _least_agreement(filled, percent: int, root):
+    """How many of the ``filled`` sketch bytes agree at least in a similar pair.
 
-    Sketches of similar sets agree in about ``percent`` of their bytes.  Pairs
-    that agree in less than half as many are dropped first: at 75 percent, a
-    similar pair falls that low less than once in a billion."""
+    About ``percent`` of them do.  A similar pair falls this many deviations
+    short less than once in a billion."""
+    share = percent / 100
+    return share * filled - DEVIATIONS * root(share * (1 - share) * filled)
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose full sets are similar enough; pairs with unlike
+    sketches are dropped first."""
 
     def side(name: str, column: str) -> DataFrame:
         return sets.select(F.col("node").alias(name), F.col(column).alias(f"{name}_{column}"))
 
-    agree = F.size(F.filter(F.zip_with("a_sketch", "b_sketch", lambda x, y: x == y), lambda same: same))
-    likely = pairs.join(side("a", "sketch"), "a").join(side("b", "sketch"), "b").where(200 * agree >= percent * SKETCH)
+    def bytes_where(test):
+        return F.size(F.filter(F.zip_with("a_sketch", "b_sketch", test), lambda holds: holds))
+
+    agree, filled = bytes_where(lambda x, y: (x == y) & (x != 0)), bytes_where(lambda x, y: (x != 0) | (y != 0))
+    likely = pairs.join(side("a", "sketch"), "a").join(side("b", "sketch"), "b").where(agree >= _least_agreement(filled, percent, F.sqrt))
     likely = stored(likely.select("a", "b"), "shingle-pairs")
     common = F.size(F.array_intersect("a_shingles", "b_shingles"))
     union = F.size("a_shingles") + F.size("b_shingles") - common
@@ -144,6 +160,85 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * union).select("a", "b")
 
 
+def _likely_members(percent: int):
+    def select(members: pa.Table) -> pa.Table:
+        """Members of two blocks whose sketch is like one of another component."""
+        n, component = len(members), members["component"].to_numpy()
+        if (component == component[0]).all():
+            return members.slice(0, 0).drop_columns("sketch")
+        sketch = np.ascontiguousarray(members["sketch"].combine_chunks().flatten().to_numpy().reshape(n, SKETCH).T)
+        agree, filled = np.zeros((n, n), np.int32), np.zeros((n, n), np.int32)
+        step = 1 + 1_000_000 // n**2  # bytes of the sketch compared at once
+        for first in range(0, SKETCH, step):
+            x, y = sketch[first : first + step, :, None], sketch[first : first + step, None, :]
+            agree += ((x == y) & (x != 0)).sum(axis=0, dtype=np.int32)
+            filled += ((x != 0) | (y != 0)).sum(axis=0, dtype=np.int32)
+        likely = agree >= _least_agreement(filled, percent, np.sqrt)
+        likely &= component[:, None] != component
+        return members.filter(pa.array(likely.any(axis=1))).drop_columns("sketch")
+
+    return select
+
+
+def _linker(percent: int):
+    def link(members: pa.Table) -> pa.Table:
+        """Links between the components of two blocks, one for each member at most."""
+        component = members["component"].to_numpy()
+        n, joined = len(component), np.arange(len(component))
+        if (component != component[0]).any():
+            sets = members["shingles"].combine_chunks()
+            size = np.diff(sets.offsets.to_numpy())
+            row = np.repeat(np.arange(n), size)
+            _, column, held = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+            shared = held > 1
+            row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+            order = np.argsort(column, kind="stable")
+            row, column = row[order], column[order]
+            common = np.zeros((n, n), np.int64)
+            for first in range(0, int(shared.sum()), COLUMNS):
+                a, b = np.searchsorted(column, [first, first + COLUMNS])
+                has = np.zeros((n, COLUMNS), np.float32)
+                has[row[a:b], column[a:b] - first] = 1
+                common += (has @ has.T).astype(np.int64)
+            near = 100 * common >= percent * (size[:, None] + size - common)
+            np.fill_diagonal(near, True)
+            while True:
+                least = np.where(near, joined, n).min(axis=1)
+                if (least == joined).all():
+                    break
+                joined = least
+        moved = component != component[joined]
+        return pa.table({"a": component[moved], "b": component[joined][moved]})
+
+    return link
+
+
+def _family_links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between components that still share a group.
+
+    A family's members that are joined to its pivot are not compared with each
+    other.  Both sides are dealt into blocks by their measured size, and each
+    block of the others meets every block of the family under its own key.  Only
+    members with a like sketch in the other components bring their full sets."""
+    pivot = F.min(F.struct(F.xxhash64("node"), "node", "component")).over(Window.partitionBy("signature"))
+    members = groups.withColumn("pivot", pivot).select(
+        F.col("pivot.node").alias("pivot"), "node", "size", "component", (F.col("component") == F.col("pivot.component")).alias("joined")
+    )
+    members = stored(members.distinct(), "shingle-families")
+    blocks = lambda side: F.ceil(F.greatest(F.sum(side.cast("int")) / BLOCK_SETS, F.sum(F.when(side, F.col("size").cast("long"))) / BLOCK_SHINGLES))
+    dealt = members.groupBy("pivot").agg(blocks(~F.col("joined")).alias("others"), blocks(F.col("joined")).alias("joined_blocks"))
+    dealt = dealt.where("others > 0")  # the pivot itself is always joined
+    block = F.when(F.col("joined"), F.expr("others + pmod(xxhash64(node, 1), joined_blocks)")).otherwise(F.expr("pmod(xxhash64(node, 1), others)"))
+    meets = F.when(F.col("joined"), F.col("others")).otherwise(F.col("others") + F.col("joined_blocks"))
+    placed = members.join(dealt, "pivot").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), meets - 1)))
+    placed = placed.select("pivot", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "component")
+    two_blocks = ["pivot", "low", "high"]
+    likely = placed.join(sets.select("node", "sketch"), "node").select(*placed.columns, "sketch")
+    likely = stored(likely.groupBy(*two_blocks).applyInArrow(_likely_members(percent), placed.schema), "shingle-likely")
+    held = likely.join(sets.select("node", "shingles"), "node").select(*two_blocks, "component", "shingles")
+    return held.groupBy(*two_blocks).applyInArrow(_linker(percent), "a long, b long").distinct()
+
+
 def _relabel(labels: DataFrame | None, links: DataFrame) -> DataFrame:
     """Components of the nodes after ``links`` between present components."""
     ends = links.select(F.explode(F.array("a", "b")).alias("id"), F.col("a").alias("key"))
@@ -154,13 +249,12 @@ def _relabel(labels: DataFrame | None, links: DataFrame) -> DataFrame:
     return merged.select(F.coalesce("node", "component").alias("node"), F.coalesce("target", "component").alias("component"))
 
 
-def similar_documents(docs: DataFrame, percent: int = 75, width: int = 5, pivot_rounds: int = 2) -> DataFrame:
+def similar_documents(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs(doc_id, text)``.
 
     ``component_id`` is the smallest doc_id that links lead to, the document's
     own included.  A null or wordless text has no shingles and no links; rows
-    with the same text always belong together; other columns are ignored.
-    ``pivot_rounds`` only changes the cost, never the result."""
+    with the same text always belong together; other columns are ignored."""
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     profile = stored(docs.mapInArrow(_profiler(width, percent), PROFILE), "shingle-profile")
     nodes = profile.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
@@ -173,44 +267,28 @@ def similar_documents(docs: DataFrame, percent: int = 75, width: int = 5, pivot_
         .select("signature", "node", "size")
         .dropDuplicates(["signature", "node"])
     )
-    open_groups = stored(shared.withColumn("component", F.col("node")), "shingle-groups")
+    open_groups = stored(shared, "shingle-groups")
 
     needed = stored(open_groups.select("node").distinct().join(nodes, "node").select("doc_id"), "shingle-candidates")
     sets = stored(docs.join(needed, "doc_id", "left_semi").mapInArrow(_set_reader(width), "node long, shingles array<long>, sketch array<tinyint>").dropDuplicates(["node"]), "shingle-sets")
 
-    labels = None
-    for turn in range(pivot_rounds + 1):
-        if turn < pivot_rounds:
-            # First the same pivots for all groups, which gives few pairs; then others for each group.
-            order = F.xxhash64("node", "signature") if turn else F.xxhash64("node")
-            pivot = F.min(F.struct(order.alias("order"), "node", "size", "component")).over(group)
-            pairs = open_groups.withColumn("pivot", pivot).select(
-                F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("a_component"),
-                F.col("pivot.node").alias("b"), F.col("pivot.size").alias("b_size"), F.col("pivot.component").alias("b_component"),
-            )
-        else:
-            left = open_groups.select("signature", *(F.col(c).alias(f"a{s}") for c, s in (("node", ""), ("size", "_size"), ("component", "_component"))))
-            right = open_groups.select("signature", *(F.col(c).alias(f"b{s}") for c, s in (("node", ""), ("size", "_size"), ("component", "_component"))))
-            pairs = left.join(right, "signature").where("a < b")
-        near = (100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")) & (F.col("a_component") != F.col("b_component"))
-        pairs = pairs.where(near).select("a", "b", "a_component", "b_component").distinct()
-        good = _verified(pairs.select("a", "b"), sets, percent)
-        links = good.join(pairs, ["a", "b"]).select(F.col("a_component").alias("a"), F.col("b_component").alias("b")).distinct()
-        links = stored(links, "shingle-links")
-        if links.isEmpty():
-            continue
-        labels = stored(_relabel(labels, links), "shingle-components")
-        if turn < pivot_rounds:
-            moved = open_groups.drop("component").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            still = moved.withColumns({"low": F.min("component").over(group), "high": F.max("component").over(group)})
-            open_groups = stored(still.where("low < high").drop("low", "high"), "shingle-groups")
-
-    if labels is None:
-        named = nodes.select("node", F.col("doc_id").alias("component_id"))
-    else:
-        placed = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-        named = placed.join(smallest, "component").select("node", "component_id")
+    # One order of nodes for all groups, so that groups of one family have the same pivot.
+    pivot = F.min(F.struct(F.xxhash64("node"), "node", "size")).over(group)
+    pairs = open_groups.withColumn("pivot", pivot).where(
+        (F.col("node") != F.col("pivot.node")) & (100 * F.least("size", "pivot.size") >= percent * F.greatest("size", "pivot.size"))
+    )
+    pairs = pairs.select(F.col("node").alias("a"), F.col("pivot.node").alias("b")).distinct()
+    labels = _relabel(None, stored(_verified(pairs, sets, percent), "shingle-links"))
+    labels = stored(labels, "shingle-components")
+
+    moved = open_groups.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    still = moved.withColumns({"low": F.min("component").over(group), "high": F.max("component").over(group)})
+    links = stored(_family_links(still.where("low < high").drop("low", "high"), sets, percent), "shingle-links")
+    labels = stored(_relabel(labels, links), "shingle-components")
+
+    placed = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    named = placed.join(smallest, "component").select("node", "component_id")
     return profile.join(named, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
