@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+from orderlake.llm import ngram_jaccard
 from orderlake.llm.ngram_jaccard import similar_documents
 from orderlake.llm.paragraph_dedup import repeated_passages, without_repeats
 
@@ -57,6 +58,20 @@ def test_large_family_and_no_rows(documents):
     assert similar_documents(documents(["x"]).limit(0)).count() == 0
 
 
+def test_families_in_many_blocks_lose_no_link(documents, monkeypatch):
+    monkeypatch.setattr(ngram_jaccard, "BLOCK_SETS", 7)
+    rng = random.Random(8)
+    shared, texts = prose(rng, 90), []
+    for _ in range(16):  # one long passage in common, then pairs and triples that are alike
+        own = prose(rng, 60).split()
+        for copy in range(rng.choice((2, 3))):
+            texts.append(f"{shared} {' '.join(own[copy * 2 :])}")
+    rng.shuffle(texts)
+    want = components(texts)
+    assert len({c for _, _, c in want}) == 16
+    assert sorted(tuple(r) for r in similar_documents(documents(texts)).collect()) == want
+
+
 def test_repeated_ids_and_null_ids_keep_every_row(documents):
     rows = documents(["a b c d e f", "a b c d e f", "other words", None], ids=[3, 3, None, 4])
     assert similar_documents(rows).count() == 4
