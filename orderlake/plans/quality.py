@@ -14,6 +14,7 @@ from orderlake.operators.versions import distinct_arrivals
 from orderlake.plans import inputs
 from orderlake.plans.inputs import CATALOGUE_SQL, CURRENT_ORDERS_SQL, MDY_SQL, PRODUCT_ID_SQL
 from orderlake.sources.raw import RawTables
+from orderlake.workspace import shared_dir
 
 
 def date_parse_audit(raw_orders: DataFrame) -> DataFrame:
@@ -141,8 +142,10 @@ def orphan_orders(orders: DataFrame, customers: DataFrame, catalogue: DataFrame)
     unknown ids are joined back to the orders.  Their size is only known at
     run time, so the joins back are left to adaptive execution, which
     broadcasts a side whose measured shuffle output is small and otherwise
-    keeps the shuffle join with skew splitting.
+    keeps the shuffle join with skew splitting.  The three columns in use are
+    checkpointed, so the orders are read and reduced to current ones once.
     """
+    orders = orders.select("id", "customer_id", "product_id").checkpoint()
     used_customers = orders.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     unknown_customers = used_customers.join(
         customers.select(F.col("id").alias("customer_id")), "customer_id", "left_anti"
@@ -152,11 +155,7 @@ def orphan_orders(orders: DataFrame, customers: DataFrame, catalogue: DataFrame)
     unknown_products = used_products.join(product_ids, "product_id", "left_anti").withColumn(
         "product_unknown", F.lit(True)
     )
-    tagged = (
-        orders.select("id", "customer_id", "product_id")
-        .join(unknown_customers, "customer_id", "left")
-        .join(unknown_products, "product_id", "left")
-    )
+    tagged = orders.join(unknown_customers, "customer_id", "left").join(unknown_products, "product_id", "left")
     rules = {
         "customer_missing": F.col("customer_id").isNull(),
         "customer_unknown": F.coalesce(F.col("customer_unknown"), F.lit(False)),
@@ -218,6 +217,7 @@ def duplicate_order_versions_job(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def orphan_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    shared_dir(spark)
     return orphan_orders(
         inputs.current(spark, source_dir), inputs.customers(spark, source_dir), inputs.catalogue(spark, source_dir)
     )
