@@ -180,7 +180,7 @@ def _likely_members(percent: int):
     return select
 
 
-def _linker(percent: int):
+def linker(percent: int):
     def link(members: pa.Table) -> pa.Table:
         """Links between the components of two blocks, one for each member at most."""
         component = members["component"].to_numpy()
@@ -213,6 +213,19 @@ def _linker(percent: int):
     return link
 
 
+def meeting_blocks(members: DataFrame) -> DataFrame:
+    """``(pivot, low, high, node, component)``: each family's members dealt into
+    blocks, and each block of the members not joined to the pivot placed with
+    every other one.  ``low`` and ``high`` name the two blocks that meet."""
+    blocks = lambda side: F.ceil(F.greatest(F.sum(side.cast("int")) / BLOCK_SETS, F.sum(F.when(side, F.col("size").cast("long"))) / BLOCK_SHINGLES))
+    dealt = members.groupBy("pivot").agg(blocks(~F.col("joined")).alias("others"), blocks(F.col("joined")).alias("joined_blocks"))
+    dealt = dealt.where("others > 0")  # the pivot itself is always joined
+    block = F.when(F.col("joined"), F.expr("others + pmod(xxhash64(node, 1), joined_blocks)")).otherwise(F.expr("pmod(xxhash64(node, 1), others)"))
+    meets = F.when(F.col("joined"), F.col("others")).otherwise(F.col("others") + F.col("joined_blocks"))
+    placed = members.join(dealt, "pivot").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), meets - 1)))
+    return placed.select("pivot", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "component")
+
+
 def _family_links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` between components that still share a group.
 
@@ -225,21 +238,15 @@ def _family_links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         F.col("pivot.node").alias("pivot"), "node", "size", "component", (F.col("component") == F.col("pivot.component")).alias("joined")
     )
     members = stored(members.distinct(), "shingle-families")
-    blocks = lambda side: F.ceil(F.greatest(F.sum(side.cast("int")) / BLOCK_SETS, F.sum(F.when(side, F.col("size").cast("long"))) / BLOCK_SHINGLES))
-    dealt = members.groupBy("pivot").agg(blocks(~F.col("joined")).alias("others"), blocks(F.col("joined")).alias("joined_blocks"))
-    dealt = dealt.where("others > 0")  # the pivot itself is always joined
-    block = F.when(F.col("joined"), F.expr("others + pmod(xxhash64(node, 1), joined_blocks)")).otherwise(F.expr("pmod(xxhash64(node, 1), others)"))
-    meets = F.when(F.col("joined"), F.col("others")).otherwise(F.col("others") + F.col("joined_blocks"))
-    placed = members.join(dealt, "pivot").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), meets - 1)))
-    placed = placed.select("pivot", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "component")
+    placed = meeting_blocks(members)
     two_blocks = ["pivot", "low", "high"]
     likely = placed.join(sets.select("node", "sketch"), "node").select(*placed.columns, "sketch")
     likely = stored(likely.groupBy(*two_blocks).applyInArrow(_likely_members(percent), placed.schema), "shingle-likely")
     held = likely.join(sets.select("node", "shingles"), "node").select(*two_blocks, "component", "shingles")
-    return held.groupBy(*two_blocks).applyInArrow(_linker(percent), "a long, b long").distinct()
+    return held.groupBy(*two_blocks).applyInArrow(linker(percent), "a long, b long").distinct()
 
 
-def _relabel(labels: DataFrame | None, links: DataFrame) -> DataFrame:
+def relabel(labels: DataFrame | None, links: DataFrame) -> DataFrame:
     """Components of the nodes after ``links`` between present components."""
     ends = links.select(F.explode(F.array("a", "b")).alias("id"), F.col("a").alias("key"))
     found = connected_components(ends.select("id").distinct(), ends).withColumnRenamed("component", "target")
@@ -278,13 +285,13 @@ def similar_documents(docs: DataFrame, percent: int = 75, width: int = 5) -> Dat
         (F.col("node") != F.col("pivot.node")) & (100 * F.least("size", "pivot.size") >= percent * F.greatest("size", "pivot.size"))
     )
     pairs = pairs.select(F.col("node").alias("a"), F.col("pivot.node").alias("b")).distinct()
-    labels = _relabel(None, stored(_verified(pairs, sets, percent), "shingle-links"))
+    labels = relabel(None, stored(_verified(pairs, sets, percent), "shingle-links"))
     labels = stored(labels, "shingle-components")
 
     moved = open_groups.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     still = moved.withColumns({"low": F.min("component").over(group), "high": F.max("component").over(group)})
     links = stored(_family_links(still.where("low < high").drop("low", "high"), sets, percent), "shingle-links")
-    labels = stored(_relabel(labels, links), "shingle-components")
+    labels = stored(relabel(labels, links), "shingle-components")
 
     placed = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))

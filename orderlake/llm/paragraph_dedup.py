@@ -6,7 +6,8 @@ way.  A passage is thus cut alike wherever it stands, but for its two ends.
 
 Each paragraph's set of word shingles gives one MinHash value per band.
 Paragraphs that collide in a band are verified by the exact Jaccard similarity
-of their sets; equal and similar paragraphs form components.  Of a component,
+of their sets, first with the band's smallest one (the pivot), then those not
+joined to it with all others; equal and similar paragraphs form components.  Of a component,
 the paragraphs of the document with the smallest doc_id stay; those of other
 documents are repeats.  Runs of repeats with enough words are removed.
 
@@ -23,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.llm.ngram_jaccard import linker, meeting_blocks, relabel
 from orderlake.llm.storage import stored
 from orderlake.llm.words import U64, Words, distinct_pairs, mix, slices, words_of
-from orderlake.operators.graph import connected_components
 
 REACH = 6  # words either way that a cut's hash must exceed
 MIN_WORDS = 25  # words in a run of repeats that is removed
@@ -113,6 +114,53 @@ def _set_reader(width: int):
     return read
 
 
+def _member_linker(percent: int):
+    link = linker(percent)
+
+    def link_members(members: pa.Table) -> pa.Table:
+        """Links between the components of two blocks.  A member most of whose
+        shingles are its own resembles no other and is left out first."""
+        sets = members["shingles"].combine_chunks()
+        size = np.diff(sets.offsets.to_numpy())
+        _, column, held = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        shared = np.bincount(np.repeat(np.arange(len(size)), size), weights=held[column] > 1, minlength=len(size))
+        likely = members.filter(pa.array(100 * shared >= percent * size))
+        return link(likely) if len(likely) else pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+
+    return link_members
+
+
+def _links_beside_pivots(pairs: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between components whose paragraphs collide in a band,
+    but are not both similar to its pivot."""
+    sized = sets.select("node", F.size("shingles").alias("size")).join(labels, "node", "left")
+    sized = sized.withColumn("component", F.coalesce("component", "node"))
+    own = sized.select(F.col("node").alias("pivot"), F.col("component").alias("pivot_component"))
+    members = pairs.union(pairs.select(F.col("pivot").alias("node"), "pivot").distinct()).join(sized, "node").join(own, "pivot")
+    members = members.withColumn("joined", F.col("component") == F.col("pivot_component")).drop("pivot_component")
+    # The pivot has met all others; two of them must be left for a new pair.
+    more = members.groupBy("pivot").agg(F.count("*").alias("n"), F.min("joined").alias("all_joined")).where("n > 2 and not all_joined")
+    members = stored(members.join(more.select("pivot"), "pivot", "left_semi"), "paragraph-families")
+    held = meeting_blocks(members).join(sets, "node").select("pivot", "low", "high", "component", "shingles")
+    return held.groupBy("pivot", "low", "high").applyInArrow(_member_linker(percent), "a long, b long").distinct()
+
+
+def _similar_nodes(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``(node, component)`` of all paragraphs that are similar to another one
+    under the same pivot, from ``pairs(node, pivot)`` and ``sets(node, shingles)``."""
+    common = F.size(F.array_intersect("shingles", "pivot_shingles"))
+    union = F.size("shingles") + F.size("pivot_shingles") - common
+    links = stored(
+        pairs.join(sets, "node")
+        .join(sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("pivot_shingles")), "pivot")
+        .where(100 * common >= percent * union)
+        .select(F.col("pivot").alias("a"), F.col("node").alias("b")),
+        "paragraph-links",
+    )
+    labels = stored(relabel(None, links), "paragraph-components")
+    return relabel(labels, stored(_links_beside_pivots(pairs, sets, labels, percent), "paragraph-links"))
+
+
 def repeated_passages(docs: DataFrame, percent: int = 75, width: int = 5, bands: int = 3, min_words: int = MIN_WORDS) -> DataFrame:
     """``(doc_id, n_chars, start, end, words, first_doc_id)``: every run of
     repeated paragraphs with at least ``min_words`` words, in code points of the
@@ -138,19 +186,8 @@ def repeated_passages(docs: DataFrame, percent: int = 75, width: int = 5, bands:
     holders = stored(found.join(ends, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct(), "paragraph-holders")
     sets = docs.join(holders, "doc_id", "left_semi").select("text").mapInArrow(_set_reader(width), "node long, shingles array<long>")
     sets = stored(sets.join(ends, "node", "left_semi").dropDuplicates(["node"]), "paragraph-sets")
-    common = F.size(F.array_intersect("shingles", "pivot_shingles"))
-    union = F.size("shingles") + F.size("pivot_shingles") - common
-    links = stored(
-        pairs.join(sets, "node")
-        .join(sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("pivot_shingles")), "pivot")
-        .where(100 * common >= percent * union)
-        .select(F.explode(F.array("node", "pivot")).alias("id"), F.col("pivot").alias("key")),
-        "paragraph-links",
-    )
-    places = found.drop("pivot").distinct()
-    if not links.isEmpty():
-        merged = connected_components(links.select("id").distinct(), links).withColumnRenamed("id", "node")
-        places = places.join(merged, "node", "left").withColumn("node", F.coalesce("component", "node")).drop("component")
+    labels = _similar_nodes(pairs, sets, percent)
+    places = found.drop("pivot").distinct().join(labels, "node", "left").withColumn("node", F.coalesce("component", "node")).drop("component")
     places = stored(places, "paragraph-places")
 
     keeper = places.groupBy("node").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last")).where("keeper < last")

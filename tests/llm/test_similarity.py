@@ -6,7 +6,7 @@ from itertools import combinations
 
 from orderlake.llm import ngram_jaccard
 from orderlake.llm.ngram_jaccard import similar_documents
-from orderlake.llm.paragraph_dedup import repeated_passages, without_repeats
+from orderlake.llm.paragraph_dedup import _similar_nodes, repeated_passages, without_repeats
 
 WORDS = [a + b for a in "bdfgklmnprstvz" for b in ("a", "e", "i", "o", "an", "en")]
 
@@ -98,3 +98,11 @@ def test_whole_copies_go_and_positions_count_characters(documents):
     assert {r.doc_id: r.text for r in kept}[0] == text
     assert 1 not in {r.doc_id for r in kept}
     assert repeated_passages(documents(["x"]).limit(0)).count() == 0
+
+
+def test_similar_paragraphs_join_under_an_unlike_pivot(spark):
+    sets = {1: [0, *range(10, 18)], 2: [0, *range(20, 28)], 3: [0, *range(21, 29)], 4: [0, *range(30, 38)], 5: [0, *range(11, 19)], 6: [0, *range(12, 20)]}
+    table = spark.createDataFrame(list(sets.items()), "node long, shingles array<long>")
+    pairs = spark.createDataFrame([(n, 1) for n in sets if n > 1], "node long, pivot long")
+    found = {r.node: r.component for r in _similar_nodes(pairs, table, 75).collect()}
+    assert found == {1: 1, 5: 1, 6: 1, 2: 2, 3: 2}
