@@ -29,11 +29,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each near-duplicate group.
-    Repeated rows are one document; rows without a doc_id stay."""
-    groups = similar_documents(docs.where("doc_id is not null"))
-    others = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(stored(others, "similar-documents"), "doc_id", "left_anti").select(*docs.columns)
+    """Keeps the document with the smallest doc_id of each near-duplicate group,
+    and one of several rows with the same doc_id and text.  Rows that share only
+    the doc_id are documents of their own; rows without a doc_id stay."""
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    named = keyed.where("doc_id is not null")
+    groups = similar_documents(named.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    rows = stored(named.groupBy("doc_id", "row_key").agg(F.count("*").alias("n")).join(groups, "row_key"), "similar-documents")
+    first = rows.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
+    others = rows.join(first, "component_id").where("row_key != first.row_key").select("doc_id", "row_key")
+    kept = stored(keyed.join(stored(others, "similar-others"), ["doc_id", "row_key"], "left_anti"), "similar-kept")
+    repeated = rows.where("n > 1").select("doc_id", "row_key")
+    once = kept.join(repeated, ["doc_id", "row_key"], "left_semi").dropDuplicates(["doc_id", "row_key"])
+    return kept.join(repeated, ["doc_id", "row_key"], "left_anti").unionByName(once).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
