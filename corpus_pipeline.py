@@ -23,9 +23,12 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts without a letter, and texts where no language reaches half."""
-    labelled = label_languages(docs, train(docs))
-    return labelled.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select(*docs.columns)
+    """Drops texts without a letter; texts in several languages stay.  Without
+    labelled texts no language is known, and all texts stay."""
+    model = train(docs)
+    if not model.languages:
+        return docs
+    return label_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
