@@ -9,7 +9,13 @@ Paragraphs that collide in a band are verified by the exact Jaccard similarity
 of their sets, first with the band's smallest one (the pivot), then those not
 joined to it with all others; equal and similar paragraphs form components.  Of a component,
 the paragraphs of the document with the smallest doc_id stay; those of other
-documents are repeats.  Runs of repeats with enough words are removed.
+documents are repeats.
+
+A passage's ends, and paragraphs with a changed word, can lack a match.  So each
+run of repeats is extended both ways, word by word, as far as the text of the
+document that keeps it goes on alike; a few changed words are crossed when equal
+ones follow.  Extended runs that touch are one passage, and passages with enough
+words are removed.
 
 With one row per band, a pair of similarity s collides with probability
 1 - (1 - s)^bands: 0.984 at 0.75 and 0.999 at 0.9 for three bands.
@@ -29,7 +35,12 @@ from orderlake.llm.storage import stored
 from orderlake.llm.words import U64, Words, distinct_pairs, mix, slices, words_of
 
 REACH = 6  # words either way that a cut's hash must exceed
-MIN_WORDS = 25  # words in a run of repeats that is removed
+MIN_WORDS = 25  # words in a passage that is removed
+CHANGED = 3  # changed words in a row, in either text, that an extension crosses
+RESUMED = 4  # equal words that must follow them
+OWN, KEPT = ["doc_id", "n_chars", "at"], ["kept_id", "kept_chars", "kept_at"]  # a place in a text, and its like in the text that keeps the passage
+SIDE = [*OWN, *KEPT, "run", "least", "edge", "next"]
+NEAR = 40  # words from a run's last paragraph on that are compared first; the rest only if these don't end the passage
 
 
 def _paragraphs(words: Words) -> np.ndarray:
@@ -161,9 +172,105 @@ def _similar_nodes(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return relabel(labels, stored(_links_beside_pivots(pairs, sets, labels, percent), "paragraph-links"))
 
 
+def _beside(reach: int | None):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The words after each place ``at`` of a text, or before each place
+        ``-1 - at``, nearest first: hashes and the far ends in code points."""
+        for batch in batches:
+            for a, b in slices(batch.column("text")):
+                part = batch.slice(a, b - a)
+                words = words_of(part.column("text"), lower=True)
+                points = np.r_[0, np.cumsum((words.data & 0xC0) != 0x80)]
+                zero = points[words.text_start]
+                length = np.diff(np.r_[zero, points[-1]])
+                begin = points[words.start]
+                places = part.column("places")
+                row, at = np.repeat(np.arange(b - a), places.value_lengths().to_numpy()), places.flatten().to_numpy()
+                back = at < 0
+                first = np.r_[0, np.cumsum(words.counts())]
+                # Of a text's words, those from this one on start at the place or later.
+                word = np.searchsorted(begin, zero[row] + np.where(back, -1 - at, at))
+                word = np.clip(word, first[row], first[row + 1])
+                size = np.where(back, word - first[row], first[row + 1] - word)
+                held = np.minimum(size, reach) if reach else size
+                offsets = np.r_[0, np.cumsum(held)]
+                step = np.arange(offsets[-1]) - np.repeat(offsets[:-1], held)
+                index = np.repeat(word, held) + np.where(np.repeat(back, held), -1 - step, step)
+                stop = np.r_[begin[1:], 0][: len(begin)]
+                last = first[1:][words.counts() > 0] - 1
+                stop[last] = (zero + length)[words.row[last]]
+                far = np.where(np.repeat(back, held), begin[index], stop[index]) - np.repeat(zero[row], held)
+                offsets = pa.array(offsets.astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(pa.array(row)), pa.array(length[row].astype(np.int32)), pa.array(at.astype(np.int32)),
+                     pa.array((word - first[row]).astype(np.int32)), pa.array(held < size),
+                     pa.ListArray.from_arrays(offsets, pa.array(words.hash[index].view(np.int64))),
+                     pa.ListArray.from_arrays(offsets, pa.array(far.astype(np.int32)))],
+                    ["doc_id", "n_chars", "at", "word", "more", "hashes", "far"],
+                )
+
+    return read
+
+
+def alike(own: list[int], kept: list[int]) -> tuple[int, bool]:
+    """How many of the words ``own`` go on as ``kept`` does, and whether longer
+    lists could change that."""
+    i = j = 0
+    skips = sorted(((x, y) for x in range(CHANGED + 1) for y in range(CHANGED + 1) if x or y), key=lambda s: (max(s), sum(s)))
+    while True:
+        while i < len(own) and j < len(kept) and own[i] == kept[j]:
+            i, j = i + 1, j + 1
+        for x, y in skips:
+            ahead = own[i + x : i + x + RESUMED]
+            if len(ahead) == RESUMED and ahead == kept[j + y : j + y + RESUMED]:
+                i, j = i + x, j + y
+                break
+        else:
+            return i, min(len(own) - i, len(kept) - j) < CHANGED + RESUMED
+
+
+def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        own, kept, far = (batch.column(c) for c in ("hashes", "kept_hashes", "far"))
+        words, ends, unsure = [], [], []
+        for i, (at, more, least, edge, following) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("at", "more", "least", "edge", "next")))):
+            n, open_end = alike(own[i].as_py(), kept[i].as_py()) if len(own[i]) and len(kept[i]) else (0, False)
+            ends.append(far[i][n - 1].as_py() if n > least else edge)
+            n = max(n, least)
+            words.append(-n if at < 0 else n)
+            # From the next run with the same keeper on, that run's own extension goes further.
+            met = following is not None and (ends[-1] <= following if at < 0 else ends[-1] >= following)
+            unsure.append(open_end and more and not met)
+        word = pa.array(batch.column("word").to_numpy() + np.array(words, np.int32))
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in SIDE), word, pa.array(ends, pa.int32()), pa.array(unsure, pa.bool_())], [*SIDE, "word", "end", "unsure"]
+        )
+
+
+def _extended(docs: DataFrame, sides: DataFrame) -> DataFrame:
+    """``sides`` with ``word`` and ``end``: where the passage beside each ends,
+    as a number of words and of code points from the start of the text."""
+    done = None
+    for reach in (NEAR, 5 * NEAR, None):
+        own, kept = sides.select(*OWN), sides.select(*(F.col(k).alias(c) for k, c in zip(KEPT, OWN)))
+        places = own.union(kept).groupBy("doc_id", "n_chars").agg(F.collect_set("at").alias("places"))
+        places = stored(places.withColumnsRenamed({"doc_id": "place_id", "n_chars": "place_chars"}), "passage-places")
+        texts = docs.join(places, (F.col("doc_id") == F.col("place_id")) & (F.length("text") == F.col("place_chars")))
+        schema = "doc_id long, n_chars int, at int, word int, more boolean, hashes array<long>, far array<int>"
+        beside = stored(texts.select("doc_id", "text", "places").mapInArrow(_beside(reach), schema).dropDuplicates(OWN), "passage-sides")
+        kept = beside.select(*(F.col(c).alias(k) for k, c in zip(KEPT, OWN)), F.col("hashes").alias("kept_hashes"), F.col("more").alias("kept_more"))
+        both = sides.join(beside, OWN).join(kept, KEPT).withColumn("more", F.col("more") | F.col("kept_more")).drop("kept_more")
+        schema = "doc_id long, n_chars int, at int, kept_id long, kept_chars int, kept_at int, run int, least int, edge int, next int, word int, end int, unsure boolean"
+        found = stored(both.mapInArrow(_extend, schema), "passage-ends")
+        sure = found.where("not unsure")
+        done = sure if done is None else done.union(sure)
+        sides = found.where("unsure").select(*SIDE)
+    return done.drop("unsure")
+
+
 def repeated_passages(docs: DataFrame, percent: int = 75, width: int = 5, bands: int = 3, min_words: int = MIN_WORDS) -> DataFrame:
-    """``(doc_id, n_chars, start, end, words, first_doc_id)``: every run of
-    repeated paragraphs with at least ``min_words`` words, in code points of the
+    """``(doc_id, n_chars, start, end, words, first_doc_id)``: every repeated
+    passage with at least ``min_words`` words, in code points of the
     document's text, and the document that keeps the passage.
 
     Null and empty texts have none.  Rows without a doc_id are left out.  Rows
@@ -190,15 +297,46 @@ def repeated_passages(docs: DataFrame, percent: int = 75, width: int = 5, bands:
     places = found.drop("pivot").distinct().join(labels, "node", "left").withColumn("node", F.coalesce("component", "node")).drop("component")
     places = stored(places, "paragraph-places")
 
-    keeper = places.groupBy("node").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last")).where("keeper < last")
-    repeats = places.join(keeper, "node").where("doc_id != keeper")
+    place = F.struct("doc_id", "n_chars", "start", "end")
+    keeper = places.groupBy("node").agg(F.min(place).alias("keeper"), F.max("doc_id").alias("last")).where("keeper.doc_id < last")
+    repeats = places.join(keeper, "node").where("doc_id != keeper.doc_id")
     text = Window.partitionBy("doc_id", "n_chars").orderBy("start")
-    apart = F.coalesce(F.lag("end").over(text) != F.col("start"), F.lit(True)).cast("int")
-    return (
-        repeats.withColumn("apart", apart)
+    follows = (F.lag("end").over(text) == F.col("start")) & (F.lag("keeper.doc_id").over(text) == F.col("keeper.doc_id"))
+    runs = (
+        repeats.withColumn("apart", (~F.coalesce(follows, F.lit(False))).cast("int"))
         .withColumn("run", F.sum("apart").over(text))
         .groupBy("doc_id", "n_chars", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"), F.min("keeper").alias("first_doc_id"))
+        .agg(F.min(F.struct("start", "end", "words", "keeper")).alias("first"), F.max(F.struct("start", "end", "words", "keeper")).alias("last"))
+    )
+    same = Window.partitionBy("doc_id", "n_chars", "first.keeper.doc_id").orderBy("first.start")
+    previous, following = F.lag(F.struct("first", "last")).over(same), F.lead(F.struct("first", "last")).over(same)
+    in_order = lambda a, b: a.last.keeper.end <= b.first.keeper.start
+    here = F.struct("first", "last")
+    runs = runs.withColumns({
+        "previous": F.when(in_order(previous, here), previous.last.end), "following": F.when(in_order(here, following), following.first.start)
+    })
+    runs = stored(runs.drop("run"), "passage-runs")
+
+    # The outer paragraphs are compared anew from their inner ends, since those
+    # that are only similar can end at other words.  Places to read back from
+    # are given as -1 - place.
+    before = "-1 - first.end", "first.keeper.doc_id", "first.keeper.n_chars", "-1 - first.keeper.end", "first.start", "first.words", "first.start", "previous"
+    after = "last.start", "last.keeper.doc_id", "last.keeper.n_chars", "last.keeper.start", "first.start", "last.words", "last.end", "following"
+    sides = [runs.selectExpr(*OWN[:2], *(f"{c} as {name}" for c, name in zip(side, SIDE[2:]))) for side in (before, after)]
+    ends = _extended(docs, stored(sides[0].union(sides[1]), "passage-edges"))
+    extended = ends.groupBy("doc_id", "n_chars", "run").agg(
+        F.min("end").alias("start"), F.max("end").alias("end"), F.min("word").alias("word"), F.max("word").alias("next_word"), F.min("kept_id").alias("keeper")
+    )
+    earlier = text.rowsBetween(Window.unboundedPreceding, -1)
+    apart = F.coalesce(F.max("end").over(earlier) < F.col("start"), F.lit(True)).cast("int")
+    return (
+        extended.withColumn("apart", apart)
+        .withColumn("run", F.sum("apart").over(text.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "n_chars", "run")
+        .agg(
+            F.min("start").alias("start"), F.max("end").alias("end"),
+            (F.max("next_word") - F.min("word")).cast("long").alias("words"), F.min("keeper").alias("first_doc_id"),
+        )
         .where(F.col("words") >= min_words)
         .drop("run")
     )

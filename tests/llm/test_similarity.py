@@ -106,3 +106,17 @@ def test_similar_paragraphs_join_under_an_unlike_pivot(spark):
     pairs = spark.createDataFrame([(n, 1) for n in sets if n > 1], "node long, pivot long")
     found = {r.node: r.component for r in _similar_nodes(pairs, table, 75).collect()}
     assert found == {1: 1, 5: 1, 6: 1, 2: 2, 3: 2}
+
+
+def test_short_passages_with_changed_words_are_found_to_their_ends(documents):
+    rng = random.Random(11)
+    texts, want = [], {}
+    for i in range(60):
+        passage = prose(rng, 51).split()
+        changed = passage[:25] + ["changed"] * (i % 2) + passage[25 + i % 2 :]
+        texts += [f"{prose(rng, 30)} {' '.join(passage)} {prose(rng, 30)}", f"{prose(rng, 30)} {' '.join(changed)} {prose(rng, 30)}"]
+        want[2 * i + 1] = " ".join(changed)
+    found = {r.doc_id: (texts[r.doc_id][r.start : r.end], r.words) for r in repeated_passages(documents(texts)).collect()}
+    # A paragraph at an end may be alike in spite of a few words of its own.
+    whole = [i for i, passage in want.items() if i in found and passage in found[i][0] and found[i][1] <= 57]
+    assert len(whole) >= 57, {i: found.get(i) for i in want if i not in whole}
