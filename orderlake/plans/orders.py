@@ -16,6 +16,7 @@ from orderlake.operators.ranking import positions_within
 from orderlake.operators.versions import current_orders, distinct_arrivals, latest_per_key
 from orderlake.plans import inputs
 from orderlake.plans.inputs import CATALOGUE_SQL, CURRENT_ORDERS_SQL, MDY_SQL
+from orderlake.sources.batches import read_batches, stage_batch
 from orderlake.sources.files import is_missing_path, read_parquet_or_none, write_parquet
 from orderlake.sources.raw import RawTables
 from orderlake.workspace import Lake, new_run_dir, run_timestamp
@@ -208,16 +209,16 @@ def merge_orders(spark: SparkSession, raw_batch: DataFrame, path: str, width: in
 def stage_arrival_window(
     raw_orders: DataFrame, lake: Lake, start: dt.datetime, end: dt.datetime, run_ts: dt.datetime
 ) -> DataFrame:
-    """Stage the records that landed in [start, end), late rows included, in a
-    partition of the staged orders that a retry of the window replaces; then record ``end`` as the
-    next window's start.  Returns the window's staged rows."""
+    """Stage the records that landed in [start, end), late rows included, beside
+    what is staged already; then record ``end`` as the next window's start.
+
+    The window replaces all staged records that landed in it, so neither a retry
+    nor a window that a full load covers doubles any.  Returns its staged rows."""
     spark = raw_orders.sparkSession
     window = raw_orders.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
-    out_dir = f"{lake.state('arrival_windows')}/{start.strftime('%Y%m%dT%H%M%S')}"
-    write_parquet(stage_orders_frame(window, run_ts), out_dir)
-    staged = spark.read.parquet(out_dir)
-    write_parquet(staged, f"{lake.staged('orders')}/arrival_window={start.strftime('%Y%m%dT%H%M%S')}")
+    stage_batch(stage_orders_frame(window, run_ts), lake.staged("orders"), lake.state("staged_orders"), (start, end))
     spark.createDataFrame([(end,)], "next_start timestamp").write.mode("overwrite").json(lake.state("next_start"))
+    staged = read_batches(spark, lake.state("staged_orders"), (start, end))
     return staged.select(
         "id", "customer_id", "credit_card", "order_date", "delivery_date", "cash_or_card", "is_delivered",
         "product_id", "quantity_product", "received_at", "load_date",

@@ -8,14 +8,15 @@
 
 The load writes all three serving tables to new folders and then switches to
 them in one step, so a load that stops anywhere leaves the published tables as
-they were.  Staged folders are fully replaced on every run and customers are
-added only for ids not yet stored, so rerunning an interrupted load ends with
-the same tables as one clean run.
+they were.  Publishing one table alone works the same way.  A full load replaces
+what is staged, and customers are added only for ids not yet stored, so rerunning
+an interrupted load ends with the same tables as one clean run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -27,6 +28,7 @@ from orderlake.operators import contracts
 from orderlake.operators.cleaning import clean_customers, stage_orders_frame, stage_products_frame
 from orderlake.operators.versions import latest_per_key
 from orderlake.schemas import SERVING_CONTRACTS, TableContract
+from orderlake.sources.batches import read_batches, stage_batch
 from orderlake.sources.files import read_parquet_or_none, read_staged, write_counted, write_parquet
 from orderlake.sources.raw import RawTables, read_checked, table_path
 from orderlake.workspace import Lake, current_release, new_release, new_run_dir, publish_release, run_timestamp
@@ -44,7 +46,7 @@ def stored_ids(spark: SparkSession, path: str) -> DataFrame | None:
 
 @dataclass(frozen=True)
 class Staged:
-    """A staged folder read back, and the rows the staging wrote."""
+    """The staged rows read back, and how many the staging wrote."""
 
     rows: DataFrame
     written: int
@@ -56,8 +58,15 @@ def stage_products_counted(raw_products: DataFrame, lake: Lake, run_ts: dt.datet
 
 
 def stage_orders_counted(raw_orders: DataFrame, lake: Lake, run_ts: dt.datetime) -> Staged:
-    written = write_counted(stage_orders_frame(raw_orders, run_ts), lake.staged("orders"))
-    return Staged(read_staged(raw_orders.sparkSession, lake.staged("orders")), written)
+    spark = raw_orders.sparkSession
+    written = stage_batch(stage_orders_frame(raw_orders, run_ts), lake.staged("orders"), lake.state("staged_orders"))
+    return Staged(staged_orders(spark, lake), written)
+
+
+def staged_orders(spark: SparkSession, lake: Lake) -> DataFrame:
+    """All staged order records: the last full load, and the arrival windows
+    staged since.  Nothing staged is an error."""
+    return read_batches(spark, lake.state("staged_orders"))
 
 
 def stage_products(raw_products: DataFrame, lake: Lake, run_ts: dt.datetime) -> DataFrame:
@@ -69,7 +78,7 @@ def stage_products(raw_products: DataFrame, lake: Lake, run_ts: dt.datetime) ->
 
 def stage_orders(raw_orders: DataFrame, lake: Lake, run_ts: dt.datetime) -> DataFrame:
     """Flatten, flag and date-parse every landed order row (repeats kept),
-    stamp it and replace the staged orders folder."""
+    stamp it and replace all staged orders."""
     return stage_orders_counted(raw_orders, lake, run_ts).rows
 
 
@@ -131,21 +140,33 @@ def load_customers_counted(
 ) -> Appended:
     spark = raw_customers.sparkSession
     check_birthdays(raw_customers)
-    batch = new_customers(raw_customers, lake, run_ts, on_conflict)
-    batch_dir = f"{lake.state('customer_batches')}/{run_ts.strftime('%Y%m%dT%H%M%S')}"
-    appended = write_counted(batch, batch_dir)
+    before, release = current_release(spark, lake), new_release(lake)
+    batch_dir = f"{release.state('customer_batches')}/{release.release}"
+    appended = write_counted(new_customers(raw_customers, before, run_ts, on_conflict), batch_dir)
     rows = spark.read.parquet(batch_dir)
-    write_parquet(rows, lake.serving("customers"), mode="append")
+    write_customers(rows, before, release)
+    publish_release(spark, release, ["customers"], based_on=before)
     return Appended(rows, raw_customers.count(), appended)
 
 
+def write_customers(added: DataFrame, before: Lake, release: Lake) -> int:
+    """Write the release's serving customers: the added rows and those stored
+    before.  Returns how many were added."""
+    count = write_counted(added, release.serving("customers"))
+    stored = read_parquet_or_none(added.sparkSession, before.serving("customers"))
+    if stored is not None:
+        write_parquet(stored, release.serving("customers"), mode="append")
+    return count
+
+
 def load_customers(
     raw_customers: DataFrame, lake: Lake, run_ts: dt.datetime, on_conflict: str = "skip"
 ) -> DataFrame:
     """Append this run's customers to the serving table, by default skipping
     ids it already holds; returns the rows appended.  The batch is written
-    once to the run's state folder first, so the append copies exactly the
-    rows that were checked."""
+    once to a folder of its own first, so the append copies exactly the rows
+    that were checked.  If another run publishes customers in the meantime,
+    this one fails and appends nothing."""
     return load_customers_counted(raw_customers, lake, run_ts, on_conflict).rows
 
 
@@ -201,10 +222,23 @@ def tag_products(staged: DataFrame) -> DataFrame:
     return rows.withColumn("rules", contracts.broken_rules(contracts.staged_product_rules())).drop("_rows_per_id")
 
 
+def _alone(publish: Callable[[SparkSession, Lake], Published], spark: SparkSession, lake: Lake, table: str) -> Published:
+    """Publish one table in a release of its own."""
+    before, release = current_release(spark, lake), new_release(lake)
+    published = publish(spark, release)
+    publish_release(spark, release, [table], based_on=before)
+    return published
+
+
 def publish_products(spark: SparkSession, lake: Lake) -> Published:
     """Check every staged product row against the products contract and
     replace the serving table with the passing rows; the rest go to the
-    quarantine with their rule names."""
+    quarantine with their rule names.
+
+    Given the lake of a new release, the tables are only written, for the caller
+    to publish with others."""
+    if not lake.release:
+        return _alone(publish_products, spark, lake, "products")
     staged = read_staged(spark, lake.staged("products"))
     quarantine_cols = [*schemas.PRODUCT_COLUMNS, "rules"]
     published, quarantined = _write_split(
@@ -231,8 +265,13 @@ def tag_orders(staged: DataFrame) -> DataFrame:
 def publish_orders(spark: SparkSession, lake: Lake) -> Published:
     """Keep each staged order's latest version, check it against the orders
     contract and replace the serving table; breaking rows are quarantined
-    by id and rule names only, never with the card number."""
-    staged = read_staged(spark, lake.staged("orders"))
+    by id and rule names only, never with the card number.
+
+    Given the lake of a new release, the tables are only written, for the caller
+    to publish with others."""
+    if not lake.release:
+        return _alone(publish_orders, spark, lake, "orders")
+    staged = staged_orders(spark, lake)
     published, quarantined = _write_split(
         tag_orders(staged), schemas.SERVING_ORDER_COLUMNS, ORDER_QUARANTINE_COLUMNS, lake, "orders"
     )
@@ -260,7 +299,8 @@ def run_load(sources: LoadSources, lake: Lake, run_ts: dt.datetime) -> DataFrame
     metadata, not from extra passes over the data.
 
     The new tables become current together, as the last step; read them
-    through :func:`orderlake.workspace.current_release`."""
+    through :func:`orderlake.workspace.current_release`.  If another run has
+    published since this one began, the load fails and changes no table."""
     spark = sources.orders.sparkSession
     check_birthdays(sources.customers)
     before, release = current_release(spark, lake), new_release(lake)
@@ -268,11 +308,8 @@ def run_load(sources: LoadSources, lake: Lake, run_ts: dt.datetime) -> DataFrame
     staged_orders = stage_orders_counted(sources.orders, lake, run_ts)
     products = publish_products(spark, release)
     orders = publish_orders(spark, release)
-    added = write_counted(new_customers(sources.customers, before, run_ts), release.serving("customers"))
-    stored = read_parquet_or_none(spark, before.serving("customers"))
-    if stored is not None:
-        write_parquet(stored, release.serving("customers"), mode="append")
-    publish_release(spark, release)
+    added = write_customers(new_customers(sources.customers, before, run_ts), before, release)
+    publish_release(spark, release, based_on=before)
     counts = [
         ("customers", sources.customers.count(), added, 0),
         ("products", staged_products.written, products.published, products.quarantined),

@@ -83,7 +83,7 @@ def read_staged(spark: SparkSession, path: str, schema: StructType | None = None
         if is_missing_path(e):
             raise EmptyInputError(f"no staged data under {path}") from None
         raise
-    if not df.inputFiles() or df.limit(1).count() == 0:
+    if df.isEmpty():
         raise EmptyInputError(f"no staged data under {path}")
     return df
 

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from orderlake.sources.files import read_parquet_or_none
+from orderlake.sources.change_log import change, last_change
 
 
 class WorkspaceError(RuntimeError):
@@ -39,7 +39,6 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise WorkspaceError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="orderlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -71,51 +70,66 @@ class Lake:
     """Folder layout of one deployment: staged files, serving tables and
     quarantined rows, all below one root URI (any Hadoop file system).
 
-    With a ``release``, serving and quarantined rows are those of one load."""
+    A release is the folder of the tables that one run writes.  ``published``
+    names the release that holds each current table; see :func:`current_release`."""
 
     root: str
     release: str = ""
+    published: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str) -> Lake:
         return cls(new_run_dir(spark, name))
 
-    @property
-    def _published(self) -> str:
-        return f"{self.root}/releases/{self.release}" if self.release else self.root
+    def _folder(self, table: str) -> str:
+        release = self.release or self.published.get(table)
+        return f"{self.root}/releases/{release}" if release else self.root
 
     def staged(self, table: str) -> str:
         return f"{self.root}/transformed_data/{table}"
 
     def serving(self, table: str) -> str:
-        return f"{self._published}/serving/{table}"
+        return f"{self._folder(table)}/serving/{table}"
 
     def quarantine(self, table: str) -> str:
-        return f"{self._published}/quarantine/{table}"
+        return f"{self._folder(table)}/quarantine/{table}"
 
     def state(self, name: str) -> str:
         return f"{self.root}/_state/{name}"
 
 
-RELEASES = "number long, release string"
+SERVING_TABLES = ("customers", "products", "orders")
+
+
+class ReleaseConflict(RuntimeError):
+    """Another run has published a table since this run read it."""
 
 
 def current_release(spark: SparkSession, lake: Lake) -> Lake:
-    """The lake with the release that was published last; without one, the
-    tables right below the lake's root."""
-    published = read_parquet_or_none(spark, lake.state("releases"))
-    last = None if published is None else published.orderBy(F.desc("number")).first()
-    return replace(lake, release=last.release if last else "")
+    """The lake with the current serving and quarantine tables.  A table that was
+    never published is looked for right below the lake's root."""
+    _, published = last_change(spark, lake.state("releases"))
+    return replace(lake, release="", published=published or {})
 
 
 def new_release(lake: Lake) -> Lake:
-    """Fresh folders for the tables of one load, which no reader sees yet."""
+    """Fresh folders for the tables of one run, which no reader sees yet."""
     return replace(lake, release=uuid.uuid4().hex)
 
 
-def publish_release(spark: SparkSession, lake: Lake) -> None:
-    """Make the lake's release the current one by appending one row, in one
-    file, to the list of releases.  One load at a time may publish."""
-    published = read_parquet_or_none(spark, lake.state("releases"))
-    number = 0 if published is None else published.count()
-    spark.createDataFrame([(number, lake.release)], RELEASES).coalesce(1).write.mode("append").parquet(lake.state("releases"))
+def publish_release(
+    spark: SparkSession, release: Lake, tables: Sequence[str] = SERVING_TABLES, based_on: Lake | None = None
+) -> None:
+    """Make the release's ``tables`` the current ones, all in one step; other
+    tables stay as they are.
+
+    With ``based_on``, the lake as the run first read it, the run fails and
+    changes nothing if one of the tables has been published since then."""
+
+    def switched(published: dict[str, str] | None) -> dict[str, str]:
+        published = published or {}
+        if based_on and any(published.get(t) != based_on.published.get(t) for t in tables):
+            raise ReleaseConflict(f"published by another run: {', '.join(tables)}")
+        return published | {t: release.release for t in tables}
+
+    change(spark, release.state("releases"), switched)

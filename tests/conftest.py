@@ -19,9 +19,7 @@ def spark():
         extra={"spark.driver.memory": "4g"},
     )
     if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="orderlake-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-tests-"))
     yield session
     session.stop()
 

@@ -48,7 +48,7 @@ def test_customer_rerun_appends_nothing(spark):
     lake = Lake.fresh(spark, "test_rerun")
     first = pipeline.load_customers(raw, lake, T).count()
     second = pipeline.load_customers(raw, lake, T + dt.timedelta(hours=1)).count()
-    stored = spark.read.parquet(lake.serving("customers"))
+    stored = spark.read.parquet(current_release(spark, lake).serving("customers"))
     assert first == raw.count() and second == 0
     assert stored.count() == stored.select("id").distinct().count() == raw.count()
 
@@ -61,7 +61,7 @@ def test_bad_birthday_fails_and_appends_nothing(spark):
     lake = Lake.fresh(spark, "test_bad_birthday")
     with pytest.raises(Exception):
         pipeline.load_customers(raw, lake, T)
-    assert pipeline.stored_ids(spark, lake.serving("customers")) is None
+    assert pipeline.stored_ids(spark, current_release(spark, lake).serving("customers")) is None
 
 
 def test_strict_staging_fails_on_bad_price_and_stages_nothing(spark):
@@ -143,9 +143,9 @@ def test_append_conflict_modes(spark):
     n = pipeline.load_customers(raw, lake, T).count()
     with pytest.raises(pipeline.KeyConflict):
         pipeline.load_customers(raw, lake, T, on_conflict="error")
-    assert spark.read.parquet(lake.serving("customers")).count() == n
+    assert spark.read.parquet(current_release(spark, lake).serving("customers")).count() == n
     pipeline.load_customers(raw, lake, T, on_conflict="append")
-    assert spark.read.parquet(lake.serving("customers")).count() == 2 * n
+    assert spark.read.parquet(current_release(spark, lake).serving("customers")).count() == 2 * n
 
 
 def _published(spark, lake):

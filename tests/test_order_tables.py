@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.versions import current_orders
 from orderlake.plans import orders
-from orderlake.plans.pipeline import stage_orders_frame
+from orderlake.plans.pipeline import stage_orders_frame, staged_orders
 from orderlake.sources.raw import RawTables
 from orderlake.workspace import Lake, new_run_dir
 from tests.compare import spark_rows
@@ -93,7 +93,7 @@ def test_consecutive_windows_reassemble_the_stage(spark, raw):
         union = union.unionByName(p)
     full = stage_orders_frame(raw, T)
     same(union.select(*full.columns), full)
-    same(spark.read.parquet(lake.staged("orders")).select(*full.columns), full)
+    same(staged_orders(spark, lake).select(*full.columns), full)
 
 
 def test_partitions_hold_only_their_month(spark):

@@ -6,6 +6,7 @@ import uuid
 import pytest
 
 from orderlake.plans.orders import stage_arrival_window
+from orderlake.plans.pipeline import staged_orders
 from orderlake.sources.raw import RawTables
 from orderlake.sources.tables import append_table, replace_table
 from orderlake.streaming.jobs import StreamPaths, daily_sales_watermarked_stream, misdated_orders_stream
@@ -31,7 +32,7 @@ def test_a_retried_window_replaces_its_rows(spark, scratch):
     start, end = dt.datetime(2024, 1, 1, tzinfo=UTC), dt.datetime(2024, 4, 1, tzinfo=UTC)
     for _ in range(2):
         staged = stage_arrival_window(orders, lake, start, end, end).count()
-    assert staged > 0 and spark.read.parquet(lake.staged("orders")).count() == staged
+    assert staged > 0 and staged_orders(spark, lake).count() == staged
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
