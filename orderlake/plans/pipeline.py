@@ -151,9 +151,11 @@ def load_customers_counted(
 
 def write_customers(added: DataFrame, before: Lake, release: Lake) -> int:
     """Write the release's serving customers: the added rows and those stored
-    before.  Returns how many were added."""
-    count = write_counted(added, release.serving("customers"))
+    before, with all columns of the stored table.  Returns how many were added."""
     stored = read_parquet_or_none(added.sparkSession, before.serving("customers"))
+    if stored is not None:
+        added = stored.limit(0).unionByName(added, allowMissingColumns=True)
+    count = write_counted(added, release.serving("customers"))
     if stored is not None:
         write_parquet(stored, release.serving("customers"), mode="append")
     return count
@@ -262,16 +264,17 @@ def tag_orders(staged: DataFrame) -> DataFrame:
     return current.withColumn("rules", contracts.broken_rules(contracts.order_rules()))
 
 
-def publish_orders(spark: SparkSession, lake: Lake) -> Published:
+def publish_orders(spark: SparkSession, lake: Lake, staged: DataFrame | None = None) -> Published:
     """Keep each staged order's latest version, check it against the orders
     contract and replace the serving table; breaking rows are quarantined
     by id and rule names only, never with the card number.
 
     Given the lake of a new release, the tables are only written, for the caller
-    to publish with others."""
+    to publish with others.  ``staged`` replaces the staged orders, and may be
+    empty."""
     if not lake.release:
-        return _alone(publish_orders, spark, lake, "orders")
-    staged = staged_orders(spark, lake)
+        return _alone(lambda spark, release: publish_orders(spark, release, staged), spark, lake, "orders")
+    staged = staged_orders(spark, lake) if staged is None else staged
     published, quarantined = _write_split(
         tag_orders(staged), schemas.SERVING_ORDER_COLUMNS, ORDER_QUARANTINE_COLUMNS, lake, "orders"
     )

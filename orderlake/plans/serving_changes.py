@@ -7,15 +7,15 @@ find either all of it or none."""
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake import schemas
-from orderlake.operators.versions import current_orders
+from orderlake.operators.versions import current_orders, latest_per_key
 from orderlake.plans import pipeline
 from orderlake.plans.inputs import CURRENT_ORDERS_SQL, MDY_SQL
+from orderlake.sources.change_log import ENTRY
 from orderlake.sources.files import write_parquet
 from orderlake.sources.raw import RawTables
 from orderlake.workspace import Lake, current_release, new_release, publish_release, run_timestamp
@@ -28,7 +28,7 @@ ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def iso_day_or_fail(column: str) -> Column:
     """Text in the layout yyyy-MM-dd as a date; NULL stays NULL, and any other
     text fails the query, whatever the session's ANSI setting."""
-    text = F.col(column)
+    text = F.col(column).cast("string")
     day = F.when(text.rlike(ISO_DAY), F.try_to_date(text, "yyyy-MM-dd"))
     wrong = F.raise_error(F.lit(f"{column}: text is no day as yyyy-MM-dd")).cast("date")
     return F.when(text.isNotNull() & day.isNull(), wrong).otherwise(day).alias(column)
@@ -42,30 +42,31 @@ class Migrated:
     stored_already: DataFrame
 
 
-def migrate_orders(spark: SparkSession, old: DataFrame, lake: Lake) -> Migrated:
-    """Add the rows of an older orders table to the serving orders.
+def migrate_orders(spark: SparkSession, typed: DataFrame, lake: Lake) -> Migrated:
+    """Replace serving orders that an older load published by the ``typed`` table
+    that newer loads fill, with the old rows added to it.
 
     The old table holds both dates as text and names its load time
-    ``current_timestamp``.  Rows whose id the serving table has stay out; their
-    ids are returned, and kept in the release's quarantine folder.  The merged
-    table replaces the serving one, columns and types included.  One date that is
-    no real day fails the job, which then changes nothing.  A second run adds no
-    row."""
+    ``current_timestamp``.  Of an id in both tables the typed row stays, and the
+    quarantine reports the id.  Table and schema are switched in one step.  One old
+    date that is no real day fails the job, which then changes nothing.  A second
+    run gives the same table."""
     before, release = current_release(spark, lake), new_release(lake)
-    stored = spark.read.parquet(before.serving("orders"))
-    typed = old.withColumnRenamed("current_timestamp", "load_date").withColumns({c: iso_day_or_fail(c) for c in ("order_date", "delivery_date")})
-    # By name, in the serving table's order and types.
-    typed = typed.select(*(F.col(f.name).cast(f.dataType) for f in stored.schema.fields))
-    matched = typed.join(stored.select("id", F.lit(True).alias("_stored")), "id", "left")
-    # One scan checks and matches all old rows, so a bad date stops the job before anything is published.
+    old = spark.read.parquet(before.serving("orders")).withColumnRenamed("current_timestamp", "load_date")
+    dated = old.withColumns({c: iso_day_or_fail(c) for c in ("order_date", "delivery_date")})
+    # By name, in the typed table's order and types.
+    dated = latest_per_key(dated.select(*(F.col(f.name).cast(f.dataType) for f in typed.schema.fields)), ["id"], "load_date")
+    matched = dated.join(typed.select("id", F.lit(True).alias("_stored")), "id", "left")
+    # Written first: this checks every old date before the merged table is begun.
     checked = f"{release.state('migrated_orders')}/{release.release}"
-    write_parquet(matched.withColumn("_stored", F.coalesce("_stored", F.lit(False))), checked)
+    write_parquet(matched, checked)
     matched = spark.read.parquet(checked)
-    write_parquet(matched.where("_stored").select("id"), release.quarantine("orders"))
-    added = matched.where("not _stored").select(*stored.columns)
-    write_parquet(stored.unionByName(added), release.serving("orders"))
+    added = matched.where("_stored is null").select(*typed.columns)
+    write_parquet(typed.unionByName(added), release.serving("orders"))
+    reported = matched.where("_stored").select("id", F.array(F.lit("id_stored_already")).alias("rules"), "load_date")
+    write_parquet(reported, release.quarantine("orders"))
     publish_release(spark, release, ["orders"], based_on=before)
-    return Migrated(spark.read.parquet(release.serving("orders")), spark.read.parquet(release.quarantine("orders")))
+    return Migrated(spark.read.parquet(release.serving("orders")), spark.read.parquet(release.quarantine("orders")).select("id"))
 
 
 # -- personal data ----------------------------------------------------------------------
@@ -91,13 +92,13 @@ def anonymise_inactive_customers(spark: SparkSession, orders: DataFrame, lake: L
     nothing.
 
     Earlier releases and the staged records still hold the removed values.  Delete
-    the folders that :func:`replaced_releases` names by your retention rules."""
+    the folders that :func:`replaced_folders` names by your retention rules."""
     before, release = current_release(spark, lake), new_release(lake)
     active = active_customers(orders, as_of, months).withColumn("_active", F.lit(True))
     stored = spark.read.parquet(before.serving("customers")).drop("anonymised")
-    marked = stored.join(active.withColumnRenamed("customer_id", "id"), "id", "left").withColumn("anonymised", F.col("_active").isNull())
-    kept = [F.col(c) if c in KEPT_OF_INACTIVE else F.when(~F.col("anonymised"), F.col(c)).alias(c) for c in stored.columns]
-    write_parquet(marked.select(*kept, "anonymised"), release.serving("customers"))
+    marked = stored.join(active.withColumnRenamed("customer_id", "id"), "id", "left")
+    kept = [F.col(c) if c in KEPT_OF_INACTIVE else F.when(F.col("_active"), F.col(c)).alias(c) for c in stored.columns]
+    write_parquet(marked.select(*kept, F.col("_active").isNull().alias("anonymised")), release.serving("customers"))
     customers = spark.read.parquet(release.serving("customers"))
 
     # An order's customer is looked up among the inactive ones: a third of all
@@ -112,15 +113,13 @@ def anonymise_inactive_customers(spark: SparkSession, orders: DataFrame, lake: L
     return customers.drop("load_date")
 
 
-def replaced_releases(spark: SparkSession, lake: Lake) -> list[str]:
-    """Folders of releases that no current serving table uses, oldest first."""
-    from orderlake.sources.change_log import ENTRY
-
-    current = set(current_release(spark, lake).published.values())
+def replaced_folders(spark: SparkSession, lake: Lake) -> list[str]:
+    """Folders of serving tables that newer releases have replaced, oldest first."""
+    current = current_release(spark, lake).published
     listed = spark.read.schema(ENTRY).json(lake.state("releases"))
     named = listed.select("number", F.explode(F.from_json("value", "map<string,string>")).alias("table", "release"))
-    rows = named.groupBy("release").agg(F.min("number").alias("number")).orderBy("number").collect()
-    return [f"{lake.root}/releases/{r.release}" for r in rows if r.release not in current]
+    rows = named.groupBy("release", "table").agg(F.min("number").alias("number")).orderBy("number", "table").collect()
+    return [replace(lake, release=r.release).serving(r.table) for r in rows if current[r.table] != r.release]
 
 
 # -- where landed records ended ---------------------------------------------------------
