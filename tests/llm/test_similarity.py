@@ -120,3 +120,19 @@ def test_short_passages_with_changed_words_are_found_to_their_ends(documents):
     # A paragraph at an end may be alike in spite of a few words of its own.
     whole = [i for i, passage in want.items() if i in found and passage in found[i][0] and found[i][1] <= 57]
     assert len(whole) >= 57, {i: found.get(i) for i in want if i not in whole}
+
+
+def test_large_sets_around_the_threshold_equal_brute_force(documents):
+    rng, texts = random.Random(12), []
+    for size in (185, 250, 262, 340, 900, 3000):
+        base = prose(rng, size).split()
+        for share in (0, 5, 6, 7):  # a changed word changes five shingles
+            copy = list(base)
+            for at in rng.sample(range(5, size), size * share // 200):
+                copy[at] = "changed" + rng.choice(WORDS)
+            texts.append(" ".join(copy))
+        texts.append(" ".join(base[: size * 76 // 100]))
+    texts.append(texts[-1] + " end")
+    rows = documents([*texts, texts[3], texts[3] + " x"], ids=[*range(len(texts)), None, None])
+    got = sorted(tuple(r) for r in similar_documents(rows).collect() if r.doc_id is not None)
+    assert got == components(texts)
