@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -29,7 +30,7 @@ from orderlake.llm.words import U64, Words, distinct_words, mix, slices, words_o
 TABLE_BITS = 16
 LONGEST_GRAM = 4
 SAMPLE_PER_LANGUAGE = 600
-SAMPLE_CHARS = 8_000
+SAMPLE_PASSAGES, PASSAGE_CHARS = 8, 1_000  # of a longer text, this many passages are learned from
 UNKNOWN = "und"
 
 
@@ -40,9 +41,9 @@ class Model:
     moves: np.ndarray  # language x language, log scale
 
 
-def _features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(feature, word)`` pairs, and each word's number of letters; characters
-    beyond ASCII count as letters."""
+def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """``(feature, word)`` pairs of the words' letters; all characters beyond ASCII
+    are taken for letters here."""
     letter = np.flatnonzero((words.data >= 97) & (words.data <= 122) | (words.data >= 128))
     word = np.searchsorted(words.end, letter, side="right")
     letters = np.bincount(word, minlength=len(words.row))
@@ -61,7 +62,14 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if len(spelt):
         keys.append(np.add.reduceat(mix(value + (place.astype(U64) << U64(9))), first[spelt]))
         owners.append(spelt)
-    return (mix(np.concatenate(keys)) >> U64(64 - TABLE_BITS)).astype(np.int64), np.concatenate(owners), letters
+    return (mix(np.concatenate(keys)) >> U64(64 - TABLE_BITS)).astype(np.int64), np.concatenate(owners)
+
+
+def _letters(words: Words) -> np.ndarray:
+    """The number of letters, of any script, in each of the distinct words."""
+    offsets = np.r_[words.start, len(words.data)].astype(np.int64)
+    text = pa.LargeStringArray.from_buffers(words.rows, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(words.data)))
+    return pc.count_substring_regex(text, r"\p{L}").to_numpy()
 
 
 def _emissions(weights: np.ndarray, feature: np.ndarray, owner: np.ndarray, words: int) -> np.ndarray:
@@ -141,7 +149,7 @@ def fit(texts: list[str], labels: list[str], passes: int = 4, rate: float = 0.3)
             if not n:
                 continue
             kinds, kind = distinct_words(words)
-            feature, owner, _ = _features(kinds)
+            feature, owner = _features(kinds)
             truth = label[at : at + 400][words.row]
             begins = np.arange(n) % 200 == 0
             chance = posteriors(_emissions(weights, feature, owner, kinds.rows)[kind], moves, begins)
@@ -164,25 +172,31 @@ def fit(texts: list[str], labels: list[str], passes: int = 4, rate: float = 0.3)
 
 
 def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
-    """A model from ``docs(text, lang)``.  It is fitted on at most
-    ``per_language`` labelled texts of each language, those with the smallest
-    hashes, and on the first ``SAMPLE_CHARS`` characters of each."""
-    labelled = docs.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("order"))
-    languages = [r.lang for r in labelled.select("lang").distinct().collect()]
-    texts, labels = [], []
-    for lang in sorted(languages):
-        first = labelled.where(F.col("lang") == lang).select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), "order")
-        rows = first.orderBy("order", "text").limit(per_language).collect()
-        texts += [r.text for r in rows]
-        labels += [lang] * len(rows)
-    return fit(texts, labels)
+    """A model from ``docs(text, lang)``.  It is fitted on about ``per_language``
+    distinct labelled texts of each language, drawn by the hash of the text.  Of
+    texts beyond 8,000 characters it learns from eight passages, spread evenly from
+    the start to the end."""
+    order = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
+    labelled = docs.where("text is not null and lang is not null").select("text", "lang", order.alias("order"))
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("order").alias("n")).collect()  # one row for each language
+    if not sizes:
+        return fit([], [])
+    cuts = {r.lang: int(min(1.0, per_language / r.n) * (1 << 40)) for r in sizes}
+    cut = F.element_at(F.create_map(*(F.lit(x) for pair in cuts.items() for x in pair)), F.col("lang"))
+    step = (F.length("text") - PASSAGE_CHARS) / (SAMPLE_PASSAGES - 1)
+    spread = F.transform(F.sequence(F.lit(0), F.lit(SAMPLE_PASSAGES - 1)), lambda i: F.substring(F.col("text"), (1 + i * step).cast("int"), F.lit(PASSAGE_CHARS)))
+    passages = F.when(F.length("text") > SAMPLE_PASSAGES * PASSAGE_CHARS, F.array_join(spread, " ")).otherwise(F.col("text"))
+    drawn = labelled.where(F.col("order") < cut).select("lang", "order", passages.alias("text")).distinct().collect()
+    drawn.sort(key=lambda r: (r.lang, r.order, r.text))
+    return fit([r.text for r in drawn], [r.lang for r in drawn])
 
 
 def predict(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray]:
     """The language (-1: none) and its share of each text's letters."""
     words = words_of(texts, lower=True)
     kinds, kind = distinct_words(words)
-    feature, owner, letters = _features(kinds)
+    feature, owner = _features(kinds)
+    letters = _letters(kinds)
     begins = np.r_[True, words.row[1:] != words.row[:-1]][: len(words.row)]
     chance = posteriors(_emissions(model.weights, feature, owner, kinds.rows)[kind], model.moves, begins)
     share = np.column_stack([np.bincount(words.row, weights=c * letters[kind], minlength=len(texts)) for c in chance.T])

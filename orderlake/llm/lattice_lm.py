@@ -135,6 +135,19 @@ def _scorer(vocabulary: Vocabulary, frequent: np.ndarray, frequent_log10: np.nda
     return score
 
 
+def _most_frequent(counts: DataFrame) -> DataFrame:
+    """At most ``FREQUENT_WORDS`` words, those with the highest counts.  The cut is
+    found from the number of words in each size class, so no task sends others."""
+    size = F.floor(F.log2("count") * 8).alias("size")  # eight classes for each doubling
+    cut, held = None, 0
+    for r in counts.groupBy(size).agg(F.count("*").alias("n")).orderBy(F.desc("size")).collect():
+        held += r.n
+        if held > FREQUENT_WORDS:
+            break
+        cut = r["size"]
+    return counts.where(size >= cut) if cut is not None else counts.limit(0)
+
+
 def score_texts(docs: DataFrame, vocabulary: Vocabulary, passes: int = 2) -> DataFrame:
     """One row per row of ``docs(doc_id, text, held_out)``: its tokens, how many of
     them the training texts know, the training tokens, and two log10
@@ -156,7 +169,7 @@ def score_texts(docs: DataFrame, vocabulary: Vocabulary, passes: int = 2) -> Dat
             uses[r.piece] = r.uses
         vocabulary = reweighted(vocabulary, uses, ends)
 
-    top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).select("word", "count").toPandas()
+    top = _most_frequent(counts).select("word", "count").toPandas()
     keys = top.word.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
     room = total + kinds + 1

@@ -39,14 +39,27 @@ def test_languages_of_unseen_and_odd_texts(documents):
         return " ".join(rng.choice(stems[lang]) + rng.choice(stems[lang]) for _ in range(n))
 
     model = language_crf.fit([text(x, 80) for x in "aa bb".split() * 20], ["aa", "bb"] * 20)
-    texts = [text("aa", 30), text("bb", 30), text("aa", 30) + " " + text("bb", 5), None, "", "12 .. 7", "Kol"]
+    texts = [text("aa", 30), text("bb", 30), text("aa", 30) + " " + text("bb", 5), None, "", "12 .. 7", "Kol", "12 — 34 €", "“12”", "12 kol"]
     got = {r.doc_id: (r.lang_pred, r.score) for r in language_crf.label_languages(documents(texts), model).collect()}
-    assert [got[i][0] for i in range(7)] == ["aa", "bb", "aa", "und", "und", "und", "aa"]
+    assert [got[i][0] for i in range(10)] == ["aa", "bb", "aa", "und", "und", "und", "aa", "und", "und", "aa"]
     assert all(0 <= score <= 1 for _, score in got.values()) and got[2][1] < got[0][1]
     nothing = language_crf.train(documents(["x"]).selectExpr("*", "cast(null as string) as lang"))
     assert {r.lang_pred for r in language_crf.label_languages(documents(texts), nothing).collect()} == {"und"}
 
 
+def test_a_language_is_learned_from_whole_texts_without_copies(spark, monkeypatch):
+    taken = {}
+    monkeypatch.setattr(language_crf, "fit", lambda texts, labels: taken.update(texts=texts, labels=labels))
+    long = "start " * 3000 + "middle " * 3000 + "end " * 3000
+    rows = [(long, "aa")] + [("one copied text", "aa")] * 500 + [(f"text {i}", "bb") for i in range(3000)] + [(None, "bb"), ("x", None)]
+    language_crf.train(spark.createDataFrame(rows, "text string, lang string").repartition(4), per_language=300)
+    assert taken["labels"].count("aa") == 2 and 200 < taken["labels"].count("bb") < 400
+    passages = next(t for t in taken["texts"] if "start" in t)
+    assert "middle" in passages and "end" in passages and len(passages) < 8_100
+    language_crf.train(spark.createDataFrame([], "text string, lang string"))
+    assert taken["texts"] == []
+
+
 # Made-up credentials that no service has issued.
 SECRETS = [
     None, "", "nothing here", "password = 'abcdef' and token:ab", "AKIA" + "Z" * 16 + " AKIASHORT", "0123456789abcdef" * 2,
