@@ -33,14 +33,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.storage import stored
+from orderlake.llm.storage import likely_rows, stored
 from orderlake.llm.words import U64, distinct_pairs, mix, shingles, slices, words_of
 from orderlake.operators.graph import connected_components
 
 BAND = 4  # sizes in [4^i, 4^(i+1)) share one partitioning of the hash domain
 LARGE = 256  # sets of this size have signatures of subsets of parts
 PARTS = 64  # parts of a large set
-SLOTS = 1 << 20  # hash slots that tell documents apart before their texts are moved
 SKETCH = 256  # bytes of a set's sketch: one of the smallest hash in each 256th of the hash domain, 0 if it has none
 DEVIATIONS = 7  # standard deviations that the sketches of a similar pair may fall short
 BLOCK_SETS = 1_000  # sets in one block of a family, on average
@@ -189,11 +188,9 @@ def _with_sets(docs: DataFrame, nodes: DataFrame, placed: DataFrame, width: int)
     columns = [c for c in placed.columns if c != "node"]
     wanted = placed.groupBy("node").agg(F.collect_list(F.struct(*columns)).alias("places")).join(nodes.select("node", "key"), "node")
     wanted = stored(wanted, "shingle-places")
-    slot = F.pmod(F.xxhash64("key"), F.lit(SLOTS)).alias("slot")
-    # At most SLOTS rows; they keep most texts that are not wanted from being moved.
-    near = docs.select("key", "text", slot).join(F.broadcast(wanted.select(slot).distinct()), "slot", "left_semi")
+    near = likely_rows(docs.select("key", "text"), F.col("key"), wanted, F.col("key"))
     schema = wanted.select("node", F.array(F.lit(0).cast("long")).alias("shingles"), "places").schema
-    read = near.select("key", "text").join(wanted, "key").mapInArrow(_set_reader(width), schema)
+    read = near.join(wanted, "key").mapInArrow(_set_reader(width), schema)
     return read.select("node", "shingles", F.explode("places").alias("place")).select("node", "shingles", "place.*")
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.ngram_jaccard import linker, meeting_blocks, relabel
-from orderlake.llm.storage import stored
+from orderlake.llm.storage import likely_rows, stored
 from orderlake.llm.words import U64, Words, distinct_pairs, mix, slices, words_of
 
 REACH = 6  # words either way that a cut's hash must exceed
@@ -80,15 +80,40 @@ def _identities(sets: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.nda
 
 def _bander(width: int, bands: int):
     def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The distinct paragraphs of a slice of texts, once for each band, with the
+        smallest and largest doc_id that holds them."""
         for batch in batches:
-            for a, b in slices(batch.column(1)):
-                words = words_of(batch.column(1)[a:b], lower=True)
+            for a, b in slices(batch.column("text")):
+                words = words_of(batch.column("text")[a:b], lower=True)
                 first = _paragraphs(words)
                 if not len(first):
                     continue
                 sets = _shingle_sets(words, first, width)
                 start, node = _identities(sets)
-                # Positions in code points, from the start of the text.
+                node, at, kind = np.unique(node, return_index=True, return_inverse=True)
+                ids = batch.column("doc_id")[a:b].to_numpy()[words.row[first]]
+                order = np.lexsort((ids, kind))
+                ends = np.r_[0, np.cumsum(np.bincount(kind))]
+                low, high = ids[order[ends[:-1]]], ids[order[ends[1:] - 1]]
+                for k in range(bands):
+                    least = np.minimum.reduceat(mix(sets[1] ^ mix(np.array([k + 1], U64))), start)[at]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(least.view(np.int64)), pa.array(node.view(np.int64)), pa.array(low), pa.array(high)], ["band", "node", "low", "high"]
+                    )
+
+    return band
+
+
+def _placer(width: int):
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every paragraph's place, in code points from the start of its text."""
+        for batch in batches:
+            for a, b in slices(batch.column("text")):
+                words = words_of(batch.column("text")[a:b], lower=True)
+                first = _paragraphs(words)
+                if not len(first):
+                    continue
+                _, node = _identities(_shingle_sets(words, first, width))
                 points = np.r_[0, np.cumsum((words.data & 0xC0) != 0x80)]
                 row = words.row[first]
                 zero = points[words.text_start]
@@ -98,16 +123,13 @@ def _bander(width: int, bands: int):
                 last = np.r_[row[1:] != row[:-1], True]
                 end[last] = length[row[last]]
                 count = np.diff(np.r_[first, len(words.row)])
-                ids = batch.column(0)[a:b].take(pa.array(row))
-                for k in range(bands):
-                    least = np.minimum.reduceat(mix(sets[1] ^ mix(np.array([k + 1], U64))), start)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(least.view(np.int64)), pa.array(node.view(np.int64)), ids, pa.array(length[row].astype(np.int32)),
-                         pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(count.astype(np.int32))],
-                        ["band", "node", "doc_id", "n_chars", "start", "end", "words"],
-                    )
+                ids = batch.column("doc_id")[a:b].take(pa.array(row))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(node.view(np.int64)), ids, *(pa.array(c.astype(np.int32)) for c in (length[row], begin, end, count))],
+                    ["node", "doc_id", "n_chars", "start", "end", "words"],
+                )
 
-    return band
+    return place
 
 
 def _set_reader(width: int):
@@ -255,7 +277,7 @@ def _extended(docs: DataFrame, sides: DataFrame) -> DataFrame:
         own, kept = sides.select(*OWN), sides.select(*(F.col(k).alias(c) for k, c in zip(KEPT, OWN)))
         places = own.union(kept).groupBy("doc_id", "n_chars").agg(F.collect_set("at").alias("places"))
         places = stored(places.withColumnsRenamed({"doc_id": "place_id", "n_chars": "place_chars"}), "passage-places")
-        texts = docs.join(places, (F.col("doc_id") == F.col("place_id")) & (F.length("text") == F.col("place_chars")))
+        texts = likely_rows(docs, F.col("doc_id"), places, F.col("place_id")).join(places, (F.col("doc_id") == F.col("place_id")) & (F.length("text") == F.col("place_chars")))
         schema = "doc_id long, n_chars int, at int, word int, more boolean, hashes array<long>, far array<int>"
         beside = stored(texts.select("doc_id", "text", "places").mapInArrow(_beside(reach), schema).dropDuplicates(OWN), "passage-sides")
         kept = beside.select(*(F.col(c).alias(k) for k, c in zip(KEPT, OWN)), F.col("hashes").alias("kept_hashes"), F.col("more").alias("kept_more"))
@@ -277,25 +299,32 @@ def repeated_passages(docs: DataFrame, percent: int = 75, width: int = 5, bands:
     with the same doc_id and text count as one document.  What
     repeats only within one document stays."""
     docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    schema = "band long, node long, doc_id long, n_chars int, start int, end int, words int"
+    # First only which paragraphs there are; their places are read later, for those that repeat.
     group = Window.partitionBy("band")
-    found = (
-        docs.mapInArrow(_bander(width, bands), schema)
-        .withColumns({"pivot": F.min("node").over(group), "size": F.count("*").over(group)})
-        .where("size > 1")
-        .drop("band", "size")
+    banded = docs.mapInArrow(_bander(width, bands), "band long, node long, low long, high long").repartition("band")
+    shared = (
+        banded.groupBy("band", "node")
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        .withColumns({"pivot": F.min("node").over(group), "other": F.max("node").over(group)})
+        .where("pivot < other or low < high")
+        .select("node", "pivot", "low", (F.col("low") < F.col("high")).alias("copied"))
     )
-    found = stored(found, "paragraph-bands")
+    shared = stored(shared, "paragraph-bands")
 
-    pairs = found.where("node != pivot").select("node", "pivot").distinct()
-    pairs = stored(pairs, "paragraph-pairs")
+    pairs = stored(shared.where("node != pivot").select("node", "pivot").distinct(), "paragraph-pairs")
     ends = pairs.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
-    holders = stored(found.join(ends, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct(), "paragraph-holders")
-    sets = docs.join(holders, "doc_id", "left_semi").select("text").mapInArrow(_set_reader(width), "node long, shingles array<long>")
+    holders = stored(shared.select("node", "low").join(ends, "node", "left_semi").select(F.col("low").alias("doc_id")).distinct(), "paragraph-holders")
+    held = likely_rows(docs, F.col("doc_id"), holders, F.col("doc_id")).join(holders, "doc_id", "left_semi")
+    sets = held.select("text").mapInArrow(_set_reader(width), "node long, shingles array<long>")
     sets = stored(sets.join(ends, "node", "left_semi").dropDuplicates(["node"]), "paragraph-sets")
     labels = _similar_nodes(pairs, sets, percent)
-    places = found.drop("pivot").distinct().join(labels, "node", "left").withColumn("node", F.coalesce("component", "node")).drop("component")
-    places = stored(places, "paragraph-places")
+
+    copied = shared.where("copied").select("node").distinct()
+    wanted = copied.join(labels, "node", "full").select("node", F.coalesce("component", "node").alias("component"))
+    wanted = stored(wanted, "paragraph-wanted")
+    places = docs.mapInArrow(_placer(width), "node long, doc_id long, n_chars int, start int, end int, words int")
+    places = likely_rows(places, F.col("node"), wanted, F.col("node")).join(wanted, "node").distinct()
+    places = stored(places.drop("node").withColumnRenamed("component", "node"), "paragraph-places")
 
     place = F.struct("doc_id", "n_chars", "start", "end")
     keeper = places.groupBy("node").agg(F.min(place).alias("keeper"), F.max("doc_id").alias("last")).where("keeper.doc_id < last")
