@@ -197,17 +197,22 @@ def _similar_nodes(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 def _beside(reach: int | None):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The words after each place ``at`` of a text, or before each place
-        ``-1 - at``, nearest first: hashes and the far ends in code points."""
+        ``-1 - at``, nearest first: hashes and the far ends in code points.  Half a
+        hash will do, since words are compared with those at one other place."""
+        seen: set[tuple[int, int]] = set()
         for batch in batches:
             for a, b in slices(batch.column("text")):
                 part = batch.slice(a, b - a)
+                texts = list(zip(part.column("doc_id").to_pylist(), part.column("place_chars").to_pylist()))
+                new = [t not in seen and not seen.add(t) for t in texts]
+                part = part.filter(pa.array(new, pa.bool_()))
                 words = words_of(part.column("text"), lower=True)
                 points = np.r_[0, np.cumsum((words.data & 0xC0) != 0x80)]
                 zero = points[words.text_start]
                 length = np.diff(np.r_[zero, points[-1]])
                 begin = points[words.start]
                 places = part.column("places")
-                row, at = np.repeat(np.arange(b - a), places.value_lengths().to_numpy()), places.flatten().to_numpy()
+                row, at = np.repeat(np.arange(len(part)), places.value_lengths().to_numpy()), places.flatten().to_numpy()
                 back = at < 0
                 first = np.r_[0, np.cumsum(words.counts())]
                 # Of a text's words, those from this one on start at the place or later.
@@ -226,7 +231,7 @@ def _beside(reach: int | None):
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(row)), pa.array(length[row].astype(np.int32)), pa.array(at.astype(np.int32)),
                      pa.array((word - first[row]).astype(np.int32)), pa.array(held < size),
-                     pa.ListArray.from_arrays(offsets, pa.array(words.hash[index].view(np.int64))),
+                     pa.ListArray.from_arrays(offsets, pa.array((words.hash[index] >> U64(32)).astype(np.uint32).view(np.int32))),
                      pa.ListArray.from_arrays(offsets, pa.array(far.astype(np.int32)))],
                     ["doc_id", "n_chars", "at", "word", "more", "hashes", "far"],
                 )
@@ -277,9 +282,10 @@ def _extended(docs: DataFrame, sides: DataFrame) -> DataFrame:
         own, kept = sides.select(*OWN), sides.select(*(F.col(k).alias(c) for k, c in zip(KEPT, OWN)))
         places = own.union(kept).groupBy("doc_id", "n_chars").agg(F.collect_set("at").alias("places"))
         places = stored(places.withColumnsRenamed({"doc_id": "place_id", "n_chars": "place_chars"}), "passage-places")
-        texts = likely_rows(docs, F.col("doc_id"), places, F.col("place_id")).join(places, (F.col("doc_id") == F.col("place_id")) & (F.length("text") == F.col("place_chars")))
-        schema = "doc_id long, n_chars int, at int, word int, more boolean, hashes array<long>, far array<int>"
-        beside = stored(texts.select("doc_id", "text", "places").mapInArrow(_beside(reach), schema).dropDuplicates(OWN), "passage-sides")
+        # A merge join brings rows of one document into one task, which reads only one of them.
+        texts = likely_rows(docs, F.col("doc_id"), places, F.col("place_id")).join(places.hint("merge"), (F.col("doc_id") == F.col("place_id")) & (F.length("text") == F.col("place_chars")))
+        schema = "doc_id long, n_chars int, at int, word int, more boolean, hashes array<int>, far array<int>"
+        beside = stored(texts.select("doc_id", "place_chars", "text", "places").mapInArrow(_beside(reach), schema), "passage-sides")
         kept = beside.select(*(F.col(c).alias(k) for k, c in zip(KEPT, OWN)), F.col("hashes").alias("kept_hashes"), F.col("more").alias("kept_more"))
         both = sides.join(beside, OWN).join(kept, KEPT).withColumn("more", F.col("more") | F.col("kept_more")).drop("kept_more")
         schema = "doc_id long, n_chars int, at int, kept_id long, kept_chars int, kept_at int, run int, least int, edge int, next int, word int, end int, unsure boolean"
