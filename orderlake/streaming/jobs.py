@@ -252,9 +252,14 @@ def stream_late_orders_alert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_daily_sales_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily sales; the orders they leave out for their date are written to the
+    table ``misdated`` beside them, with a checkpoint of its own."""
     paths = _fresh(spark, "stream_daily_sales")
     raw = RawTables(spark, source_dir)
-    _run(daily_sales_watermarked_stream(order_stream(spark, raw.orders_path()), product_catalogue(raw.products()), paths))
+    daily = daily_sales_watermarked_stream(order_stream(spark, raw.orders_path()), product_catalogue(raw.products()), paths)
+    misdated = misdated_orders_stream(order_stream(spark, raw.orders_path()), StreamPaths(paths.table("misdated")))
+    _run(daily)
+    _run(misdated)
     return spark.read.parquet(paths.output)
 
 

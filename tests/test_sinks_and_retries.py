@@ -9,6 +9,7 @@ from orderlake.plans.orders import stage_arrival_window
 from orderlake.plans.pipeline import staged_orders
 from orderlake.sources.raw import RawTables
 from orderlake.sources.tables import append_table, replace_table
+from orderlake.streaming import jobs
 from orderlake.streaming.jobs import StreamPaths, daily_sales_watermarked_stream, misdated_orders_stream
 from orderlake.workspace import Lake
 from tests.conftest import data_dir
@@ -56,3 +57,10 @@ def test_a_misdated_order_does_not_close_days(spark, scratch, zone):
         assert [r.id for r in spark.read.parquet(f"{scratch}/misdated/output").collect()] == [2]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_the_daily_sales_job_keeps_misdated_orders(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "new_run_dir", lambda spark, name: f"{scratch}/{name}")
+    jobs.stream_daily_sales_watermarked(spark, data_dir("odd"))
+    kept = spark.read.parquet(f"{scratch}/stream_daily_sales/misdated/output")
+    assert kept.count() == RawTables(spark, data_dir("odd")).orders().where(jobs._misdated()).count() > 0
