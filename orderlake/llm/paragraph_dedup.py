@@ -106,7 +106,7 @@ def _bander(width: int, bands: int):
 
 def _placer(width: int):
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every paragraph's place, in code points from the start of its text."""
+        """Every paragraph's place, in code points and in words from the start of its text."""
         for batch in batches:
             for a, b in slices(batch.column("text")):
                 words = words_of(batch.column("text")[a:b], lower=True)
@@ -123,10 +123,11 @@ def _placer(width: int):
                 last = np.r_[row[1:] != row[:-1], True]
                 end[last] = length[row[last]]
                 count = np.diff(np.r_[first, len(words.row)])
+                word = first - np.r_[0, np.cumsum(words.counts())][row]
                 ids = batch.column("doc_id")[a:b].take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(node.view(np.int64)), ids, *(pa.array(c.astype(np.int32)) for c in (length[row], begin, end, count))],
-                    ["node", "doc_id", "n_chars", "start", "end", "words"],
+                    [pa.array(node.view(np.int64)), ids, *(pa.array(c.astype(np.int32)) for c in (length[row], begin, end, count, word))],
+                    ["node", "doc_id", "n_chars", "start", "end", "words", "word"],
                 )
 
     return place
@@ -265,7 +266,7 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends.append(far[i][n - 1].as_py() if n > least else edge)
             n = max(n, least)
             words.append(-n if at < 0 else n)
-            # From the next run with the same keeper on, that run's own extension goes further.
+            # From the next run with the same keeper on, that run's own extension goes further; from the text's last gap on, nothing is left to find.
             met = following is not None and (ends[-1] <= following if at < 0 else ends[-1] >= following)
             unsure.append(open_end and more and not met)
         word = pa.array(batch.column("word").to_numpy() + np.array(words, np.int32))
@@ -328,7 +329,7 @@ def repeated_passages(docs: DataFrame, percent: int = 75, width: int = 5, bands:
     copied = shared.where("copied").select("node").distinct()
     wanted = copied.join(labels, "node", "full").select("node", F.coalesce("component", "node").alias("component"))
     wanted = stored(wanted, "paragraph-wanted")
-    places = docs.mapInArrow(_placer(width), "node long, doc_id long, n_chars int, start int, end int, words int")
+    places = docs.mapInArrow(_placer(width), "node long, doc_id long, n_chars int, start int, end int, words int, word int")
     places = likely_rows(places, F.col("node"), wanted, F.col("node")).join(wanted, "node").distinct()
     places = stored(places.drop("node").withColumnRenamed("component", "node"), "paragraph-places")
 
@@ -341,7 +342,7 @@ def repeated_passages(docs: DataFrame, percent: int = 75, width: int = 5, bands:
         repeats.withColumn("apart", (~F.coalesce(follows, F.lit(False))).cast("int"))
         .withColumn("run", F.sum("apart").over(text))
         .groupBy("doc_id", "n_chars", "run")
-        .agg(F.min(F.struct("start", "end", "words", "keeper")).alias("first"), F.max(F.struct("start", "end", "words", "keeper")).alias("last"))
+        .agg(F.min(F.struct("start", "end", "words", "word", "keeper")).alias("first"), F.max(F.struct("start", "end", "words", "word", "keeper")).alias("last"))
     )
     same = Window.partitionBy("doc_id", "n_chars", "first.keeper.doc_id").orderBy("first.start")
     previous, following = F.lag(F.struct("first", "last")).over(same), F.lead(F.struct("first", "last")).over(same)
@@ -350,15 +351,30 @@ def repeated_passages(docs: DataFrame, percent: int = 75, width: int = 5, bands:
     runs = runs.withColumns({
         "previous": F.when(in_order(previous, here), previous.last.end), "following": F.when(in_order(here, following), following.first.start)
     })
-    runs = stored(runs.drop("run"), "passage-runs")
+    # Beyond the first gap and the last one, a text consists of repeats alone, so no run needs extending there.
+    whole = Window.partitionBy("doc_id", "n_chars")
+    in_text = whole.orderBy("first.start")
+    runs = runs.withColumns({
+        "after_gap": F.when(F.coalesce(F.lag("last.end").over(in_text) < F.col("first.start"), F.lit(True)), F.col("first.start")),
+        "before_gap": F.when(F.coalesce(F.lead("first.start").over(in_text) > F.col("last.end"), F.lit(True)), F.col("last.end")),
+    }).withColumns({
+        "head": F.when(F.min("first.start").over(whole) == 0, F.min("before_gap").over(whole)).otherwise(0),
+        "tail": F.when(F.max("last.end").over(whole) == F.col("n_chars"), F.max("after_gap").over(whole)).otherwise(F.col("n_chars")),
+    })
+    runs = stored(runs.drop("run", "after_gap", "before_gap"), "passage-runs")
 
     # The outer paragraphs are compared anew from their inner ends, since those
     # that are only similar can end at other words.  Places to read back from
     # are given as -1 - place.
-    before = "-1 - first.end", "first.keeper.doc_id", "first.keeper.n_chars", "-1 - first.keeper.end", "first.start", "first.words", "first.start", "previous"
-    after = "last.start", "last.keeper.doc_id", "last.keeper.n_chars", "last.keeper.start", "first.start", "last.words", "last.end", "following"
-    sides = [runs.selectExpr(*OWN[:2], *(f"{c} as {name}" for c, name in zip(side, SIDE[2:]))) for side in (before, after)]
-    ends = _extended(docs, stored(sides[0].union(sides[1]), "passage-edges"))
+    before = "-1 - first.end", "first.keeper.doc_id", "first.keeper.n_chars", "-1 - first.keeper.end", "first.start", "first.words", "first.start", "greatest(previous, head)"
+    after = "last.start", "last.keeper.doc_id", "last.keeper.n_chars", "last.keeper.start", "first.start", "last.words", "last.end", "least(following, tail)"
+    sides = [
+        runs.where(open_side).selectExpr(*OWN[:2], *(f"{c} as {name}" for c, name in zip(side, SIDE[2:])))
+        for side, open_side in ((before, "first.start > head"), (after, "last.end < tail"))
+    ]
+    ends = _extended(docs, stored(sides[0].union(sides[1]), "passage-edges")).select("doc_id", "n_chars", "run", "kept_id", "end", "word")
+    for end, word in (("first.start", "first.word"), ("last.end", "last.word + last.words")):
+        ends = ends.union(runs.selectExpr("doc_id", "n_chars", "first.start", "first.keeper.doc_id", end, word))
     extended = ends.groupBy("doc_id", "n_chars", "run").agg(
         F.min("end").alias("start"), F.max("end").alias("end"), F.min("word").alias("word"), F.max("word").alias("next_word"), F.min("kept_id").alias("keeper")
     )
