@@ -6,6 +6,7 @@ from orderlake.functions.contact import country_key, email_key, phone_key
 from orderlake.functions.dates import (
     MDY_PATTERN,
     mdy_is_valid,
+    parse_iso_or_fail,
     parse_mdy,
     parse_mdy_or_fail,
     utc_date,
@@ -35,6 +36,7 @@ __all__ = [
     "mdy_is_valid",
     "parse_id",
     "parse_id_or_fail",
+    "parse_iso_or_fail",
     "parse_mdy",
     "parse_mdy_or_fail",
     "parse_price",

@@ -9,6 +9,7 @@ from orderlake.functions._util import as_col
 # with one or two digits, four-digit year, e.g. 3/7/2024 or 03/07/2024.
 MDY_PATTERN = "M/d/yyyy"
 MDY_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def parse_mdy(c: "Column | str") -> Column:
@@ -38,6 +39,15 @@ def parse_mdy_or_fail(c: "Column | str", what: str) -> Column:
     ).otherwise(parsed)
 
 
+def parse_iso_or_fail(c: "Column | str", what: str) -> Column:
+    """Year-month-day text as a date.  Other non-NULL text fails the query, with
+    or without the session's ANSI mode."""
+    c = as_col(c)
+    parsed = F.when(c.rlike(ISO_SHAPE), F.try_to_date(c, "yyyy-MM-dd"))
+    failed = F.raise_error(F.lit(f"{what}: text is not a year-month-day date")).cast("date")
+    return F.when(c.isNotNull() & parsed.isNull(), failed).otherwise(parsed)
+
+
 def utc_date(ts: "Column | str") -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(as_col(ts)) / 86400).cast("int"))

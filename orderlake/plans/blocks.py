@@ -15,6 +15,7 @@ from orderlake.functions import (
     line_amount,
     parse_id,
     parse_id_or_fail,
+    parse_iso_or_fail,
     parse_mdy,
     parse_mdy_or_fail,
     parse_price_or_fail,
@@ -22,8 +23,10 @@ from orderlake.functions import (
 )
 from orderlake.operators import contracts
 from orderlake.operators.cleaning import clean_customers, stage_orders_frame, stage_products_frame
+from orderlake.operators.keys import key_violations, store_keys
 from orderlake.plans import inputs
 from orderlake.plans.inputs import CATALOGUE_SQL, CURRENT_ORDERS_SQL, LINE_CTES, MDY_SQL, PRODUCT_ID_SQL
+from orderlake.plans.orders import DEFAULT_MERGE_CUT
 from orderlake.sources.files import read_staged, write_parquet
 from orderlake.sources.raw import RawTables, table_path
 from orderlake.sources.tables import append_table, replace_table
@@ -196,7 +199,7 @@ def cast_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """ISO date text (as the serving tables stored it) back to dates; text that
     is not a date fails."""
     iso = F.date_format(parse_mdy("order_date"), "yyyy-MM-dd")
-    return _raw(spark, source_dir).orders().select("id", iso.cast("date").alias("order_date"))
+    return _raw(spark, source_dir).orders().select("id", parse_iso_or_fail(iso, "order_date").alias("order_date"))
 
 
 def extract_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -257,23 +260,22 @@ def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keys that are NULL or held by more than one row: customer ids, integer product ids and
-    landed order ids (before versions are reduced)."""
+def check_primary_key(spark: SparkSession, source_dir: str, cut: dt.datetime = DEFAULT_MERGE_CUT) -> DataFrame:
+    """Keys that an insert into the serving tables would refuse, with their rows:
+    NULL or repeated customer ids, integer product ids and landed order ids, and
+    ids of orders landed from ``cut`` on that were stored before it."""
     raw = _raw(spark, source_dir)
-
-    def repeated(df: DataFrame, key, table: str) -> DataFrame:
-        return (
-            df.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("rows"))
-            .where((F.col("rows") > 1) | F.col("key").isNull())
-            .select(F.lit(table).alias("table_name"), F.col("key").cast("string").alias("key"), "rows")
-        )
-
-    return (
-        repeated(raw.customers(), F.col("id"), "customers")
-        .unionByName(repeated(raw.products().where(parse_id("id").isNotNull()), parse_id("id"), "products"))
-        .unionByName(repeated(raw.orders(), F.col("id"), "orders"))
-    )
+    orders = raw.orders()
+    earlier = orders.where(F.col("received_at") < F.lit(cut))
+    stored = store_keys(earlier, F.col("id"), *_table(spark, "stored_order_keys"))
+    later = key_violations(orders.where(F.col("received_at") >= F.lit(cut)), F.col("id"), stored)
+    found = {
+        "customers": key_violations(raw.customers(), F.col("id")),
+        "products": key_violations(raw.products(), parse_id("id")),
+        "orders": key_violations(orders, F.col("id")).union(later.where("rule = 'id_stored'")),
+    }
+    tables = [df.select(F.lit(name).alias("table_name"), F.col("key").cast("string").alias("key"), "rule", "rows") for name, df in found.items()]
+    return tables[0].union(tables[1]).union(tables[2])
 
 
 # -- the three transforms, without writing ---------------------------------------------------------
@@ -322,11 +324,15 @@ CAST_INT_SQL = f"SELECT id AS id_text, {PRODUCT_ID_SQL} AS id FROM raw_products"
 CAST_DECIMAL_SQL = "SELECT id AS id_text, CAST(price AS DECIMAL(10,2)) AS price FROM raw_products"
 LINE_AMOUNT_SQL = f"""WITH {LINE_CTES}
 SELECT id, product_id, price, quantity_product, amount::DECIMAL(38,2) AS amount FROM lines"""
-CHECK_PRIMARY_KEY_SQL = f"""SELECT 'customers' AS table_name, id::VARCHAR AS key, count(*) AS rows FROM raw_customers
-  GROUP BY id HAVING count(*) > 1
-UNION ALL SELECT 'products', ({PRODUCT_ID_SQL})::VARCHAR, count(*) FROM raw_products
-  WHERE {PRODUCT_ID_SQL} IS NOT NULL GROUP BY {PRODUCT_ID_SQL} HAVING count(*) > 1
-UNION ALL SELECT 'orders', id::VARCHAR, count(*) FROM raw_orders GROUP BY id HAVING count(*) > 1"""
+CHECK_PRIMARY_KEY_SQL = f"""WITH keys AS (
+  SELECT 'customers' AS table_name, id::BIGINT AS key FROM raw_customers
+  UNION ALL SELECT 'products', {PRODUCT_ID_SQL} FROM raw_products
+  UNION ALL SELECT 'orders', id FROM raw_orders)
+SELECT table_name, key::VARCHAR AS key, CASE WHEN key IS NULL THEN 'id_null' ELSE 'id_repeated' END AS rule, count(*) AS rows
+FROM keys GROUP BY table_name, key HAVING key IS NULL OR count(*) > 1
+UNION ALL SELECT 'orders', id::VARCHAR, 'id_stored', count(*) FROM raw_orders
+  WHERE received_at >= TIMESTAMPTZ '{DEFAULT_MERGE_CUT}'
+    AND id IN (SELECT id FROM raw_orders WHERE received_at < TIMESTAMPTZ '{DEFAULT_MERGE_CUT}') GROUP BY id"""
 CHECK_NOT_NULL_SQL = f"""WITH {CURRENT_ORDERS_SQL}
 SELECT 'orders' AS table_name, id::VARCHAR AS key, 'customer_id_null' AS rule FROM current_orders WHERE customer_id IS NULL
 UNION SELECT 'orders', id::VARCHAR, 'order_date_null' FROM current_orders WHERE order_date IS NULL
