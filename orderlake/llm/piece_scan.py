@@ -90,6 +90,27 @@ def encode(data: np.ndarray, borders: np.ndarray, vocabulary: Vocabulary) -> tup
     return ids.astype(np.int32), np.r_[0, ends][np.searchsorted(start, borders)].astype(np.int32)
 
 
+class Decoder:
+    """Turns the ids of many texts into their bytes at once."""
+
+    def __init__(self, pieces: list[bytes]):
+        self.data = np.frombuffer(b"".join(pieces), np.uint8)
+        self.size = np.array([len(p) for p in pieces])
+        self.start = np.cumsum(self.size) - self.size
+
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``(data, borders)`` of the texts whose ids start at ``offsets``."""
+        size = self.size[ids]
+        ends = np.r_[0, np.cumsum(size)]
+        return self.data[np.repeat(self.start[ids] - ends[:-1], size) + np.arange(ends[-1])], ends[offsets]
+
+
+def _same(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Which texts are alike in two pairs of ``(data, borders)``."""
+    own, other = (zip(borders[:-1], borders[1:]) for _, borders in (a, b))
+    return np.array([np.array_equal(a[0][i:j], b[0][k:m]) for (i, j), (k, m) in zip(own, other)], bool)
+
+
 def transfer(data: np.ndarray, inner: int, vocabulary: Vocabulary) -> np.ndarray:
     """Best sums from each reach into a chunk of ``inner`` bytes to each reach
     beyond it; ``data`` goes on after the chunk."""
@@ -153,7 +174,9 @@ def _borders(reach: int):
     return choose
 
 
-def _encoder(vocabulary: Vocabulary):
+def _encoder(vocabulary: Vocabulary, pieces: list[bytes]):
+    decoder = Decoder(pieces)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column("chunk")):
@@ -165,50 +188,58 @@ def _encoder(vocabulary: Vocabulary):
                     own = [np.r_[data[borders[i] + enter[i] : borders[i + 1]], after[ahead[i] : ahead[i] + leave[i]]] for i in range(b - a)]
                     data, borders = np.concatenate(own), np.r_[0, np.cumsum([len(x) for x in own])]
                 ids, offsets = encode(data, borders, vocabulary)
+                exact = _same((data, borders), decoder.decode(ids, offsets)) & ~rows.column("marked").to_numpy(zero_copy_only=False)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), rows.column("part"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))], ["doc_id", "part", "ids"]
+                    [rows.column("doc_id"), rows.column("part"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)), pa.array(exact)],
+                    ["doc_id", "part", "ids", "exact"],
                 )
 
     return cut
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, chunk: int = CHUNK) -> DataFrame:
-    """``(doc_id, part, ids)``: the pieces of every text, in parts of about
-    ``chunk`` characters.  Null and empty texts have one part without pieces;
-    repeated rows repeat their parts; other columns are ignored."""
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, pieces: list[bytes], chunk: int = CHUNK) -> DataFrame:
+    """``(doc_id, part, ids, exact)``: the pieces of every text, in parts of about
+    ``chunk`` characters.  Every part is decoded again, with ``pieces`` from
+    ``lattice.piece_bytes``; ``exact`` tells whether that gives its text back.  It
+    does not for texts that hold the space mark itself.
+
+    Null and empty texts have one part without pieces; repeated rows repeat their
+    parts; other columns are ignored."""
     marked = F.when(F.col("text") != "", F.concat(F.lit("▁"), F.replace(F.col("text"), F.lit(" "), F.lit("▁")))).otherwise("")
-    docs = docs.select(F.col("doc_id").cast("long"), marked.alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long"), marked.alias("text"), F.coalesce(F.contains("text", F.lit("▁")), F.lit(False)).alias("marked"))
     last = F.greatest(F.ceil(F.length("text") / chunk) - 1, F.lit(0)).cast("int")
-    short = docs.where(F.length("text") <= chunk).select("doc_id", F.lit(0).alias("part"), F.col("text").alias("chunk"), F.lit("").alias("after"), F.lit(0).alias("enter"), F.lit(0).alias("leave"))
+    short = docs.where(F.length("text") <= chunk).select("doc_id", F.lit(0).alias("part"), F.col("text").alias("chunk"), F.lit("").alias("after"), F.lit(0).alias("enter"), F.lit(0).alias("leave"), "marked")
     part = F.col("part")
     long = (
         docs.where(F.length("text") > chunk)
-        .select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_key"), F.explode(F.sequence(F.lit(0), last)).alias("part"))
-        .select("doc_id", "text_key", "part", F.substring("text", part * chunk + 1, F.lit(chunk)).alias("chunk"), F.substring("text", (part + 1) * chunk + 1, F.lit(vocabulary.longest)).alias("after"))
+        .select("doc_id", "text", "marked", F.xxhash64("doc_id", "text").alias("text_key"), F.explode(F.sequence(F.lit(0), last)).alias("part"))
+        .select("doc_id", "text_key", "part", "marked", F.substring("text", part * chunk + 1, F.lit(chunk)).alias("chunk"), F.substring("text", (part + 1) * chunk + 1, F.lit(vocabulary.longest)).alias("after"))
     )
     long = stored(long, "long-text-chunks")
     sums = long.dropDuplicates(["text_key", "part"]).mapInArrow(_matrices(vocabulary), "text_key long, part int, sums array<double>")
     borders = sums.groupBy("text_key").applyInPandas(_borders(vocabulary.longest), "text_key long, part int, enter int, leave int")
     placed = long.join(borders, ["text_key", "part"]).select(short.columns)
-    return short.unionByName(placed).mapInArrow(_encoder(vocabulary), "doc_id long, part int, ids array<int>")
+    return short.unionByName(placed).mapInArrow(_encoder(vocabulary, pieces), "doc_id long, part int, ids array<int>, exact boolean")
 
 
-def decode_parts(parts: DataFrame, path: str | None = None) -> DataFrame:
-    """``(doc_id, text)`` from ``encode_texts``; doc_id must name one text.  The
-    text is exact, unless it holds the space mark itself."""
-    table = piece_bytes(path)
+def decode_parts(parts: DataFrame, pieces: list[bytes]) -> DataFrame:
+    """``(doc_id, text)`` from ``encode_texts``.  The text is exact, unless it holds
+    the space mark itself.  Repeated rows give one text; doc_id must name no more."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = Decoder(pieces)
         for batch in batches:
-            raw = [b"".join(map(table.__getitem__, ids)) for ids in batch.column("ids").to_pylist()]
+            ids = batch.column("ids")
+            data, borders = decoder.decode(ids.flatten().to_numpy(), np.r_[0, np.cumsum(ids.value_lengths().to_numpy())])
+            raw = [data[a:b].tobytes() for a, b in zip(borders[:-1], borders[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("part"), pa.array(raw, pa.binary())], ["doc_id", "part", "bytes"])
 
-    raw = parts.mapInArrow(join, "doc_id long, part int, bytes binary")
-    ordered = F.transform(F.sort_array(F.collect_list(F.struct("part", "bytes"))), lambda p: F.hex(p.bytes))
+    raw = parts.select("doc_id", "part", "ids").mapInArrow(join, "doc_id long, part int, bytes binary")
+    ordered = F.transform(F.sort_array(F.collect_set(F.struct("part", "bytes"))), lambda p: F.hex(p.bytes))
     text = F.decode(F.unhex(F.array_join(ordered, "")), "UTF-8")
     return raw.groupBy("doc_id").agg(text.alias("text")).select("doc_id", F.replace(F.substring("text", 2, 2**31 - 1), F.lit("▁"), F.lit(" ")).alias("text"))
 
 
 def encode_texts_job(spark, source_dir: str) -> DataFrame:
-    """Pieces of the whole ``documents`` table."""
-    return encode_texts(spark.read.parquet(f"{source_dir}/documents.parquet"), read_vocabulary())
+    """Pieces of the whole ``documents`` table, each part decoded again."""
+    return encode_texts(spark.read.parquet(f"{source_dir}/documents.parquet"), read_vocabulary(), piece_bytes())

@@ -127,7 +127,7 @@ TEXTS = ["the cat  sat", "", None, "é汉 x\n\ny  ", "abcdefghij" * 30 + " " + "
 def test_pieces_have_the_best_sum_and_give_the_text_back(documents, vocabulary, chunk):
     weight = dict(zip(vocabulary.ids.tolist(), vocabulary.weights.tolist()))
     known = {piece: weight[i] for i, piece in enumerate(piece_bytes()) if i in weight}
-    parts = piece_scan.encode_texts(documents(TEXTS), vocabulary, chunk)
+    parts = piece_scan.encode_texts(documents(TEXTS), vocabulary, piece_bytes(), chunk)
     ids = {}
     for r in sorted(parts.collect(), key=lambda r: (r.doc_id, r.part)):
         ids.setdefault(r.doc_id, []).extend(r.ids)
@@ -137,10 +137,20 @@ def test_pieces_have_the_best_sum_and_give_the_text_back(documents, vocabulary,
         for b in range(1, len(raw) + 1):
             best[b] = max(best[a] + known[raw[a:b]] for a in range(max(0, b - vocabulary.longest), b) if raw[a:b] in known)
         assert sum(weight[k] for k in ids[i]) == pytest.approx(best[-1])
-    decoded = {r.doc_id: r.text for r in piece_scan.decode_parts(parts).collect()}
+    assert all(r.exact for r in parts.collect())
+    decoded = {r.doc_id: r.text for r in piece_scan.decode_parts(parts.union(parts), piece_bytes()).collect()}
     assert [decoded[i] for i in range(len(TEXTS))] == [t or "" for t in TEXTS]
 
 
+def test_texts_that_decode_to_others_are_told(documents, vocabulary):
+    rows = documents(["a b", "a▁b", "long▁" * 30, ""])
+    parts = piece_scan.encode_texts(rows, vocabulary, piece_bytes(), 40)
+    assert {(r.doc_id, r.exact) for r in parts.collect()} == {(0, True), (1, False), (2, False), (3, True)}
+    assert parts.limit(0).count() == 0 and piece_scan.encode_texts(rows.limit(0), vocabulary, piece_bytes()).count() == 0
+    wrong = [b"?" + p for p in piece_bytes()]
+    assert {r.exact for r in piece_scan.encode_texts(rows.where("text != ''"), vocabulary, wrong).collect()} == {False}
+
+
 def test_scores_equal_plain_counts_and_all_cuttings(spark, documents, vocabulary):
     texts = ["the cat the Cat", "a dog", None, "", "the unseen", "cat " * 50]
     docs = documents(texts).selectExpr("*", "doc_id = 4 as held_out")
