@@ -28,7 +28,8 @@ from orderlake.operators import contracts
 from orderlake.operators.cleaning import clean_customers, stage_orders_frame, stage_products_frame
 from orderlake.operators.versions import latest_per_key
 from orderlake.schemas import SERVING_CONTRACTS, TableContract
-from orderlake.sources.batches import read_batches, stage_batch
+from orderlake.sources.batches import list_batch, list_load, read_batches, write_batch
+from orderlake.sources.change_log import last_change
 from orderlake.sources.files import read_parquet_or_none, read_staged, write_counted, write_parquet
 from orderlake.sources.raw import RawTables, read_checked, table_path
 from orderlake.workspace import Lake, current_release, new_release, new_run_dir, publish_release, run_timestamp
@@ -46,21 +47,25 @@ def stored_ids(spark: SparkSession, path: str) -> DataFrame | None:
 
 @dataclass(frozen=True)
 class Staged:
-    """The staged rows read back, and how many the staging wrote."""
+    """The staged rows read back, how many the staging wrote, and their folder.
+    Other jobs find them once the folder is listed."""
 
     rows: DataFrame
     written: int
+    folder: str
+
+
+def _staged(rows: DataFrame, folder: str) -> Staged:
+    path, written = write_batch(rows, folder)
+    return Staged(read_staged(rows.sparkSession, path), written, path)
 
 
 def stage_products_counted(raw_products: DataFrame, lake: Lake, run_ts: dt.datetime) -> Staged:
-    written = write_counted(stage_products_frame(raw_products, run_ts), lake.staged("products"))
-    return Staged(read_staged(raw_products.sparkSession, lake.staged("products")), written)
+    return _staged(stage_products_frame(raw_products, run_ts), lake.staged("products"))
 
 
 def stage_orders_counted(raw_orders: DataFrame, lake: Lake, run_ts: dt.datetime) -> Staged:
-    spark = raw_orders.sparkSession
-    written = stage_batch(stage_orders_frame(raw_orders, run_ts), lake.staged("orders"), lake.state("staged_orders"))
-    return Staged(staged_orders(spark, lake), written)
+    return _staged(stage_orders_frame(raw_orders, run_ts), lake.staged("orders"))
 
 
 def staged_orders(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -71,15 +76,19 @@ def staged_orders(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def stage_products(raw_products: DataFrame, lake: Lake, run_ts: dt.datetime) -> DataFrame:
     """Type the catalogue export (integer id, decimal(10,2) price), stamp
-    it and replace the staged products folder.  An unparsable id or price
-    fails the write, which then commits nothing."""
-    return stage_products_counted(raw_products, lake, run_ts).rows
+    it and replace the staged products.  An unparsable id or price fails the
+    write, which then stages nothing."""
+    staged = stage_products_counted(raw_products, lake, run_ts)
+    list_batch(raw_products.sparkSession, lake.state("staged_products"), staged.folder)
+    return staged.rows
 
 
 def stage_orders(raw_orders: DataFrame, lake: Lake, run_ts: dt.datetime) -> DataFrame:
     """Flatten, flag and date-parse every landed order row (repeats kept),
     stamp it and replace all staged orders."""
-    return stage_orders_counted(raw_orders, lake, run_ts).rows
+    staged = stage_orders_counted(raw_orders, lake, run_ts)
+    list_batch(raw_orders.sparkSession, lake.state("staged_orders"), staged.folder)
+    return staged.rows
 
 
 # -- customers --------------------------------------------------------------------
@@ -106,6 +115,8 @@ def new_customers(
     stored = stored_ids(spark, lake.serving("customers"))
     if stored is None or on_conflict == "append":
         return rows
+    merged = stored_ids(spark, lake.serving("merged_customers"))
+    stored = stored if merged is None else stored.union(merged)
     if on_conflict == "error":
         if clean_customers(raw_customers, run_ts, strict=False).join(stored, "id", "left_semi").limit(1).count():
             raise KeyConflict("customer ids already stored in the serving table")
@@ -232,16 +243,16 @@ def _alone(publish: Callable[[SparkSession, Lake], Published], spark: SparkSessi
     return published
 
 
-def publish_products(spark: SparkSession, lake: Lake) -> Published:
+def publish_products(spark: SparkSession, lake: Lake, staged: DataFrame | None = None) -> Published:
     """Check every staged product row against the products contract and
     replace the serving table with the passing rows; the rest go to the
     quarantine with their rule names.
 
     Given the lake of a new release, the tables are only written, for the caller
-    to publish with others."""
+    to publish with others.  ``staged`` replaces the staged products."""
     if not lake.release:
-        return _alone(publish_products, spark, lake, "products")
-    staged = read_staged(spark, lake.staged("products"))
+        return _alone(lambda spark, release: publish_products(spark, release, staged), spark, lake, "products")
+    staged = read_batches(spark, lake.state("staged_products")) if staged is None else staged
     quarantine_cols = [*schemas.PRODUCT_COLUMNS, "rules"]
     published, quarantined = _write_split(
         tag_products(staged), schemas.PRODUCT_COLUMNS, quarantine_cols, lake, "products"
@@ -303,16 +314,22 @@ def run_load(sources: LoadSources, lake: Lake, run_ts: dt.datetime) -> DataFrame
 
     The new tables become current together, as the last step; read them
     through :func:`orderlake.workspace.current_release`.  If another run has
-    published since this one began, the load fails and changes no table."""
+    published since this one began, or a load with a later ``run_ts`` ever has, the
+    load fails and changes nothing.  Other jobs find what it staged once it has
+    published; a load that stops right between the two is mended by the next."""
     spark = sources.orders.sparkSession
     check_birthdays(sources.customers)
     before, release = current_release(spark, lake), new_release(lake)
+    logs = [lake.state("staged_products"), lake.state("staged_orders")]
+    seen = [last_change(spark, log)[1] or [] for log in logs]
     staged_products = stage_products_counted(sources.products, lake, run_ts)
     staged_orders = stage_orders_counted(sources.orders, lake, run_ts)
-    products = publish_products(spark, release)
-    orders = publish_orders(spark, release)
+    products = publish_products(spark, release, staged_products.rows)
+    orders = publish_orders(spark, release, staged_orders.rows)
     added = write_customers(new_customers(sources.customers, before, run_ts), before, release)
-    publish_release(spark, release, based_on=before)
+    publish_release(spark, release, based_on=before, loaded_at=run_ts)
+    for log, batches, staged in zip(logs, seen, (staged_products, staged_orders)):
+        list_load(spark, log, staged.folder, batches, run_ts)
     counts = [
         ("customers", sources.customers.count(), added, 0),
         ("products", staged_products.written, products.published, products.quarantined),

@@ -360,6 +360,36 @@ def delivery_rate_by_month(orders: DataFrame) -> DataFrame:
 # -- jobs over a folder of raw tables ---------------------------------------
 
 
+def sales_bridge_by_year(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """How sales moved from each year to the next: by customers ``gained`` and
+    ``lost``, and by those who bought in both years and spent more or less.
+
+    Every customer's total of a year is also entered for the year after it, so one
+    grouping by customer and year sets the two side by side, without a join.
+    Orders without a customer count as one more customer."""
+    totals = sales_by(orders.where("order_date is not null"), catalogue, [_year(), "customer_id"])
+    totals = totals.select("year", "customer_id", F.coalesce("sales", F.lit(0)).cast(SALES_TYPE).alias("sales"))
+    none = F.lit(None).cast(SALES_TYPE)
+    entered = totals.select("year", "customer_id", "sales", none.alias("before")).union(
+        totals.select(F.col("year") + 1, "customer_id", none, "sales")
+    )
+    # NULL stands for a year without a line, 0 for lines without a price or quantity.
+    both = entered.groupBy("year", "customer_id").agg(F.max("sales").alias("sales"), F.max("before").alias("before"))
+    change = F.col("sales") - F.col("before")
+    parts = {
+        "previous_sales": F.col("before"),
+        "gained": F.when(F.col("before").isNull(), F.col("sales")),
+        "lost": F.when(F.col("sales").isNull(), -F.col("before")),
+        "increased": F.when(change > 0, change),
+        "decreased": F.when(change < 0, change),
+        "sales": F.col("sales"),
+    }
+    moved = both.groupBy("year").agg(*(F.sum(c).alias(name) for name, c in parts.items()), F.count("sales").alias("buyers"))
+    span = moved.where("buyers > 0").agg(F.min("year").alias("first"), F.max("year").alias("last")).where("first is not null")
+    years = span.select(F.explode(F.sequence("first", "last")).alias("year"))
+    return years.join(moved, "year", "left").select("year", *(F.coalesce(c, F.lit(0)).cast(SALES_TYPE).alias(c) for c in parts))
+
+
 def _oc(spark: SparkSession, source_dir: str):
     return inputs.current(spark, source_dir), inputs.catalogue(spark, source_dir)
 
@@ -392,6 +422,10 @@ def category_share_of_year_sales_job(spark: SparkSession, source_dir: str) -> Da
     return category_share_of_year_sales(*_oc(spark, source_dir))
 
 
+def sales_bridge_by_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales_bridge_by_year(*_oc(spark, source_dir))
+
+
 def yoy_category_sales_growth_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return yoy_category_sales_growth(*_oc(spark, source_dir))
 
@@ -600,3 +634,17 @@ DELIVERY_RATE_BY_MONTH_SQL = f"""WITH {CURRENT_ORDERS_SQL}
 SELECT year(order_date)::INTEGER AS year, month(order_date)::INTEGER AS month, count(*) AS orders,
   sum(is_delivered) AS delivered, sum(is_delivered)::DOUBLE / count(*) AS delivered_rate
 FROM current_orders GROUP BY 1, 2"""
+
+SALES_BRIDGE_BY_YEAR_SQL = f"""WITH {LINE_CTES},
+t AS (SELECT year(order_date) AS year, coalesce(customer_id::VARCHAR, '') AS customer, coalesce(sum(amount), 0) AS sales
+      FROM lines WHERE order_date IS NOT NULL GROUP BY 1, 2),
+years AS (SELECT unnest(generate_series((SELECT min(year) FROM t), (SELECT max(year) FROM t))) AS year),
+b AS (SELECT coalesce(n.year, p.year + 1) AS year, n.sales AS now, p.sales AS before
+      FROM t n FULL JOIN t p ON n.customer = p.customer AND n.year = p.year + 1)
+SELECT y.year::INTEGER AS year, coalesce(sum(before), 0)::DECIMAL(38,2) AS previous_sales,
+  coalesce(sum(now) FILTER (before IS NULL), 0)::DECIMAL(38,2) AS gained,
+  coalesce(-sum(before) FILTER (now IS NULL), 0)::DECIMAL(38,2) AS lost,
+  coalesce(sum(now - before) FILTER (now > before), 0)::DECIMAL(38,2) AS increased,
+  coalesce(sum(now - before) FILTER (now < before), 0)::DECIMAL(38,2) AS decreased,
+  coalesce(sum(now), 0)::DECIMAL(38,2) AS sales
+FROM years y LEFT JOIN b USING (year) GROUP BY 1"""

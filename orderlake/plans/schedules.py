@@ -1,9 +1,12 @@
-"""Order loads over time: a schedule of windows, and taking a delivery back."""
+"""Loads over time: a schedule of windows, loads that run at once, and taking a
+delivery back."""
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,8 +17,9 @@ from orderlake.plans import pipeline
 from orderlake.plans.inputs import CURRENT_ORDERS_SQL, MDY_SQL
 from orderlake.plans.orders import stage_arrival_window
 from orderlake.sources.batches import ALWAYS, read_batches, stage_batch, withdraw_interval
+from orderlake.sources.files import EmptyInputError
 from orderlake.sources.raw import RawTables
-from orderlake.workspace import Lake, current_release, run_timestamp
+from orderlake.workspace import Lake, NewerLoadPublished, ReleaseConflict, current_release, run_timestamp
 
 UTC = dt.timezone.utc
 
@@ -70,6 +74,31 @@ def scheduled_order_loads(
     return runs.join(counted, "run", "left").fillna(0).select(*(c.split()[0] for c in schema.split(", ")))
 
 
+def load_until_published(sources: pipeline.LoadSources, lake: Lake, run_ts: dt.datetime) -> DataFrame:
+    """Run the whole load, again whenever another run published in the meantime.
+    Once a load with a later run time has published, this one fails."""
+    while True:
+        try:
+            return pipeline.run_load(sources, lake, run_ts)
+        except NewerLoadPublished:
+            raise
+        except ReleaseConflict:
+            continue
+
+
+def loads_at_once(older: pipeline.LoadSources, older_ts: dt.datetime, newer: pipeline.LoadSources, newer_ts: dt.datetime, lake: Lake) -> bool:
+    """Run two whole loads at the same time on the same serving tables.  The newer
+    one publishes in the end; returns whether the older one did before it."""
+    with ThreadPoolExecutor(2) as runs:
+        first = runs.submit(pipeline.run_load, older, lake, older_ts)
+        runs.submit(load_until_published, newer, lake, newer_ts).result()
+    try:
+        first.result()
+    except (ReleaseConflict, EmptyInputError):  # overtaken, or nothing had landed yet
+        return False
+    return True
+
+
 def busiest_day(raw_orders: DataFrame) -> dt.date | None:
     """The day (UTC) on which most records landed, the earliest of equals."""
     days = raw_orders.groupBy(utc_date("received_at").alias("day")).count()
@@ -112,6 +141,18 @@ def scheduled_order_loads_job(
     return scheduled_order_loads(RawTables(spark, source_dir).orders(), lake, start, run_timestamp(run_ts), repeated={2})
 
 
+def concurrent_loads_publish_job(
+    spark: SparkSession, source_dir: str, before: dt.datetime = DEFAULT_START, run_ts: dt.datetime | None = None
+) -> DataFrame:
+    """Load the orders received before a time and, at once, all orders; returns the
+    serving orders."""
+    lake, run_ts = Lake.fresh(spark, "concurrent_loads"), run_timestamp(run_ts)
+    full = pipeline.sources_from(spark, source_dir)
+    early = replace(full, orders=full.orders.where(F.col("received_at") < F.lit(before)))
+    loads_at_once(early, run_ts - dt.timedelta(hours=1), full, run_ts, lake)
+    return spark.read.parquet(current_release(spark, lake).serving("orders"))
+
+
 def withdraw_landed_day_job(
     spark: SparkSession, source_dir: str, day: dt.date | None = None, run_ts: dt.datetime | None = None
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Changes to published serving tables: taking over an older orders table,
-removing personal data, and tracing landed records into what was published.
+removing personal data, merging customers, and tracing landed records into what
+was published.
 
 Every change writes new folders and publishes them as one release, so readers
 find either all of it or none."""
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.versions import current_orders, latest_per_key
 from orderlake.plans import pipeline
+from orderlake.plans.customers import CUSTOMER_IDENTITY_CLUSTERS_SQL, customer_identity_clusters
 from orderlake.plans.inputs import CURRENT_ORDERS_SQL, MDY_SQL
 from orderlake.sources.change_log import ENTRY
-from orderlake.sources.files import write_parquet
+from orderlake.sources.files import read_parquet_or_none, write_parquet
 from orderlake.sources.raw import RawTables
-from orderlake.workspace import Lake, current_release, new_release, publish_release, run_timestamp
+from orderlake.workspace import SERVING_TABLES, Lake, current_release, new_release, publish_release, run_timestamp
 
 # -- an older orders table --------------------------------------------------------------
 
@@ -118,10 +120,63 @@ def replaced_folders(spark: SparkSession, lake: Lake) -> list[str]:
     current = current_release(spark, lake).published
     listed = spark.read.schema(ENTRY).json(lake.state("releases"))
     named = listed.select("number", F.explode(F.from_json("value", "map<string,string>")).alias("table", "release"))
+    named = named.where(F.col("table").isin(*SERVING_TABLES))
     rows = named.groupBy("release", "table").agg(F.min("number").alias("number")).orderBy("number", "table").collect()
     return [replace(lake, release=r.release).serving(r.table) for r in rows if current[r.table] != r.release]
 
 
+# -- one record per person --------------------------------------------------------------
+
+
+def _filled(column: str, data_type: str) -> Column:
+    """Over a person's records: the value of the smallest id whose value is not
+    blank; if all are blank, the smallest id's own."""
+    filled = F.col(column).isNotNull()
+    if data_type == "string":
+        filled &= ~F.col(column).rlike(r"(?U)^\s*$")
+    return F.coalesce(F.min_by(column, F.when(filled, F.col("id"))), F.min_by(column, "id")).alias(column)
+
+
+def merge_duplicate_customers(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Merge serving customers who share an e-mail or phone, directly or through
+    others, into the one with the smallest id, and move their orders there, in one
+    release.
+
+    The serving table ``merged_customers`` keeps where each id went.  So later loads
+    don't bring merged ids back, orders published again are moved again by the next
+    run, and a run without new duplicates changes nothing.  Orders of unknown
+    customers stay as they are.  Returns the customers with their number of ids and
+    of serving orders."""
+    before, release = current_release(spark, lake), new_release(lake)
+    stored = spark.read.parquet(before.serving("customers"))
+    clusters = customer_identity_clusters(stored).select("id", "cluster_id")
+
+    moved = clusters.where("id != cluster_id").withColumnRenamed("cluster_id", "merged_into")
+    earlier = read_parquet_or_none(spark, before.serving("merged_customers"))
+    if earlier is not None:
+        target = clusters.select(F.col("id").alias("merged_into"), "cluster_id")
+        moved = moved.union(earlier.join(target, "merged_into", "left").select("id", F.coalesce("cluster_id", "merged_into")))
+    write_parquet(moved, release.serving("merged_customers"))
+    moved = spark.read.parquet(release.serving("merged_customers"))
+
+    others = [_filled(c, t) for c, t in stored.dtypes if c != "id"]
+    merged = stored.join(clusters, "id").groupBy("cluster_id").agg(*others).withColumnRenamed("cluster_id", "id")
+    write_parquet(merged, release.serving("customers"))
+
+    sold = spark.read.parquet(before.serving("orders"))
+    joined = sold.join(moved.withColumnRenamed("id", "customer_id"), "customer_id", "left")
+    owner = F.coalesce("merged_into", "customer_id").alias("customer_id")
+    write_parquet(joined.select(*(owner if c == "customer_id" else F.col(c) for c in sold.columns)), release.serving("orders"))
+    write_parquet(spark.read.parquet(before.quarantine("orders")), release.quarantine("orders"))
+    publish_release(spark, release, ["customers", "orders", "merged_customers"], based_on=before)
+
+    ids = moved.groupBy(F.col("merged_into").alias("id")).agg((F.count("*") + 1).alias("merged_ids"))
+    orders = spark.read.parquet(release.serving("orders")).groupBy(F.col("customer_id").alias("id")).agg(F.count("*").alias("orders"))
+    customers = spark.read.parquet(release.serving("customers")).drop("load_date")
+    counts = [F.coalesce("merged_ids", F.lit(1)).alias("merged_ids"), F.coalesce("orders", F.lit(0)).alias("orders")]
+    return customers.join(ids, "id", "left").join(orders, "id", "left").select(*customers.columns, *counts)
+
+
 # -- where landed records ended ---------------------------------------------------------
 
 
@@ -175,6 +230,10 @@ def anonymise_inactive_customers_job(
     return anonymise_inactive_customers(spark, current_orders(RawTables(spark, source_dir).orders()), lake, as_of, months)
 
 
+def merge_duplicate_customers_job(spark: SparkSession, source_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    return merge_duplicate_customers(spark, _published_lake(spark, source_dir, "merge_customers", run_ts, customers=True))
+
+
 def landed_record_outcomes_job(spark: SparkSession, source_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Load the orders, then trace every record into the tables written."""
     written = current_release(spark, _published_lake(spark, source_dir, "outcomes", run_ts))
@@ -203,3 +262,16 @@ counted AS (SELECT source_file, count(*) AS arrivals, count(*) FILTER (supersede
     count(*) FILTER (NOT broken) AS published, count(*) FILTER (broken) AS quarantined FROM traced GROUP BY 1)
 SELECT f.source_file, records, records - arrivals AS repeats, superseded, published, quarantined, 0 AS missing
 FROM files f JOIN counted c ON f.source_file IS NOT DISTINCT FROM c.source_file"""
+
+_FILLED_SQL = ", ".join(
+    f"coalesce(arg_min({c}, id) FILTER (regexp_matches({c}, '\\S')), (list({c} ORDER BY id))[1]) AS {c}"
+    for c in ("first_name", "last_name", "email", "gender", "phone", "country", "city", "birthday", "company", "department_comp", "job")
+)
+MERGE_DUPLICATE_CUSTOMERS_SQL = f"""WITH clusters AS ({CUSTOMER_IDENTITY_CLUSTERS_SQL}),
+{CURRENT_ORDERS_SQL},
+sold AS (SELECT coalesce(c.cluster_id, o.customer_id) AS id, count(*) AS orders FROM current_orders o LEFT JOIN clusters c ON o.customer_id = c.id
+  WHERE NOT (customer_id IS NULL OR order_date IS NULL OR product_id IS NULL OR quantity_product IS NULL
+    OR o.id < -2147483648 OR o.id > 2147483647 OR coalesce(length(credit_card) > 20, false)) GROUP BY 1),
+people AS (SELECT cluster_id, {_FILLED_SQL}, count(*) AS merged_ids FROM raw_customers JOIN clusters USING (id) GROUP BY 1)
+SELECT cluster_id AS id, p.* EXCLUDE (cluster_id, merged_ids) REPLACE ({MDY_SQL.format(c="birthday")} AS birthday), merged_ids, coalesce(orders, 0) AS orders
+FROM people p LEFT JOIN sold s ON p.cluster_id = s.id"""

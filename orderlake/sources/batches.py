@@ -37,13 +37,38 @@ def _add(batches: list[dict] | None, folder: str | None, interval: Interval) ->
     return [*kept, {"folder": folder, "start": start, "end": end}]
 
 
+def write_batch(records: DataFrame, folder: str) -> tuple[str, int]:
+    """Write ``records`` to a new folder that is not listed yet; returns the
+    folder and how many rows it holds."""
+    path = f"{folder}/{uuid.uuid4().hex}"
+    return path, write_counted(records, path)
+
+
+def list_batch(spark: SparkSession, log: str, path: str, interval: Interval = ALWAYS) -> None:
+    """List a written batch, which takes its interval over."""
+    change(spark, log, lambda batches: _add(batches, path, interval))
+
+
+def list_load(spark: SparkSession, log: str, path: str, seen: list[dict], loaded_at: dt.datetime) -> None:
+    """List the batch of a full load that began when the batches ``seen`` were
+    listed.  It replaces those and the batches of older loads.  Windows staged
+    since, and newer loads, go on counting."""
+    start, end, at = *map(_micros, ALWAYS), _micros(loaded_at)
+
+    def edit(batches: list[dict] | None) -> list[dict]:
+        later = [b for b in batches or [] if b not in seen and b.get("loaded_at", at + 1) > at]
+        covered = any(b["start"] <= start and b["end"] >= end for b in later)
+        return later if covered else [{"folder": path, "start": start, "end": end, "loaded_at": at}, *later]
+
+    change(spark, log, edit)
+
+
 def stage_batch(records: DataFrame, folder: str, log: str, interval: Interval = ALWAYS) -> int:
     """Stage ``records``, which must hold all that landed in the interval, and
     return how many rows were written.  Without an interval they replace all
     staged records."""
-    path = f"{folder}/{uuid.uuid4().hex}"
-    written = write_counted(records, path)
-    change(records.sparkSession, log, lambda batches: _add(batches, path, interval))
+    path, written = write_batch(records, folder)
+    list_batch(records.sparkSession, log, path, interval)
     return written
 
 

@@ -8,6 +8,7 @@ the next number is created only if no other run has created it.
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Callable
 from typing import Any
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from orderlake.sources.files import is_missing_path
 
 ENTRY = "number long, value string"
+_ADDING = threading.Lock()  # runs of one process take turns, whatever the file system
 
 
 def last_change(spark: SparkSession, log: str) -> tuple[int, Any]:
@@ -36,8 +38,8 @@ def add_change(spark: SparkSession, log: str, number: int, value: Any) -> bool:
 
     The file appears with its whole text by a rename that never overwrites.  HDFS
     does this atomically.  A local file system first looks for the file and then
-    renames, and object stores copy, so there runs that add the same number within
-    that moment are not told apart."""
+    renames, and object stores copy, so there runs of different processes that add
+    the same number within that moment are not told apart."""
     fs = spark._jvm.org.apache.hadoop.fs
     draft, target = fs.Path(f"{log}/_{uuid.uuid4().hex}"), fs.Path(f"{log}/{number:012d}.json")
     conf = spark._jsc.hadoopConfiguration()
@@ -47,7 +49,8 @@ def add_change(spark: SparkSession, log: str, number: int, value: Any) -> bool:
     files = fs.FileContext.getFileContext(target.getFileSystem(conf).getUri(), conf)
     no_options = spark.sparkContext._gateway.new_array(getattr(fs, "Options$Rename"), 0)
     try:
-        files.rename(draft, target, no_options)
+        with _ADDING:
+            files.rename(draft, target, no_options)
     except Exception as e:
         files.delete(draft, False)
         if "FileAlreadyExistsException" in str(e):

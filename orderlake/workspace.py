@@ -101,10 +101,17 @@ class Lake:
 SERVING_TABLES = ("customers", "products", "orders")
 
 
+LOAD_TIME = "load_time"  # listed beside the tables: the run time of the newest load
+
+
 class ReleaseConflict(RuntimeError):
     """Another run has published a table since this run read it."""
 
 
+class NewerLoadPublished(ReleaseConflict):
+    """A load with a later run time has published; running this one again can't help."""
+
+
 def current_release(spark: SparkSession, lake: Lake) -> Lake:
     """The lake with the current serving and quarantine tables.  A table that was
     never published is looked for right below the lake's root."""
@@ -118,18 +125,26 @@ def new_release(lake: Lake) -> Lake:
 
 
 def publish_release(
-    spark: SparkSession, release: Lake, tables: Sequence[str] = SERVING_TABLES, based_on: Lake | None = None
+    spark: SparkSession,
+    release: Lake,
+    tables: Sequence[str] = SERVING_TABLES,
+    based_on: Lake | None = None,
+    loaded_at: datetime | None = None,
 ) -> None:
     """Make the release's ``tables`` the current ones, all in one step; other
     tables stay as they are.
 
     With ``based_on``, the lake as the run first read it, the run fails and
-    changes nothing if one of the tables has been published since then."""
+    changes nothing if one of the tables has been published since then.  With
+    ``loaded_at``, the run time of a load, it fails if a newer load has published."""
+    load = {LOAD_TIME: run_timestamp(loaded_at).isoformat(timespec="microseconds")} if loaded_at else {}
 
     def switched(published: dict[str, str] | None) -> dict[str, str]:
         published = published or {}
+        if load and load[LOAD_TIME] < published.get(LOAD_TIME, ""):
+            raise NewerLoadPublished(f"a load of {published[LOAD_TIME]} has published")
         if based_on and any(published.get(t) != based_on.published.get(t) for t in tables):
             raise ReleaseConflict(f"published by another run: {', '.join(tables)}")
-        return published | {t: release.release for t in tables}
+        return published | {t: release.release for t in tables} | load
 
     change(spark, release.state("releases"), switched)

@@ -21,6 +21,7 @@ UNORDERED = [
     (sales.customer_order_summary_job, sales.CUSTOMER_ORDER_SUMMARY_SQL),
     (sales.category_share_of_year_sales_job, sales.CATEGORY_SHARE_OF_YEAR_SALES_SQL),
     (sales.yoy_category_sales_growth_job, sales.YOY_CATEGORY_SALES_GROWTH_SQL),
+    (sales.sales_bridge_by_year_job, sales.SALES_BRIDGE_BY_YEAR_SQL),
     (sales.cumulative_monthly_sales_job, sales.CUMULATIVE_MONTHLY_SALES_SQL),
     (sales.sales_rollup_year_category_job, sales.SALES_ROLLUP_YEAR_CATEGORY_SQL),
     (sales.daily_sales_filled_job, sales.DAILY_SALES_FILLED_SQL),

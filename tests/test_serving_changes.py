@@ -21,6 +21,7 @@ JOBS = [
     (restatement.sales_restatement_by_month_job, restatement.SALES_RESTATEMENT_BY_MONTH_SQL),
     (serving_changes.anonymise_inactive_customers_job, serving_changes.ANONYMISE_INACTIVE_CUSTOMERS_SQL),
     (serving_changes.landed_record_outcomes_job, serving_changes.LANDED_RECORD_OUTCOMES_SQL),
+    (serving_changes.merge_duplicate_customers_job, serving_changes.MERGE_DUPLICATE_CUSTOMERS_SQL),
     (schedules.withdraw_landed_day_job, schedules.WITHDRAW_LANDED_DAY_SQL),
     (schedules.scheduled_order_loads_job, schedules.SCHEDULED_ORDER_LOADS_SQL),
 ]
@@ -140,3 +141,32 @@ def test_a_withdrawn_day_comes_back_when_staged_again(spark):
     pipeline.stage_orders(only, lake, T)
     assert {r.outcome for r in schedules.withdraw_landed_day(only, lake, day).collect()} == {"removed"}
     assert table(spark, lake, "orders").isEmpty() and table(spark, lake, "orders", "quarantine").isEmpty()
+
+
+def test_merged_customers_stay_merged(spark):
+    path, lake = data_dir("odd"), Lake.fresh(spark, "test_merge")
+    sources = pipeline.sources_from(spark, path)
+    pipeline.run_load(sources, lake, T)
+    sold = table(spark, lake, "orders").drop("customer_id")
+    once = rows(serving_changes.merge_duplicate_customers(spark, lake))
+    assert sum(r[-2] for r in once) == sources.customers.count() > len(once)
+    assert rows(table(spark, lake, "orders").drop("customer_id")) == rows(sold)
+    assert rows(serving_changes.merge_duplicate_customers(spark, lake)) == once
+    # A later load brings back neither the merged ids nor, after the next merge, their orders.
+    assert pipeline.load_customers(sources.customers, lake, T).isEmpty()
+    pipeline.publish_orders(spark, lake)
+    assert rows(serving_changes.merge_duplicate_customers(spark, lake)) == once
+
+
+def test_a_merged_customer_takes_the_first_value_that_is_not_blank(spark):
+    # made-up customers for the test
+    people = [(5, " ", None, "a@x.test"), (6, "Ann", None, "A@x.test "), (7, "Eve", "Rome", "a@x.test"), (8, "Bob", "\u2003", None)]
+    frame = spark.createDataFrame(people, "id long, first_name string, city string, email string")
+    empty = [F.lit(None).cast("string").alias(c) for c in schemas.RAW_CUSTOMERS.fieldNames() if c not in frame.columns]
+    lake = Lake.fresh(spark, "test_blank")
+    pipeline.load_customers(frame.select("*", *empty), lake, T)
+    pipeline.stage_orders(RawTables(spark, data_dir("sf0.001")).orders(), lake, T)
+    pipeline.publish_orders(spark, lake)
+    merged = serving_changes.merge_duplicate_customers(spark, lake)
+    found = {tuple(r) for r in merged.select("id", "first_name", "city", "email", "merged_ids").collect()}
+    assert found == {(5, "Ann", "Rome", "a@x.test", 3), (8, "Bob", "\u2003", None, 1)}

@@ -6,12 +6,12 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.plans import orders, pipeline
+from orderlake.plans import orders, pipeline, schedules
 from orderlake.plans.pipeline import stage_orders_frame, staged_orders
 from orderlake.sources.batches import withdraw_interval
 from orderlake.sources.change_log import change, last_change
 from orderlake.sources.files import EmptyInputError
-from orderlake.workspace import Lake, ReleaseConflict, current_release, new_release, publish_release
+from orderlake.workspace import Lake, NewerLoadPublished, ReleaseConflict, current_release, new_release, publish_release
 from tests.compare import spark_rows
 from tests.conftest import data_dir
 
@@ -109,3 +109,38 @@ def test_changes_made_at_the_same_time_are_all_kept(spark, scratch):
     assert current_release(spark, lake).published == {"orders": one.release, "products": other.release}
     with pytest.raises(ReleaseConflict):
         publish_release(spark, other, ["orders"], based_on=lake)
+
+
+@pytest.mark.parametrize("first_received", ["2024-07-01", "2023-03-01", "1990-01-01"])
+def test_of_two_loads_at_once_the_newer_data_stays(spark, sources, first_received):
+    lake, clean = Lake.fresh(spark, "test_at_once"), Lake.fresh(spark, "test_alone")
+    early = pipeline.LoadSources(sources.orders.where(F.col("received_at") < first_received), sources.products, sources.customers)
+    schedules.loads_at_once(early, T - dt.timedelta(hours=1), sources, T, lake)
+    pipeline.run_load(sources, clean, T)
+    for table in ("orders", "products"):
+        same(serving(spark, lake, table), serving(spark, clean, table))
+    same(serving(spark, lake, "customers").drop("load_date"), serving(spark, clean, "customers").drop("load_date"))
+    same(staged_orders(spark, lake), stage_orders_frame(sources.orders, T))
+
+
+def test_an_older_load_that_starts_late_changes_nothing(spark, sources):
+    lake = Lake.fresh(spark, "test_late")
+    pipeline.run_load(sources, lake, T)
+    published, staged = current_release(spark, lake), last_change(spark, lake.state("staged_orders"))
+    with pytest.raises(NewerLoadPublished):
+        schedules.load_until_published(sources, lake, T - dt.timedelta(hours=1))
+    assert (current_release(spark, lake), last_change(spark, lake.state("staged_orders"))) == (published, staged)
+
+
+def test_a_load_keeps_windows_staged_while_it_ran(spark, sources, monkeypatch):
+    lake, raw = Lake.fresh(spark, "test_meanwhile"), sources.orders
+    before_june = pipeline.LoadSources(raw.where(F.col("received_at") < F.lit(MAY[0])), sources.products, sources.customers)
+    publish = pipeline.publish_release
+
+    def meanwhile(*args, **kwargs):
+        orders.stage_arrival_window(raw, lake, *MAY, T)
+        return publish(*args, **kwargs)
+
+    monkeypatch.setattr(pipeline, "publish_release", meanwhile)
+    pipeline.run_load(before_june, lake, T)
+    same(staged_orders(spark, lake), stage_orders_frame(raw.where(F.col("received_at") < F.lit(MAY[1])), T))
