@@ -8,16 +8,16 @@ numpy runs many stretches of text side by side.  A stretch starts in the
 automaton's first state; where the stretch before it ended in another one, it
 is run again from there, so the outcome equals one pass from front to back.
 
-Only texts in which a rule ends somewhere are then matched against that rule
-for the exact spans.
+A trigger's end is followed back to its start by an automaton of the reversed
+trigger, and from there the rule's own automaton goes forward to the end of the
+span.  Only bytes of spans and triggers are read again.
 """
 
 from __future__ import annotations
 
-import hashlib
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from re import _constants as op
 from re import _parser as regex_parser
 
@@ -31,15 +31,18 @@ from orderlake.llm.words import slices, text_bytes
 
 @dataclass(frozen=True)
 class Rule:
-    """``pattern`` finds spans; they count when ``group`` has ``least``
-    characters or more.  The automaton looks for ``trigger``, a part that every
-    span of the rule has.  Long counts stay out of triggers: counts of several
-    rules that run at once would multiply the automaton's states."""
+    """A span is the longest match of ``pattern``, which takes ASCII only.  It counts
+    when it has ``least`` characters or more after its ``lead``.
+
+    The joint automaton looks for ``trigger``, with which every span of the rule
+    begins.  One trigger can't lie within another that begins earlier.  Long counts
+    stay out of triggers: counts of several rules that run at once would multiply
+    the automaton's states."""
 
     kind: str
     pattern: str
     trigger: str
-    group: int = 0
+    lead: str = ""
     least: int = 0
     base: bool = False
 
@@ -47,15 +50,15 @@ class Rule:
 _ASSIGNED = r"""(?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']?\x20*[:=]\x20*["']?"""
 
 RULES = (
-    Rule("assign", rf"({_ASSIGNED})([A-Za-z0-9+/_.=-]+)", _ASSIGNED + r"[A-Za-z0-9+/_.=-]", 2, 6, True),
-    Rule("access", r"AKIA[A-Z0-9]+", r"AKIA[A-Z0-9]", 0, 20, True),
-    Rule("hex", r"[0-9a-f]+", r"[0-9a-f]{24}", 0, 24, True),
+    Rule("assign", _ASSIGNED + r"[A-Za-z0-9+/_.=-]+", _ASSIGNED + r"[A-Za-z0-9+/_.=-]", _ASSIGNED, 6, True),
+    Rule("access", r"AKIA[A-Z0-9]+", r"AKIA[A-Z0-9]", "", 20, True),
+    Rule("hex", r"[0-9a-f]+", r"[0-9a-f]{24}", "", 24, True),
     # Formats that providers publish for their tokens and key files.
     Rule("repository", r"gh[opsur]_[A-Za-z0-9]{36,}", r"gh[opsur]_[A-Za-z0-9]"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}", r"xox[abprs]-"),
     Rule("payment", r"[rs]k_live_[A-Za-z0-9]{24,}", r"[rs]k_live_"),
-    Rule("webtoken", r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", r"eyJ"),
-    Rule("keyfile", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", r"PRIVATE KEY-----"),
+    Rule("webtoken", r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]"),
+    Rule("keyfile", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", r"-----BEGIN "),
 )
 
 
@@ -118,21 +121,51 @@ class Automaton:
     moves: np.ndarray  # state * number of classes + class -> state * number of classes
     ends: np.ndarray  # state -> bits of the rules that end there
 
-
-def compile_rules(patterns: list[str]) -> Automaton:
-    """One minimal automaton that finds every pattern anywhere in a text."""
+    @cached_property
+    def _steps(self) -> tuple[bytes, list[int], list[int], int]:
+        width = len(self.moves) // len(self.ends)
+        rows = self.moves.reshape(-1, width)
+        stuck = (rows == np.arange(len(rows))[:, None] * width).all(axis=1) & (self.ends == 0)
+        dead = int(np.flatnonzero(stuck)[0]) * width if stuck.any() else -1
+        return self.classes.tobytes(), self.moves.tolist(), self.ends.repeat(width).tolist(), dead
+
+    def farthest(self, data: bytes, at: int, stop: int) -> int | None:
+        """Where the longest match that begins at the border ``at`` ends.  It is
+        read towards the border ``stop``, which may lie before ``at``."""
+        classes, moves, ends, dead = self._steps
+        state, found = 0, None
+        step, behind = (1, 0) if stop >= at else (-1, 1)
+        for i in range(at, stop, step):
+            state = moves[state + classes[data[i - behind]]]
+            if state == dead:
+                break
+            if ends[state]:
+                found = i + step
+        return found
+
+
+def compile_rules(patterns: list[str], anywhere: bool = True, backward: bool = False) -> Automaton:
+    """One minimal automaton that finds every pattern anywhere in a text, or only
+    from where it starts to read; ``backward`` reads texts from their end."""
     positions, first, last = _Positions(), set(), []
     for pattern in patterns:
         _, begins, ends = positions.items(regex_parser.parse(pattern))
-        first |= begins
-        last.append(ends)
+        first |= ends if backward else begins
+        last.append(begins if backward else ends)
+    if backward:
+        before: list[set[int]] = [set() for _ in positions.follows]
+        for p, after in enumerate(positions.follows):
+            for q in after:
+                before[q].add(p)
+        positions.follows = before
     used = [tuple(i for i, t in enumerate(positions.takes) if byte in t) for byte in range(256)]
     kinds = {u: k for k, u in enumerate(dict.fromkeys(used))}
     taken = [frozenset(u) for u in kinds]
-    start = frozenset()
+    start = frozenset() if anywhere else frozenset([-1])  # -1: nothing read yet
     names, todo, moves = {start: 0}, [start], []
     for state in todo:
-        reach = first.union(*(positions.follows[p] for p in state))
+        reach = set(first) if anywhere or state is start else set()
+        reach = reach.union(*(positions.follows[p] for p in state if p >= 0))
         row = []
         for positions_of_class in taken:
             after = frozenset(reach & positions_of_class)
@@ -160,13 +193,13 @@ def compile_rules(patterns: list[str]) -> Automaton:
     )
 
 
-def ending_rules(machine: Automaton, data: np.ndarray, offsets: np.ndarray, steps: int = 512) -> np.ndarray:
-    """For each text in ``data``, the bits of the rules that end in it."""
+def rule_ends(machine: Automaton, data: np.ndarray, offsets: np.ndarray, steps: int = 512) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where rules end in the texts of ``data``, in order: the text, the border
+    after the last byte and the bits of the rules."""
     width = len(machine.moves) // len(machine.ends)
     # A byte that no rule takes parts the texts; it leads every state to the first one.
     parting = machine.classes[0]
     n = len(data) + len(offsets) - 1
-    found = np.zeros(len(offsets) - 1, np.int64)
     lanes = -(-n // steps)
     tape = np.full(lanes * steps, parting, np.uint8)
     shift = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
@@ -196,24 +229,44 @@ def ending_rules(machine: Automaton, data: np.ndarray, offsets: np.ndarray, step
         before = np.r_[np.int32(0), last[:-1]]
         which = np.flatnonzero(before != entry)
         entry = before
-    if hits:
-        all_hits = np.concatenate(list(hits.values()))
-        starts = offsets[:-1] + np.arange(len(offsets) - 1)
-        text = np.searchsorted(starts, all_hits[:, 0] * steps + all_hits[:, 1], side="right") - 1
-        np.bitwise_or.at(found, text, machine.ends[all_hits[:, 2] // width])
-    return found
-
-
-def spans_in(text: str, rules: list[Rule]) -> list[tuple[int, int, int]]:
-    """``(start, rank of the rule, end)`` in code points, per rule leftmost and
-    without overlaps, in order of start and rule."""
-    return sorted(
-        (m.start(), k, m.end())
-        for k, rule in enumerate(rules)
-        if rule
-        for m in re.finditer(rule.pattern, text)
-        if m.end(rule.group) - m.start(rule.group) >= rule.least
-    )
+    found = np.concatenate([hits[lane] for lane in sorted(hits)]) if hits else np.zeros((0, 3), int)
+    at = found[:, 0] * steps + found[:, 1]
+    text = np.searchsorted(offsets[:-1] + np.arange(len(offsets) - 1), at, side="right") - 1
+    return text, at - text + 1, machine.ends[found[:, 2] // width]
+
+
+class Scanner:
+    """The joint automaton of the rules, and those that measure single spans."""
+
+    def __init__(self, rules: tuple[Rule, ...]) -> None:
+        self.rules = rules
+        self.joint = compile_rules([r.trigger for r in rules])
+        self.starts = [compile_rules([r.trigger], anywhere=False, backward=True) for r in rules]
+        self.spans = [compile_rules([r.pattern], anywhere=False) for r in rules]
+        self.leads = [compile_rules([r.lead], anywhere=False) if r.lead else None for r in rules]
+
+    def scan(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """``(text, start, rank of the rule, end)`` of all spans, as places in
+        ``data``: per rule leftmost and without overlaps, in order."""
+        text, end, bits = rule_ends(self.joint, data, offsets)
+        held, found = data.tobytes() if len(text) else b"", []
+        for k, rule in enumerate(self.rules):
+            mine = np.flatnonzero(bits >> k & 1)
+            ends, texts = end[mine], text[mine]
+            i = done = 0
+            while i < len(ends):
+                t, at = int(texts[i]), int(ends[i])
+                i += 1
+                start = self.starts[k].farthest(held, at, max(done, int(offsets[t])))
+                stop = None if start is None else self.spans[k].farthest(held, start, int(offsets[t + 1]))
+                if stop is None:
+                    continue
+                lead = self.leads[k].farthest(held, start, stop) if self.leads[k] else start
+                if stop - lead >= rule.least:
+                    found.append((t, start, k, stop))
+                done = stop
+                i = max(i, int(np.searchsorted(ends, done, side="right")))
+        return sorted(found)
 
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -221,15 +274,17 @@ SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end"
 
 def _scanned(batches: Iterator[pa.RecordBatch], rules: tuple[Rule, ...]) -> Iterator[tuple[pa.RecordBatch, list[list[dict]]]]:
     """Slices of the batches, each with the spans of its ``text`` column."""
-    machine = compile_rules([r.trigger for r in rules])
+    scanner = Scanner(rules)
     for batch in batches:
         for a, b in slices(batch.column("text")):
             part = batch.slice(a, b - a)
-            texts, spans = part.column("text"), [[] for _ in range(b - a)]
-            found = ending_rules(machine, *text_bytes(texts))
-            for i in np.flatnonzero(found):
-                active = [r if found[i] >> k & 1 else None for k, r in enumerate(rules)]
-                spans[i] = [{"kind": rules[k].kind, "start": s, "end": e} for s, k, e in spans_in(texts[int(i)].as_py(), active)]
+            spans: list[list[dict]] = [[] for _ in range(b - a)]
+            data, offsets = text_bytes(part.column("text"))
+            found = scanner.scan(data, offsets)
+            points = np.r_[0, np.cumsum((data & 0xC0) != 0x80)] if found else None
+            for t, start, k, end in found:
+                zero = points[offsets[t]]
+                spans[t].append({"kind": rules[k].kind, "start": int(points[start] - zero), "end": int(points[end] - zero)})
             yield part, spans
 
 

@@ -7,12 +7,10 @@ import re
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from orderlake.llm import language_crf, lattice_lm, piece_scan, quality_rules, secret_scan
 from orderlake.llm.lattice import piece_bytes, read_vocabulary
-from orderlake.llm.words import text_bytes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -67,16 +65,44 @@ SECRETS = [
 ]
 
 
-def test_one_pass_finds_what_each_rule_finds_alone(documents):
-    rules = secret_scan.RULES
-    machine = secret_scan.compile_rules([r.trigger for r in rules])
-    found = secret_scan.ending_rules(machine, *text_bytes(pa.array(SECRETS)))
-    for text, bits in zip(SECRETS, found):
-        active = [r if bits >> k & 1 else None for k, r in enumerate(rules)]
-        assert secret_scan.spans_in(text or "", active) == secret_scan.spans_in(text or "", list(rules))
-    report = {r.doc_id: r for r in secret_scan.secret_report(documents(SECRETS)).collect()}
+# The rules as plain expressions, with the group whose length counts.
+PLAIN_RULES = {
+    "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
+    "access": (r"AKIA[A-Z0-9]+", 0, 20),
+    "hex": (r"[0-9a-f]+", 0, 24),
+    "repository": (r"gh[opsur]_[A-Za-z0-9]{36,}", 0, 0),
+    "chat": (r"xox[abprs]-[A-Za-z0-9-]{10,}", 0, 0),
+    "payment": (r"[rs]k_live_[A-Za-z0-9]{24,}", 0, 0),
+    "webtoken": (r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 0),
+    "keyfile": (r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 0),
+}
+
+
+def plain_spans(text):
+    found = [
+        (m.start(), k, kind, m.end())
+        for k, (kind, (pattern, group, least)) in enumerate(PLAIN_RULES.items())
+        for m in re.finditer(pattern, text or "", re.ASCII)
+        if m.end(group) - m.start(group) >= least
+    ]
+    return ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found))
+
+
+def test_spans_equal_those_of_plain_expressions(documents):
+    rng = random.Random(5)
+    pieces = [
+        "token", "PassWord", "api_key", "apikey", "=", ":", " ", "  ", "'", '"', "abcdef", "ab12", "0f" * 11, "0f" * 13, "AKIA", "Z9" * 9, "ghp_", "a1" * 18,
+        "xoxb-", "-", "sk_live_", "eyJ", "eyJhb", ".", "-----BEGIN ", "RSA ", "PRIVATE KEY-----", "é", "\n", "日本",
+    ]
+    texts = [*SECRETS, "eyJ" * 20_000, "0f" * 20_000, "-----BEGIN " * 3_000]
+    texts += ["".join(rng.choices(pieces, k=rng.randrange(1, 60))) for _ in range(1500)]
+    report = {r.doc_id: r for r in secret_scan.secret_report(documents(texts)).collect()}
+    assert len(report) == len(texts)
+    for i, text in enumerate(texts):
+        assert report[i].spans == plain_spans(text), text
     assert (report[3].n_assign, report[4].n_access, report[5].n_hex) == (1, 1, 1)
-    assert report[3].spans == "assign:0:18" and report[0].spans == "" and len(report) == len(SECRETS)
+    assert report[3].spans == "assign:0:18" and report[0].spans == ""
+    assert all(any(f"{kind}:" in r.spans for r in report.values()) for kind in PLAIN_RULES)
 
 
 def test_masked_texts_keep_everything_else(documents):
