@@ -2,6 +2,8 @@
 their output rules."""
 
 import datetime as dt
+from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -29,6 +31,18 @@ def test_pairs_of_large_baskets(spark):
     assert got == {(a, b): 3 for a in range(1, 10) for b in range(a + 1, 10)}
 
 
+@pytest.mark.parametrize("least", [1, 2, 4])
+def test_pairs_for_any_number_of_buyers(spark, least):
+    # made-up baskets for the test: customer c buys the multiples of c
+    baskets = {c: {p for p in range(1, 25) if p % c == 0} for c in range(1, 9)}
+    rows = [(c * 100 + p, c, p) for c, basket in baskets.items() for p in basket]
+    orders = spark.createDataFrame(rows, "id bigint, customer_id bigint, product_id bigint")
+    bought = Counter(pair for basket in baskets.values() for pair in combinations(sorted(basket), 2))
+    got = {(r.product_a, r.product_b): r.customers for r in mining.co_bought_pairs(orders, least, block=5).collect()}
+    assert got == {pair: n for pair, n in bought.items() if n >= least}
+    assert mining.co_bought_pairs(orders.limit(0), least).isEmpty()
+
+
 def test_segments_cover_every_customer_once(spark):
     path = data_dir("sf0.01")
     summary = customer_order_summary(inputs.current(spark, path), inputs.catalogue(spark, path))
