@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake import schemas
-from orderlake.functions import SALES_TYPE, parse_mdy, utc_date
+from orderlake.functions import SALES_TYPE, delivery_flag, parse_mdy, utc_date
 from orderlake.operators.cleaning import order_fields
 from orderlake.operators.lines import product_catalogue
 from orderlake.streaming.incremental import (
@@ -220,6 +220,42 @@ def arrivals_per_hour_stream(records: DataFrame, paths: StreamPaths, available_n
     return _start(records.writeStream.foreachBatch(update), paths, available_now)
 
 
+def delivery_facts_stream(records: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
+    """Keep what :func:`overdue_deliveries` needs to know of every order: its first
+    arrival, its latest record and the first record that confirms delivery.
+
+    These are smallest and largest values, so those of single micro-batches can be
+    stored side by side and combined in any order.  A batch thus costs only its own
+    records, and one that is replayed after a restart replaces its own part."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        facts = batch.groupBy("id").agg(
+            F.min("received_at").alias("first_at"),
+            F.max(F.struct("received_at", "customer_id")).alias("latest"),
+            F.min(F.when(delivery_flag("delivery_date") == 1, F.col("received_at"))).alias("delivered_at"),
+        )
+        write_parquet(facts, f"{paths.output}/batch_id={batch_id}")
+
+    return _start(records.writeStream.foreachBatch(store), paths, available_now)
+
+
+def overdue_deliveries(spark: SparkSession, paths: StreamPaths, days: int = 14) -> DataFrame:
+    """One alert per order that no record confirmed as delivered within ``days``
+    times 24 hours of its first arrival, as far as records have been read.
+
+    Time is that of the latest record of any order.  An alert that a record read
+    later disproves is gone at the next call; one whose delivery was confirmed after
+    all shows when."""
+    facts = spark.read.parquet(paths.output)
+    orders = facts.groupBy("id").agg(
+        F.max("latest").alias("latest"), F.min("first_at").alias("first_at"), F.min("delivered_at").alias("delivered_at")
+    )
+    due = (F.col("first_at") + F.expr(f"INTERVAL {24 * days} HOUR")).alias("due_at")
+    now = facts.agg(F.max("latest.received_at").alias("now"))  # one row
+    alerts = orders.select("id", F.col("latest.customer_id").alias("customer_id"), due, "delivered_at").join(F.broadcast(now), F.col("due_at") < F.col("now"))
+    return alerts.where("delivered_at is null or delivered_at > due_at").drop("now")
+
+
 # -- jobs: consume the landed table to the end, return the result -------------------------
 
 
@@ -301,6 +337,12 @@ def stream_arrivals_per_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(paths.output).select("window_start", "window_end", "records", "orders", "files")
 
 
+def stream_overdue_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    paths = _fresh(spark, "stream_overdue_deliveries")
+    _run(delivery_facts_stream(order_stream(spark, RawTables(spark, source_dir).orders_path()), paths))
+    return overdue_deliveries(spark, paths)
+
+
 # -- reference SQL (DuckDB) for the final state of the deterministic jobs -------------------
 
 ARRIVALS_PER_HOUR_SQL = """SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', received_at)) AS window_start,
@@ -314,3 +356,10 @@ LATE_ORDERS_ALERT_SQL = """WITH r AS (SELECT DISTINCT ON (id, received_at) id, r
   FROM raw_orders)
 SELECT id, received_at, order_date, ((timezone('UTC', received_at))::DATE - order_date)::INTEGER AS lag_days, customer_id
 FROM r WHERE (timezone('UTC', received_at))::DATE - order_date > 2"""
+
+OVERDUE_DELIVERIES_SQL = """WITH o AS (SELECT id, arg_max(struct_pack(c := customer_id), received_at).c AS customer_id,
+    min(received_at) + INTERVAL 336 HOUR AS due_at, min(received_at) FILTER (delivery_date IS NOT NULL) AS delivered_at
+  FROM raw_orders GROUP BY id)
+SELECT id, customer_id, due_at, delivered_at FROM o
+WHERE due_at < (SELECT max(received_at) FROM raw_orders)
+  AND NOT EXISTS (SELECT 1 FROM raw_orders r WHERE r.id = o.id AND r.delivery_date IS NOT NULL AND r.received_at <= o.due_at)"""

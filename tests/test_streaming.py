@@ -2,9 +2,12 @@
 versions of one order spread over different files) and must end equal to
 their batch counterparts; a stop and restart neither loses nor doubles."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake import schemas
 from orderlake.operators.lines import product_catalogue
 from orderlake.operators.versions import current_orders
 from orderlake.plans import kpis, orders
@@ -12,7 +15,7 @@ from orderlake.plans.pipeline import stage_orders_frame
 from orderlake.sources.raw import RawTables
 from orderlake.streaming import jobs
 from orderlake.workspace import new_run_dir
-from tests.compare import spark_rows
+from tests.compare import assert_same, duck, spark_rows
 from tests.conftest import data_dir
 
 FILES = 5
@@ -188,3 +191,28 @@ def test_watermarked_daily_sales_close_days_and_drop_late_records(spark):
     assert got["2024-01-02"] == (1, Decimal("5.00"))
     assert got.get("2024-01-05") == (1, Decimal("2.50"))
     assert "2024-01-09" not in got
+
+
+def test_overdue_deliveries_equal_sql_after_a_restart(spark, landing):
+    want = duck(data_dir("odd")), jobs.OVERDUE_DELIVERIES_SQL
+    paths = _consume(spark, jobs.delivery_facts_stream, landing)
+    assert_same(jobs.overdue_deliveries(spark, paths), *want)
+    records = jobs.order_stream(spark, f"{landing}/*", max_files_per_trigger=1)
+    jobs.delivery_facts_stream(records, paths).awaitTermination()
+    assert_same(jobs.overdue_deliveries(spark, paths), *want)
+
+
+def test_alerts_come_change_and_go_as_records_land(spark):
+    # made-up records for the test
+    root, paths = new_run_dir(spark, "test_overdue_landing"), jobs.StreamPaths(new_run_dir(spark, "test_overdue"))
+
+    def land(name, *records):
+        rows = [(i, c, None, None, delivered, None, dt.datetime(2024, 1, day), "f") for i, c, delivered, day in records]
+        spark.createDataFrame(rows, schemas.RAW_ORDERS).coalesce(1).write.parquet(f"{root}/part={name}")
+        jobs.delivery_facts_stream(jobs.order_stream(spark, f"{root}/*"), paths).awaitTermination()
+        return {(r.id, r.customer_id, r.due_at.day, r.delivered_at and r.delivered_at.day) for r in jobs.overdue_deliveries(spark, paths).collect()}
+
+    assert land("a", (1, 7, None, 1), (2, 8, None, 1), (3, 9, None, 10)) == set()
+    assert land("b", (3, 9, None, 15)) == set()  # due that moment, not before it
+    assert land("c", (3, 9, None, 16)) == {(1, 7, 15, None), (2, 8, 15, None)}
+    assert land("d", (1, None, "1/20/2024", 20), (2, 8, "1/5/2024", 5)) == {(1, None, 15, 20)}
