@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,14 +25,14 @@ from orderlake.workspace import new_run_dir
 
 
 def order_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed order records as a stream.  ``path`` is a landing folder, or
-    one Parquet file (read through its folder with a name filter)."""
+    """Landed order records as a stream.  ``path`` is a landing folder, or a
+    Parquet table: one file, or a folder of part files with such a name."""
     reader = spark.readStream.schema(schemas.RAW_ORDERS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if path.endswith(".parquet"):
-        folder, name = os.path.split(path.rstrip("/"))
-        return reader.option("pathGlobFilter", name).parquet(folder)
+        # File streams take a single file only by a pattern; this one matches just the table.
+        path = path.removesuffix(".parquet") + "{.parquet}"
     return reader.parquet(path)
 
 

@@ -216,3 +216,38 @@ def test_alerts_come_change_and_go_as_records_land(spark):
     assert land("b", (3, 9, None, 15)) == set()  # due that moment, not before it
     assert land("c", (3, 9, None, 16)) == {(1, 7, 15, None), (2, 8, 15, None)}
     assert land("d", (1, None, "1/20/2024", 20), (2, 8, "1/5/2024", 5)) == {(1, None, 15, 20)}
+
+
+# Results over the small table below, by job.
+FROM_PART_FILES = {
+    "stream_arrivals_per_hour": ("records, orders, files", [(1, 1, 1), (1, 1, 1), (2, 2, 1)]),
+}
+
+
+@pytest.fixture(scope="module")
+def part_files(spark):
+    """Raw tables that are folders of several part files."""
+    folder = new_run_dir(spark, "test_part_files")
+
+    def at(*when):
+        return dt.datetime(*when, tzinfo=dt.timezone.utc)
+
+    records = [
+        (1, 1, None, "1/1/2024", None, (1, 2), at(2024, 1, 1, 10, 5), "a"),
+        (1, 1, None, "1/1/2024", "1/9/2024", (1, 2), at(2024, 1, 9, 8), "b"),
+        (2, 2, None, "1/2/2024", None, (1, 2), at(2024, 2, 20, 9), "c"),
+        (3, 1, None, "1/20/2024", None, (1, 2), at(2024, 2, 20, 9, 30), "c"),
+    ]
+    spark.createDataFrame(records, schemas.RAW_ORDERS).repartition(3).write.parquet(f"{folder}/raw_orders.parquet")
+    person = [{"id": 1, "first_name": "A", "last_name": "B", "country": "Peru"}]
+    spark.createDataFrame(person, schemas.RAW_CUSTOMERS).write.parquet(f"{folder}/raw_customers.parquet")
+    tea = [{"id": "1", "category": "Tea", "sub_category": "Green", "product": "Sencha", "price": "2.50"}]
+    spark.createDataFrame(tea, schemas.RAW_PRODUCTS).write.parquet(f"{folder}/raw_products.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", FROM_PART_FILES)
+def test_tables_of_several_part_files_are_streamed(spark, part_files, job):
+    columns, want = FROM_PART_FILES[job]
+    got = getattr(jobs, job)(spark, part_files).selectExpr(*columns.split(", "))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
