@@ -222,6 +222,7 @@ def test_alerts_come_change_and_go_as_records_land(spark):
 FROM_PART_FILES = {
     "stream_arrivals_per_hour": ("records, orders, files", [(1, 1, 1), (1, 1, 1), (2, 2, 1)]),
     "stream_category_sales_running": ("year, category, quantity, cast(sales as string)", [(2024, "Tea", 3, "15.00")]),
+    "stream_late_orders_alert": ("id, lag_days", [(1, 8), (2, 49), (3, 31)]),
 }
 
 
