@@ -224,6 +224,7 @@ FROM_PART_FILES = {
     "stream_category_sales_running": ("year, category, quantity, cast(sales as string)", [(2024, "Tea", 3, "15.00")]),
     "stream_late_orders_alert": ("id, lag_days", [(1, 8), (2, 49), (3, 31)]),
     "stream_daily_sales_watermarked": ("cast(day as string), orders, cast(sales as string)", [("2024-01-01", 1, "5.00"), ("2024-01-02", 1, "5.00")]),
+    "stream_latest_order_state": ("id, is_delivered", [(1, 1), (2, 0), (3, 0)]),
 }
 
 
