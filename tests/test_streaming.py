@@ -226,6 +226,7 @@ FROM_PART_FILES = {
     "stream_daily_sales_watermarked": ("cast(day as string), orders, cast(sales as string)", [("2024-01-01", 1, "5.00"), ("2024-01-02", 1, "5.00")]),
     "stream_latest_order_state": ("id, is_delivered", [(1, 1), (2, 0), (3, 0)]),
     "stream_orders_by_country_running": ("country, orders", [("Peru", 2), (None, 1)]),
+    "stream_orders_dedup": ("id, source_file", [(1, "a"), (1, "b"), (2, "c"), (3, "c")]),
 }
 
 
