@@ -228,6 +228,7 @@ FROM_PART_FILES = {
     "stream_orders_by_country_running": ("country, orders", [("Peru", 2), (None, 1)]),
     "stream_orders_dedup": ("id, source_file", [(1, "a"), (1, "b"), (2, "c"), (3, "c")]),
     "stream_overdue_deliveries": ("id", []),
+    "stream_stage_orders": ("id, is_delivered", [(1, 0), (1, 1), (2, 0), (3, 0)]),
 }
 
 
