@@ -4,9 +4,11 @@ missing customers or products, how records repeat and how late they land."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType
 
 from orderlake.functions import mdy_is_valid, parse_mdy, utc_date
 from orderlake.operators import contracts
@@ -40,64 +42,29 @@ def customer_birthday_check(raw_customers: DataFrame) -> DataFrame:
     return raw_customers.where(F.col("birthday").isNotNull() & ~mdy_is_valid("birthday")).select("id", "birthday")
 
 
-def _profile_value(df: DataFrame, name: str):
-    """A text form of a column that keeps distinct values distinct: instants
-    as epoch microseconds (wall-clock text can repeat across a DST change),
-    structs as JSON (field names keep NULL fields apart)."""
-    dtype = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(dtype, StructType):
-        return F.to_json(c)
-    if dtype.typeName() == "timestamp":
-        return F.unix_micros(c).cast("string")
-    return c.cast("string")
-
-
 def column_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """NULL count, empty-text count and exact distinct count of every
-    top-level column.  Each table is unpivoted to (column, value) once and
-    aggregated per distinct value map-side, then per column.  The columns of
-    an empty table count zero rows."""
+    top-level column.  Each column is read and counted per distinct value on its
+    own, so a task never holds the values of more than one.  The columns of an
+    empty table count zero rows."""
     parts = []
     for table, df in tables.items():
-        cells = F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(name).alias("column_name"),
-                        _profile_value(df, name).alias("value"),
-                        F.lit(isinstance(df.schema[name].dataType, StringType)).alias("is_text"),
-                    )
-                    for name in df.columns
-                ]
-            )
-        )
-        per_value = (
-            df.select(cells.alias("c"))
-            .select("c.*")
-            .groupBy("column_name", "value", "is_text")
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        names = [(name, None, isinstance(df.schema[name].dataType, StringType), 0) for name in df.columns]
-        per_value = per_value.unionByName(
-            df.sparkSession.createDataFrame(names, "column_name string, value string, is_text boolean, n bigint")
-        )
-        parts.append(
-            per_value.groupBy("column_name")
-            .agg(
-                F.sum("n").alias("total_rows"),
-                F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_rows"),
-                F.coalesce(F.sum(F.when(F.col("is_text") & (F.col("value") == ""), F.col("n"))), F.lit(0)).alias(
-                    "empty_rows"
-                ),
-                F.count("value").alias("distinct_values"),
+        for field in df.schema.fields:
+            per_value = df.groupBy(F.col(field.name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            is_empty = F.col("value") == "" if isinstance(field.dataType, StringType) else F.lit(False)
+
+            def rows(condition):
+                return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+            parts.append(
+                per_value.agg(
+                    rows(F.lit(True)).alias("total_rows"),
+                    rows(F.col("value").isNull()).alias("null_rows"),
+                    rows(is_empty).alias("empty_rows"),
+                    F.count("value").alias("distinct_values"),
+                ).select(F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name"), "*")
             )
-            .select(F.lit(table).alias("table_name"), "*")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def landing_file_audit(raw_orders: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ hand-written landing files."""
 
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,3 +111,13 @@ def test_columns_of_an_empty_table_are_profiled(spark):
     empty = spark.createDataFrame([], "id bigint, name string")
     rows = {tuple(r) for r in quality.column_null_profile({"people": empty}).collect()}
     assert rows == {("people", "id", 0, 0, 0, 0), ("people", "name", 0, 0, 0, 0)}
+
+
+def test_columns_are_profiled_one_at_a_time(spark, scratch, capsys):
+    rows = [(1, "", (1, None)), (2, "x", None), (2, None, (None, None))]
+    spark.createDataFrame(rows, "id bigint, name string, pair struct<a: int, b: int>").write.parquet(f"{scratch}/people")
+    profile = quality.column_null_profile({"people": spark.read.parquet(f"{scratch}/people")})
+    profile.explain()
+    read = re.findall(r"ReadSchema: struct<(\w+):", capsys.readouterr().out)
+    assert sorted(read) == ["id", "name", "pair"]
+    assert {tuple(r) for r in profile.collect()} == {("people", "id", 3, 0, 0, 2), ("people", "name", 3, 1, 1, 2), ("people", "pair", 3, 1, 0, 2)}
