@@ -3,11 +3,14 @@
 Words and word pairs are hashed into a fixed number of buckets.  One multinomial
 over the buckets comes from the trusted documents, one from the whole corpus.
 A text's score is the mean log ratio of the two over its n-grams, so long and
-short texts compare.  The threshold is a low percentile of the scores of trusted
-documents that took no part in the counts; every text is decided by it alone,
-without sampling.
+short texts compare.  The threshold is a low percentile of the scores of all
+trusted documents; every text is decided by it alone, without sampling.
 
-All work is DataFrame expressions.  The two bucket tables have a fixed size.
+Texts are dealt into two folds by their content, and each is scored by the trusted
+documents of the other fold.  So all trusted documents count, and none is scored
+by its own words.
+
+All work is DataFrame expressions.  The bucket tables have a fixed size.
 """
 
 from __future__ import annotations
@@ -17,9 +20,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.storage import stored
+
 BUCKETS = 8192
 PRIOR = 20_000
-TRUSTED_DOCUMENTS = 10_000
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 
@@ -33,6 +37,10 @@ def _words(text: Column) -> Column:
     return F.transform(F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
+def _fold(text: Column) -> Column:
+    return F.pmod(F.xxhash64(text), F.lit(2)).cast("int")
+
+
 def _ngrams(words: Column) -> Column:
     """Bucket of every word and every word pair."""
     single = F.transform(words, lambda w: F.pmod(w, F.lit(BUCKETS)).cast("int"))
@@ -70,7 +78,7 @@ def _covered(ordered: Column, bits: Column) -> Column:
 
 def text_statistics(docs: DataFrame) -> DataFrame:
     """``docs(doc_id, text)`` with word, symbol and repetition counts, whether the
-    fixed limits fail a text, and its words.  Null counts as empty."""
+    fixed limits fail a text, its fold and its words.  Null counts as empty."""
     text = F.coalesce("text", F.lit(""))
     with_words = docs.select("doc_id", text.alias("text")).withColumn("words", _words(F.col("text")))
     ordered, bits = _repeated_words(F.col("words"))
@@ -82,23 +90,33 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         (F.length("text") - _length_without(F.col("text"), SYMBOLS)).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _covered(F.col("ordered"), F.col("bits")).alias("n_repeat_words"),
+        _fold(F.col("text")).alias("fold"),
         "words",
     )
     return counted.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
-    """Log ratio of trusted to raw probability for every bucket; the trusted
-    counts are raised by ``PRIOR`` n-grams spread as in the corpus.  ``docs`` is counted whole; ``trusted(doc_id)`` is small."""
-    marked = docs.join(F.broadcast(trusted.withColumn("trusted", F.lit(1))), "doc_id", "left")
-    ngrams = marked.select(F.explode(_ngrams(_words(F.col("text")))).alias("bucket"), F.coalesce("trusted", F.lit(0)).alias("trusted"))
-    rows = ngrams.groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("trusted").alias("trusted")).collect()
-    raw, target = sum(r.raw for r in rows), sum(r.trusted for r in rows)
-    ratios = [0.0] * BUCKETS
-    for r in rows:
-        share = r.raw / raw
-        ratios[r.bucket] = math.log((r.trusted + PRIOR * share) / (target + PRIOR) / share)
-    return ratios
+def log_ratios(docs: DataFrame, trusted: DataFrame) -> tuple[list[float], list[float]]:
+    """For the texts of each fold, the log ratio of trusted to raw probability of
+    every bucket.  Raw counts are those of all ``docs``; trusted ones are those of
+    the other fold's texts in ``trusted(doc_id)``, raised by ``PRIOR`` n-grams spread
+    as in the corpus."""
+    # Both tables grow with the corpus, so neither is sent to every task whole.
+    marked = docs.join(trusted.withColumn("trusted", F.lit(True)).hint("shuffle_hash"), "doc_id", "left")
+    group = F.when(F.col("trusted"), _fold(F.col("text"))).otherwise(2)  # 2: not trusted
+    ngrams = marked.select((group * BUCKETS).alias("first"), "text").select("first", F.explode(_ngrams(_words(F.col("text")))).alias("bucket"))
+    counts = [0] * (3 * BUCKETS)
+    for r in ngrams.groupBy((F.col("first") + F.col("bucket")).alias("place")).agg(F.count("*").alias("n")).collect():
+        counts[r.place] = r.n
+    first, second, others = (counts[i * BUCKETS : (i + 1) * BUCKETS] for i in range(3))
+    raw = [sum(n) for n in zip(first, second, others, strict=True)]
+    total = sum(raw)
+
+    def ratios(target: list[int]) -> list[float]:
+        n = sum(target) + PRIOR
+        return [math.log((t + PRIOR * r / total) / n / (r / total)) if r else 0.0 for t, r in zip(target, raw, strict=True)]
+
+    return ratios(second), ratios(first)
 
 
 def _score(words: Column, ratios: list[float]) -> Column:
@@ -107,31 +125,24 @@ def _score(words: Column, ratios: list[float]) -> Column:
     return total / F.greatest(2 * F.size(words) - 1, F.lit(1))
 
 
-def _id_table(docs: DataFrame, ids: list[int]) -> DataFrame:
-    rows = docs.sparkSession.sql("select explode(cast(split(:ids, ',') as array<bigint>)) as doc_id", {"ids": ",".join(map(str, ids)) or "0"})
-    return rows if ids else rows.limit(0)
-
-
 def judge_quality(docs: DataFrame, labels: DataFrame, lost: float = 0.002) -> DataFrame:
     """One row per row of ``docs(doc_id, text)``: its statistics, its score and
     whether it is kept.
 
-    Trusted are at most ``TRUSTED_DOCUMENTS`` documents that ``labels(doc_id,
-    quality)`` gives quality 1, those with the smallest hashes.  One half of them
-    is counted; the threshold is the score that a share ``lost`` of the other
-    half falls below.  Without trusted documents, only the fixed limits decide."""
+    Trusted are all documents that ``labels(doc_id, quality)`` gives quality 1.  The
+    threshold is the score that a share ``lost`` of them falls below.  Without
+    trusted documents, only the fixed limits decide."""
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     good = labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("long")).distinct()
-    ids = [r.doc_id for r in good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS).collect()]
-    ratios = log_ratios(docs, _id_table(docs, ids[::2]))
-    sample = docs.join(F.broadcast(_id_table(docs, ids[1::2])), "doc_id", "left_semi").select(_words(F.col("text")).alias("words")).where(F.size("words") >= 50)
-    threshold = sample.select(F.percentile_approx(_score(F.col("words"), ratios), lost, 10_000)).first()[0]
+    first, second = log_ratios(docs, good)
+    score = F.when(F.col("fold") == 0, _score(F.col("words"), first)).otherwise(_score(F.col("words"), second))
+    scored = stored(text_statistics(docs).withColumn("score", score).drop("fold", "words"), "text-quality")
+    of_trusted = scored.where("n_words >= 50").join(good, "doc_id", "left_semi")
+    threshold = of_trusted.select(F.percentile_approx("score", lost, 10_000)).first()[0]
     threshold = -math.inf if threshold is None else threshold
-    return (
-        text_statistics(docs)
-        .withColumn("score", _score(F.col("words"), ratios))
-        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= F.lit(threshold)))
-        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
+    return scored.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        (~F.col("base_failed") & (F.col("score") >= F.lit(threshold))).alias("kept"), "score",
     )
 
 

@@ -141,6 +141,20 @@ def test_quality_keeps_clean_texts_and_works_without_labels(spark, documents):
     assert all(r.kept == (not r.base_failed) for r in free)
 
 
+def test_every_trusted_text_counts_for_the_threshold(spark, documents):
+    rng = random.Random(5)
+
+    def text(letters):
+        return " ".join(rng.choice(letters) + str(rng.randrange(30)) for _ in range(80))
+
+    # Each of the first four is trusted in turn, though most texts like it are not.
+    texts = [text("xyz") for _ in range(30)] + [text("abc") for _ in range(40)]
+    for odd in (0, 1, 2, 3):
+        labels = spark.createDataFrame([(i, 1) for i in [odd, *range(30, 70)]], "doc_id long, quality int")
+        rows = {r.doc_id: r for r in quality_rules.judge_quality(documents(texts), labels, lost=0.0).collect()}
+        assert not rows[odd].base_failed and rows[odd].kept
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return read_vocabulary()
