@@ -66,6 +66,25 @@ def test_propensity_beats_chance_on_held_out_customers(spark):
     assert sum(aucs) / len(aucs) > 0.6
 
 
+def test_propensity_reads_the_orders_once(spark):
+    # made-up orders for the test: customer c orders every c + 20 days
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("date")
+    def counted(day):
+        read.add(1)
+        return day
+
+    last = dt.date(2024, 12, 31)
+    rows = [(c, 1, 1, last - dt.timedelta(days=n * (c + 20)), "card") for c in range(1, 80, 4) for n in range(1, 6)]
+    orders = spark.createDataFrame(rows, "customer_id bigint, product_id bigint, quantity_product bigint, order_date date, cash_or_card string")
+    orders = orders.withColumn("order_date", counted.asNondeterministic()("order_date"))
+    path = data_dir("sf0.001")
+    scores = mining.repeat_buyer_propensity(orders, inputs.catalogue(spark, path), inputs.customers(spark, path), last)
+    assert scores.count() == 20
+    assert read.value == len(rows)
+
+
 def test_recommendations_exclude_bought_products(spark):
     path = data_dir("odd")
     cur = inputs.current(spark, path)
