@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType
 
 from orderlake.functions import mdy_is_valid, parse_mdy, utc_date
 from orderlake.operators import contracts
+from orderlake.operators.spread import spread
 from orderlake.operators.versions import distinct_arrivals
 from orderlake.plans import inputs
 from orderlake.plans.inputs import CATALOGUE_SQL, CURRENT_ORDERS_SQL, MDY_SQL, PRODUCT_ID_SQL
@@ -67,21 +68,32 @@ def column_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def landing_file_audit(raw_orders: DataFrame) -> DataFrame:
+def landing_file_audit(raw_orders: DataFrame, rows_per_task: int = 100_000) -> DataFrame:
     """Per landing file: records, distinct orders, exact repeats, unreadable
     order dates and the arrival span.  Copies of a record agree on (id,
-    received_at), so records are first counted per (file, id, received_at)."""
+    received_at), so records are first counted per (file, id, received_at).
+
+    Nearly every record is a group of its own, so the records are dealt to tasks of
+    about ``rows_per_task``, each with whole orders of a file."""
     bad = (F.col("order_date").isNotNull() & parse_mdy("order_date").isNull()).cast("int")
-    per_record = raw_orders.groupBy("source_file", "id", "received_at").agg(
-        F.count(F.lit(1)).alias("c"), F.max(bad).alias("bad")
+    records = raw_orders.select("source_file", "id", "received_at", bad.alias("bad"))
+    per_record = spread(records, raw_orders.count(), rows_per_task, "source_file", "id").groupBy("source_file", "id", "received_at").agg(
+        F.count(F.lit(1)).alias("c"), F.max("bad").alias("bad")
     )
-    return per_record.groupBy("source_file").agg(
+    per_order = per_record.groupBy("source_file", "id").agg(
         F.sum("c").alias("records"),
-        F.count_distinct("id").alias("orders"),
-        (F.sum("c") - F.count(F.lit(1))).alias("repeated_records"),
-        F.sum(F.col("c") * F.col("bad")).alias("bad_order_dates"),
-        F.min("received_at").alias("first_received_at"),
-        F.max("received_at").alias("last_received_at"),
+        F.count(F.lit(1)).alias("distinct_records"),
+        F.sum(F.col("c") * F.col("bad")).alias("bad"),
+        F.min("received_at").alias("first_at"),
+        F.max("received_at").alias("last_at"),
+    )
+    return per_order.groupBy("source_file").agg(
+        F.sum("records").alias("records"),
+        F.count("id").alias("orders"),
+        (F.sum("records") - F.sum("distinct_records")).alias("repeated_records"),
+        F.sum("bad").alias("bad_order_dates"),
+        F.min("first_at").alias("first_received_at"),
+        F.max("last_at").alias("last_received_at"),
     )
 
 

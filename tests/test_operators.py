@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.graph import connected_components
 from orderlake.operators.ranking import ordinal_positions, positions_within
+from orderlake.operators.spread import spread
 from orderlake.operators.versions import latest_per_key
 from tests.test_plans import plan_text
 
@@ -44,3 +45,12 @@ def test_latest_per_key_keeps_latest_of_hot_key(spark):
     df = spark.createDataFrame(rows, "id int, t int, v string").repartition(7)
     got = {r.id: r.v for r in latest_per_key(df, ["id"], "t").collect()}
     assert got == {1: "v4999", 2: "b"}
+
+
+def test_spread_keeps_tasks_small_and_keys_together(spark):
+    df = spark.range(3000).selectExpr("id div 3 as k").withColumn("task", F.lit(0))
+    dealt = spread(df, 3000, 300, "k").withColumn("task", F.spark_partition_id())
+    assert dealt.groupBy("k").agg(F.count_distinct("task").alias("n")).where("n > 1").isEmpty()
+    sizes = [r["count"] for r in dealt.groupBy("task").count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 600
+    assert spread(df.limit(0), 0, 300, "k").isEmpty()

@@ -8,6 +8,7 @@ import io
 import pytest
 
 from orderlake.plans import customers, kpis, orders, quality, sales
+from orderlake.sources.raw import RawTables
 from tests.conftest import data_dir
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -54,3 +55,9 @@ def test_customer_reports_join_after_aggregating(spark):
     text = plan_text(kpis.kpi_orders_by_country(spark, data_dir("sf0.001")))
     join_at = text.index("HashJoin")
     assert text.index("HashAggregate") < join_at
+
+
+def test_file_audit_gets_more_tasks_for_more_records(spark):
+    orders = RawTables(spark, data_dir("sf0.001")).orders()
+    tasks = -(-orders.count() // 100)
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan_text(quality.landing_file_audit(orders, rows_per_task=100))
