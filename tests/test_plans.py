@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from orderlake.plans import customers, kpis, orders, quality, sales
+from orderlake.plans import customers, kpis, mining, orders, quality, sales
 from orderlake.sources.raw import RawTables
 from tests.conftest import data_dir
 
@@ -61,3 +61,12 @@ def test_file_audit_gets_more_tasks_for_more_records(spark):
     orders = RawTables(spark, data_dir("sf0.001")).orders()
     tasks = -(-orders.count() // 100)
     assert f", {tasks}), REPARTITION_BY_NUM" in plan_text(quality.landing_file_audit(orders, rows_per_task=100))
+
+
+def test_pairs_get_more_tasks_for_more_pairs(spark):
+    # made-up baskets for the test: ten customers buy the same 20 products, and the two looked up list no pairs
+    rows = [(c, p) for c in range(10) for p in range(20)]
+    orders = spark.createDataFrame(rows, "customer_id bigint, product_id bigint")
+    pairs = mining.co_bought_pairs(orders, 3, pairs_per_task=95)
+    assert f", {8 * 190 // 95}), REPARTITION_BY_NUM" in plan_text(pairs)
+    assert {r.customers for r in pairs.collect()} == {10} and pairs.count() == 190
