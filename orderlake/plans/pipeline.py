@@ -265,14 +265,26 @@ def publish_products(spark: SparkSession, lake: Lake, staged: DataFrame | None =
     )
 
 
-ORDER_QUARANTINE_COLUMNS = ["id", "rules", "load_date"]
-
-
-def tag_orders(staged: DataFrame) -> DataFrame:
-    """Each staged order's latest version with the names of the contract
-    rules it breaks in ``rules``."""
-    current = latest_per_key(staged, ["id"], "received_at")
-    return current.withColumn("rules", contracts.broken_rules(contracts.order_rules()))
+def _write_orders(staged: DataFrame, lake: Lake) -> tuple[int, int]:
+    """Write each order's latest version, if it breaks no contract rule, to the
+    serving table, and the ids of the others to the quarantine; returns the rows of
+    both.  What is quarantined follows from a few short columns, so it is found in
+    a pass of its own instead of keeping all checked orders for two writes.
+
+    Both passes order an id's records alike: by arrival, and at the same time those
+    that break no rule last.  So each order ends up in exactly one of the tables."""
+    rules = contracts.order_rules()
+    broken = sum(F.when(rule, 1 << i).otherwise(0) for i, rule in enumerate(rules.values()))
+    arrival = F.coalesce(F.unix_micros("received_at"), F.lit(-(1 << 62))) * 2 + (F.col("_broken") == 0).cast("int")
+    records = staged.withColumn("_broken", broken).withColumn("_arrival", arrival)
+
+    current = latest_per_key(records, ["id"], "_arrival").where("_broken = 0")
+    published = write_counted(current.select(*schemas.SERVING_ORDER_COLUMNS), lake.serving("orders"))
+
+    last = records.groupBy("id").agg(*(F.max_by(c, "_arrival").alias(c) for c in ("_broken", "load_date"))).where("_broken > 0")
+    names = contracts.broken_rules({name: F.col("_broken").bitwiseAND(1 << i) > 0 for i, name in enumerate(rules)})
+    quarantined = write_counted(last.select("id", names.alias("rules"), "load_date"), lake.quarantine("orders"))
+    return published, quarantined
 
 
 def publish_orders(spark: SparkSession, lake: Lake, staged: DataFrame | None = None) -> Published:
@@ -286,9 +298,7 @@ def publish_orders(spark: SparkSession, lake: Lake, staged: DataFrame | None = N
     if not lake.release:
         return _alone(lambda spark, release: publish_orders(spark, release, staged), spark, lake, "orders")
     staged = staged_orders(spark, lake) if staged is None else staged
-    published, quarantined = _write_split(
-        tag_orders(staged), schemas.SERVING_ORDER_COLUMNS, ORDER_QUARANTINE_COLUMNS, lake, "orders"
-    )
+    published, quarantined = _write_orders(staged, lake)
     return Published(
         spark.read.parquet(lake.serving("orders")),
         spark.read.parquet(lake.quarantine("orders")),

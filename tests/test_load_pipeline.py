@@ -115,6 +115,18 @@ def test_quarantine_never_holds_card_numbers(spark):
     assert quarantined.where(F.array_contains("rules", "credit_card_too_long")).count() > 0
 
 
+def test_every_order_is_published_or_quarantined_without_keeping_them_in_memory(spark, monkeypatch):
+    lake, day = Lake.fresh(spark, "test_split"), dt.datetime(2024, 5, 1)
+    # made-up order records for the test: (id, customer, day of arrival)
+    rows = [(1, 7, 0), (1, None, 1), (2, None, 0), (2, 7, 1), (3, 7, 0), (3, None, 0), (4, None, 0), (4, None, 0), (5, 7, 2)]
+    raw = [(i, c, None, "05/01/2024", None, (1, 2), day + dt.timedelta(days=n), "f") for i, c, n in rows]
+    pipeline.stage_orders(spark.createDataFrame(raw, schemas.RAW_ORDERS), lake, T)
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda *_: pytest.fail("the checked orders were kept"))
+    done = pipeline.publish_orders(spark, lake)
+    assert sorted(r.id for r in done.serving.collect()) == [2, 3, 5] and done.published == 3
+    assert sorted((r.id, r.rules) for r in done.quarantine.collect()) == [(1, ["customer_id_null"]), (4, ["customer_id_null"])]
+
+
 def test_ddl_shape_fills_only_omitted_columns(spark):
     # made-up catalogue lines for the test
     raw = spark.createDataFrame([("1", "Toys", "Cars", None, "2.50"), ("2", "Toys", "Cars", "Bus", None)],
