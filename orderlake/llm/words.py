@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 U64 = np.uint64
 
 IS_SPACE = np.zeros(256, dtype=bool)

@@ -4,13 +4,16 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from orderlake.llm import language_crf, lattice_lm, piece_scan, quality_rules, secret_scan
 from orderlake.llm.lattice import piece_bytes, read_vocabulary
+from orderlake.llm.words import slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -45,6 +48,17 @@ def test_languages_of_unseen_and_odd_texts(documents):
     assert {r.lang_pred for r in language_crf.label_languages(documents(texts), nothing).collect()} == {"und"}
 
 
+def test_labelling_many_texts_takes_little_memory():
+    model = language_crf.fit(["kol mik tak", "zeva ruva niva"] * 5, ["aa", "bb"] * 5)
+    texts = pa.array([" ".join(f"kol{i} mik{j}" for j in range(1000)) for i in range(400)])
+    tracemalloc.start()
+    for a, b in slices(texts):
+        language_crf.predict(texts[a:b], model)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 40e6
+
+
 def test_a_language_is_learned_from_whole_texts_without_copies(spark, monkeypatch):
     taken = {}
     monkeypatch.setattr(language_crf, "fit", lambda texts, labels: taken.update(texts=texts, labels=labels))
